@@ -67,9 +67,25 @@ def ntile_from_position(pos: Column, total: Column, buckets: int) -> Column:
     return F.when(pos < big, first).otherwise(rest).cast("int")
 
 
-def exact_ntile(df: DataFrame, buckets: int, order: Sequence[Column], out_col: str) -> DataFrame:
-    """Adds ``out_col`` = ``NTILE(buckets) OVER (ORDER BY order)``, computed in parallel."""
-    ranked = global_positions(df, order, "_ntile_pos", "_ntile_total")
+def exact_ntile(df: DataFrame, buckets: int, order: Sequence[Column], out_col: str, group: Sequence[str] = ()) -> DataFrame:
+    """Adds ``out_col`` = ``NTILE(buckets) OVER ([PARTITION BY group] ORDER BY order)``.
+
+    With ``group`` the rows are ranked in (group, order) in one pass; each
+    group's first position and size (one row per group) turn global positions
+    into positions inside the group, so a large group still spreads over
+    many tasks.
+    """
+    full = [F.col(g).asc_nulls_first() for g in group] + list(order)
+    ranked = global_positions(df, full, "_ntile_pos", "_ntile_total")
+    if group:
+        stats = ranked.groupBy(*group).agg(
+            F.min("_ntile_pos").alias("_ntile_start"), F.count(F.lit(1)).alias("_ntile_n")
+        )
+        ranked = ranked.join(stats, list(group)).select(
+            *[F.col(c) for c in df.columns],
+            (F.col("_ntile_pos") - F.col("_ntile_start")).alias("_ntile_pos"),
+            F.col("_ntile_n").alias("_ntile_total"),
+        )
     return ranked.withColumn(
         out_col, ntile_from_position(F.col("_ntile_pos"), F.col("_ntile_total"), buckets)
     ).drop("_ntile_pos", "_ntile_total")

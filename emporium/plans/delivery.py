@@ -29,19 +29,21 @@ DELIVERY_METRICS_COLUMNS = [
 ]
 
 
-def delivery_metrics(orders: DataFrame, shoppers: DataFrame, status: str = DELIVERED) -> DataFrame:
+def delivery_metrics(orders: DataFrame, shoppers: DataFrame, status: str = DELIVERED, extra: tuple[str, ...] = ()) -> DataFrame:
     """Durations in signed calendar days and a late flag per delivered order.
 
     Only the delivered and estimated dates are required; a missing approval or
     carrier date leaves that duration NULL. Lateness compares full timestamps,
     so a parcel delivered at 09:00 on a day promised as 00:00 is late.
+    ``extra`` names more buyer-record columns to carry along.
     """
     eligible = orders.where(
         (F.col("order_status") == status)
         & F.col("order_delivered_customer_date").isNotNull()
         & F.col("order_estimated_delivery_date").isNotNull()
     )
-    joined = eligible.join(shoppers.select("customer_id", "customer_state"), "customer_id")
+    buyer_cols = ["customer_id", "customer_state", *[c for c in extra if c != "customer_state"]]
+    joined = eligible.join(shoppers.select(*buyer_cols), "customer_id")
     return joined.select(
         "order_id",
         "customer_state",
@@ -61,6 +63,7 @@ def delivery_metrics(orders: DataFrame, shoppers: DataFrame, status: str = DELIV
         )
         .otherwise(0)
         .alias("is_late"),
+        *[c for c in extra if c != "customer_state"],
     )
 
 
@@ -68,40 +71,63 @@ def _mean_1(c: str):
     return round_half_up_ratio(F.sum(c), F.count(c), 1).cast("double")
 
 
-def logistics_performance(metrics: DataFrame, min_orders: int = MIN_STATE_ORDERS) -> DataFrame:
-    """Report 4: delivery scorecard per customer state, worst late rate first.
+DURATIONS = {
+    "total_delivery_days": "avg_delivery_days",
+    "days_to_approve": "avg_days_to_approve",
+    "days_to_carrier": "avg_days_to_carrier",
+    "days_in_transit": "avg_days_in_transit",
+}
 
-    States need strictly more than ``min_orders`` orders. Means skip NULLs and
-    are rounded once from exact integer sums; the sort uses the rounded rate.
+
+def state_sums(metrics: DataFrame, sign: int = 1) -> DataFrame:
+    """Additive per-state totals behind the scorecard: counts and duration sums.
+
+    Sums of these rows (for instance deltas of a stream) give the same
+    scorecard as the rows they came from; ``sign=-1`` retracts rows.
     """
-    grouped = metrics.groupBy("customer_state").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        _mean_1("total_delivery_days").alias("avg_delivery_days"),
-        F.sum("is_late").cast("long").alias("total_late_deliveries"),
-        _mean_1("days_to_approve").alias("avg_days_to_approve"),
-        _mean_1("days_to_carrier").alias("avg_days_to_carrier"),
-        _mean_1("days_in_transit").alias("avg_days_in_transit"),
-    )
+    aggs = [
+        (F.count(F.lit(1)) * sign).alias("n"),
+        (F.sum("is_late") * sign).cast("long").alias("late"),
+    ]
+    for c in DURATIONS:
+        aggs.append((F.coalesce(F.sum(c), F.lit(0)) * sign).cast("long").alias(f"sum_{c}"))
+        aggs.append((F.count(c) * sign).alias(f"n_{c}"))
+    return metrics.groupBy("customer_state").agg(*aggs)
+
+
+def scorecard_from_sums(sums: DataFrame, min_orders: int = MIN_STATE_ORDERS) -> DataFrame:
+    """Report 4 from per-state totals (several rows per state are added up)."""
+    cols = ["n", "late"] + [f"{p}_{c}" for c in DURATIONS for p in ("sum", "n")]
+    totals = sums.groupBy("customer_state").agg(*[F.sum(c).alias(c) for c in cols])
     return (
-        grouped.where(F.col("total_orders") > min_orders)
-        .withColumn(
-            "late_delivery_rate_pct",
-            rounded_share("total_late_deliveries", "total_orders").cast("double"),
-        )
+        totals.where(F.col("n") > min_orders)
         .select(
             "customer_state",
-            "total_orders",
-            "avg_delivery_days",
-            "total_late_deliveries",
-            "late_delivery_rate_pct",
-            "avg_days_to_approve",
-            "avg_days_to_carrier",
-            "avg_days_in_transit",
+            F.col("n").cast("long").alias("total_orders"),
+            round_half_up_ratio("sum_total_delivery_days", "n_total_delivery_days", 1)
+            .cast("double")
+            .alias("avg_delivery_days"),
+            F.col("late").cast("long").alias("total_late_deliveries"),
+            rounded_share("late", "n").cast("double").alias("late_delivery_rate_pct"),
+            *[
+                round_half_up_ratio(f"sum_{c}", f"n_{c}", 1).cast("double").alias(out)
+                for c, out in DURATIONS.items()
+                if c != "total_delivery_days"
+            ],
         )
         .orderBy(F.desc("late_delivery_rate_pct"), F.asc_nulls_first("customer_state"))
     )
 
 
+def logistics_performance(metrics: DataFrame, min_orders: int = MIN_STATE_ORDERS) -> DataFrame:
+    """Report 4: delivery scorecard per customer state, worst late rate first.
+
+    States need strictly more than ``min_orders`` orders. Means skip NULLs and
+    are rounded once from exact integer sums; the sort uses the rounded rate.
+    """
+    return scorecard_from_sums(state_sums(metrics), min_orders)
+
+
 def monthly_late_delivery_trend(metrics: DataFrame) -> DataFrame:
     """Late rate and mean delivery days per purchase month."""
     return (

@@ -50,7 +50,7 @@ class LoadResult:
         return self.kept_with_order.select(self.spec.column_names)
 
 
-def _reject_rows(df: DataFrame, spec: TableSpec, reason: str) -> DataFrame:
+def reject_rows(df: DataFrame, spec: TableSpec, reason: str) -> DataFrame:
     raw_cols = [c for c in df.columns if not c.startswith("_src_")]
     key = key_text(*spec.key) if spec.key else F.lit(None).cast("string")
     return df.select(
@@ -79,12 +79,12 @@ def load_dataframe(raw: DataFrame, spec: TableSpec) -> LoadResult:
 
     null_rows = raw.where(has_null)
     valid = _clean_text(raw.where(~has_null), spec)
-    rejects = [_reject_rows(null_rows, spec, REJECT_NULL_REQUIRED)]
+    rejects = [reject_rows(null_rows, spec, REJECT_NULL_REQUIRED)]
 
     if spec.key:
         kept = keep_first(valid, spec.key, order)
         later = valid.join(kept.select(raw_io.FILE_COL, raw_io.ROW_COL), [raw_io.FILE_COL, raw_io.ROW_COL], "left_anti")
-        rejects.append(_reject_rows(later, spec, REJECT_DUPLICATE_KEY))
+        rejects.append(reject_rows(later, spec, REJECT_DUPLICATE_KEY))
     else:
         kept = valid
 
@@ -100,7 +100,7 @@ def load_dataframe(raw: DataFrame, spec: TableSpec) -> LoadResult:
         )
         purged = kept.where(F.col("review_creation_date").isNull())
         purged = purged.withColumn("review_creation_date", F.col("_raw_creation"))
-        rejects.append(_reject_rows(purged.drop("_raw_creation"), spec, REJECT_INVALID_DATE))
+        rejects.append(reject_rows(purged.drop("_raw_creation"), spec, REJECT_INVALID_DATE))
         kept = kept.where(F.col("review_creation_date").isNotNull()).drop("_raw_creation")
 
     out_cols = spec.column_names + [raw_io.FILE_COL, raw_io.ROW_COL]
