@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators import quality
 from emporium.sources.catalog import KEYED_TABLES, TABLES
+from emporium.sources.load_sql import with_loaded
 from emporium.sources.loads import LoadedTables, rejects_with_positions
 
 DELIVERED = "delivered"
@@ -196,3 +197,54 @@ def normalize_customer_locations(shoppers: DataFrame) -> DataFrame:
 def normalize_customer_locations_job(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_customer_locations(LoadedTables(spark, folder)["shoppers"])
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views of the same names).
+
+
+def _key_sql(key: tuple[str, ...]) -> str:
+    return "concat_ws('|', " + ", ".join(f"CAST({k} AS VARCHAR)" for k in key) + ")"
+
+
+PRIMARY_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s.name}' AS table_name, {_key_sql(s.key)} AS key_value, count(*) AS n_rows FROM {s.name} "
+    f"WHERE {' AND '.join(f'{k} IS NOT NULL' for k in s.key)} GROUP BY {', '.join(s.key)} HAVING count(*) > 1"
+    for s in KEYED_TABLES
+)
+
+NOT_NULL_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s.name}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS n_null FROM {s.name}"
+    for s in TABLES.values()
+    for c in s.required_columns
+)
+
+_LINK_NAMES = sorted({lk.child_table for lk in quality.LINKS} | {lk.parent_table for lk in quality.LINKS})
+FOREIGN_KEY_AUDIT_SQL = with_loaded(
+    _LINK_NAMES,
+    "\nUNION ALL\n".join(
+        f"SELECT '{lk.child_table}' AS child_table, '{lk.child_column}' AS child_column, "
+        f"'{lk.parent_table}' AS parent_table, '{lk.parent_column}' AS parent_column, "
+        f"count(*) AS n_orphans, count(DISTINCT c.{lk.child_column}) AS n_distinct_orphans, count(*) = 0 AS passed "
+        f"FROM l_{lk.child_table} c WHERE c.{lk.child_column} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {'lk' if lk.parent_table == 'category_translation' else 'l_' + lk.parent_table} p "
+        f"WHERE p.{lk.parent_column} = c.{lk.child_column})"
+        for lk in quality.LINKS
+    ),
+    """lk AS (SELECT product_category_name FROM l_category_translation
+  UNION SELECT product_category_name FROM l_products WHERE product_category_name IS NOT NULL)""",
+)
+
+ORDER_VALUE_RECONCILIATION_SQL = with_loaded(
+    ["purchase_orders", "purchase_lines", "payments"],
+    """SELECT o.order_id, o.order_status, coalesce(i.n_lines, 0) AS n_lines, coalesce(p.n_payments, 0) AS n_payments,
+  i.items_total, p.paid_total, CAST(p.paid_total - i.items_total AS DECIMAL(22,2)) AS difference
+FROM l_purchase_orders o
+LEFT JOIN (SELECT order_id, count(*) AS n_lines,
+  CAST(coalesce(sum(price), 0) + coalesce(sum(freight_value), 0) AS DECIMAL(21,2)) AS items_total
+  FROM l_purchase_lines GROUP BY 1) i ON i.order_id = o.order_id
+LEFT JOIN (SELECT order_id, count(*) AS n_payments, CAST(sum(payment_value) AS DECIMAL(20,2)) AS paid_total
+  FROM l_payments GROUP BY 1) p ON p.order_id = o.order_id
+WHERE i.items_total IS NULL OR p.paid_total IS NULL OR i.items_total <> p.paid_total""",
+)

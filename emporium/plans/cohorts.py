@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.expressions import month_label, months_between_calendar, rounded_share
 from emporium.operators.ranking import previous_in_order
+from emporium.sources.load_sql import round_ratio_sql, with_loaded
 from emporium.sources.loads import LoadedTables
 
 DELIVERED = "delivered"
@@ -213,3 +214,62 @@ def repeat_purchase_rate_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_reorder_interval_job(spark: SparkSession, folder: str) -> DataFrame:
     return customer_reorder_interval(_person_orders(spark, folder)[1])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views of the same names).
+
+_PO = ["purchase_orders", "shoppers"]
+_PO_CTE = """po AS (SELECT o.order_id, s.customer_unique_id, o.order_purchase_timestamp
+  FROM l_purchase_orders o JOIN l_shoppers s ON o.customer_id = s.customer_id
+  WHERE o.order_status = 'delivered')"""
+_IDX_CTE = _PO_CTE + """,
+firsts AS (SELECT customer_unique_id, min(order_purchase_timestamp) AS f FROM po GROUP BY 1),
+idx AS (SELECT po.customer_unique_id, po.order_id, strftime(f, '%Y-%m-01') AS cohort_month,
+  strftime(po.order_purchase_timestamp, '%Y-%m-01') AS order_month,
+  CAST((year(po.order_purchase_timestamp) - year(f)) * 12 + month(po.order_purchase_timestamp) - month(f) AS INTEGER) AS month_index
+  FROM po JOIN firsts ON po.customer_unique_id = firsts.customer_unique_id)"""
+
+CUSTOMER_COHORTS_SQL = with_loaded(
+    _PO,
+    "SELECT customer_unique_id, strftime(min(order_purchase_timestamp), '%Y-%m-01') AS cohort_month FROM po GROUP BY 1",
+    _PO_CTE,
+)
+
+ORDER_MONTHS_SQL = with_loaded(
+    _PO,
+    "SELECT customer_unique_id, order_id, strftime(order_purchase_timestamp, '%Y-%m-01') AS order_month FROM po",
+    _PO_CTE,
+)
+
+COHORT_MONTH_INDEX_SQL = with_loaded(_PO, "SELECT * FROM idx", _IDX_CTE)
+
+COHORT_RETENTION_MATRIX_SQL = with_loaded(
+    _PO,
+    "SELECT cohort_month, "
+    + ", ".join(
+        f"count(DISTINCT CASE WHEN month_index = {k} THEN customer_unique_id END) AS "
+        + ("Month_0_Total_Customers" if k == 0 else f"Month_{k}")
+        for k in range(LAST_MONTH_INDEX + 1)
+    )
+    + " FROM idx WHERE cohort_month IS NOT NULL GROUP BY 1 ORDER BY 1",
+    _IDX_CTE,
+)
+
+REPEAT_PURCHASE_RATE_SQL = with_loaded(
+    _PO,
+    f"""SELECT cohort_month, count(*) AS cohort_size, count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+  {round_ratio_sql('count(*) FILTER (WHERE n >= 2) * 100', 'count(*)', 2)} AS repeat_rate_pct
+FROM (SELECT cohort_month, customer_unique_id, count(DISTINCT order_id) AS n FROM idx GROUP BY 1, 2) GROUP BY 1""",
+    _IDX_CTE,
+)
+
+CUSTOMER_REORDER_INTERVAL_SQL = with_loaded(
+    _PO,
+    """SELECT * FROM (SELECT customer_unique_id, order_id,
+  lag(order_id) OVER w AS previous_order_id,
+  CAST(date_diff('day', CAST(lag(order_purchase_timestamp) OVER w AS DATE), CAST(order_purchase_timestamp AS DATE)) AS INTEGER) AS days_since_previous
+  FROM po WINDOW w AS (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id))
+WHERE previous_order_id IS NOT NULL""",
+    _PO_CTE,
+)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.expressions import day_diff, month_label, round_half_up_ratio, rounded_share
+from emporium.sources.load_sql import round_ratio_sql, with_loaded
 from emporium.sources.loads import LoadedTables
 
 DELIVERED = "delivered"
@@ -197,3 +198,56 @@ def late_delivery_review_scores_job(spark: SparkSession, folder: str) -> DataFra
     t = LoadedTables(spark, folder)
     metrics = delivery_metrics(t["purchase_orders"], t["shoppers"])
     return late_delivery_review_scores(metrics, t["reviews"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views of the same names).
+
+_DELIVERY_METRICS_SELECT = """SELECT o.order_id, s.customer_state, o.order_purchase_timestamp,
+  o.order_delivered_customer_date, o.order_estimated_delivery_date,
+  date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_approved_at AS DATE)) AS days_to_approve,
+  date_diff('day', CAST(o.order_approved_at AS DATE), CAST(o.order_delivered_carrier_date AS DATE)) AS days_to_carrier,
+  date_diff('day', CAST(o.order_delivered_carrier_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS days_in_transit,
+  date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS total_delivery_days,
+  CASE WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date THEN 1 ELSE 0 END AS is_late
+FROM l_purchase_orders o JOIN l_shoppers s ON o.customer_id = s.customer_id
+WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+  AND o.order_estimated_delivery_date IS NOT NULL"""
+
+DELIVERY_METRICS_SQL = with_loaded(["purchase_orders", "shoppers"], _DELIVERY_METRICS_SELECT)
+
+_DM = ["purchase_orders", "shoppers"]
+_DM_CTE = f"dm AS ({_DELIVERY_METRICS_SELECT})"
+
+
+def _avg1(c: str) -> str:
+    return round_ratio_sql(f"sum({c})", f"count({c})", 1)
+
+
+LOGISTICS_PERFORMANCE_SQL = with_loaded(
+    _DM,
+    f"""SELECT customer_state, count(*) AS total_orders, {_avg1('total_delivery_days')} AS avg_delivery_days,
+  sum(is_late) AS total_late_deliveries, {round_ratio_sql('sum(is_late) * 100', 'count(*)', 2)} AS late_delivery_rate_pct,
+  {_avg1('days_to_approve')} AS avg_days_to_approve, {_avg1('days_to_carrier')} AS avg_days_to_carrier,
+  {_avg1('days_in_transit')} AS avg_days_in_transit
+FROM dm GROUP BY customer_state HAVING count(*) > {MIN_STATE_ORDERS}
+ORDER BY late_delivery_rate_pct DESC, customer_state ASC NULLS FIRST""",
+    _DM_CTE,
+)
+
+MONTHLY_LATE_DELIVERY_TREND_SQL = with_loaded(
+    _DM,
+    f"""SELECT strftime(order_purchase_timestamp, '%Y-%m-01') AS purchase_month, count(*) AS n_orders,
+  sum(is_late) AS n_late, {round_ratio_sql('sum(is_late) * 100', 'count(*)', 2)} AS late_rate_pct,
+  {_avg1('total_delivery_days')} AS avg_delivery_days
+FROM dm GROUP BY 1 ORDER BY 1""",
+    _DM_CTE,
+)
+
+LATE_DELIVERY_REVIEW_SCORES_SQL = with_loaded(
+    _DM + ["reviews"],
+    f"""SELECT is_late, review_score, count(*) AS n_reviews,
+  {round_ratio_sql('count(*) * 100', 'sum(count(*)) OVER (PARTITION BY is_late)', 2)} AS share_pct
+FROM l_reviews r JOIN dm ON r.order_id = dm.order_id GROUP BY is_late, review_score""",
+    _DM_CTE,
+)

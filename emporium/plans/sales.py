@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emporium.functions.expressions import month_label, round_half_up_ratio, rounded_share
 from emporium.operators.quality import dimension_backfill
 from emporium.operators.topk import top_k_per_group
+from emporium.sources.load_sql import round_ratio_sql, with_loaded
 from emporium.sources.loads import LoadedTables
 
 DELIVERED = "delivered"
@@ -295,3 +296,73 @@ def weekly_order_heatmap_job(spark: SparkSession, folder: str) -> DataFrame:
 def approval_delay_by_payment_type_job(spark: SparkSession, folder: str) -> DataFrame:
     t = LoadedTables(spark, folder)
     return approval_delay_by_payment_type(t["purchase_orders"], t["payments"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views of the same names).
+
+_CAT = ["purchase_orders", "purchase_lines", "products", "category_translation"]
+_CAT_CTE = """lk AS (SELECT product_category_name, product_category_name_english FROM l_category_translation
+  UNION ALL SELECT DISTINCT product_category_name, product_category_name FROM l_products
+  WHERE product_category_name IS NOT NULL
+    AND product_category_name NOT IN (SELECT product_category_name FROM l_category_translation)),
+cl AS (SELECT l.*, lk.product_category_name_english FROM l_purchase_lines l
+  JOIN l_purchase_orders o ON o.order_id = l.order_id AND o.order_status = 'delivered'
+  LEFT JOIN l_products p ON p.product_id = l.product_id
+  LEFT JOIN lk ON lk.product_category_name = p.product_category_name)"""
+
+CATEGORY_REVENUE_SQL = with_loaded(
+    _CAT,
+    """SELECT product_category_name_english, count(DISTINCT order_id) AS n_orders, count(*) AS n_lines,
+  count(DISTINCT product_id) AS n_products, CAST(sum(price) AS DECIMAL(20,2)) AS sales,
+  CAST(sum(freight_value) AS DECIMAL(20,2)) AS freight FROM cl GROUP BY 1""",
+    _CAT_CTE,
+)
+
+TOP_PRODUCTS_BY_CATEGORY_SQL = with_loaded(
+    _CAT,
+    """SELECT product_category_name_english, product_rank, product_id, sales, n_lines FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY product_category_name_english ORDER BY sales DESC, product_id) AS INTEGER) AS product_rank
+  FROM (SELECT product_category_name_english, product_id, CAST(coalesce(sum(price), 0) AS DECIMAL(20,2)) AS sales,
+    count(*) AS n_lines FROM cl WHERE product_id IS NOT NULL GROUP BY 1, 2))
+WHERE product_rank <= 10""",
+    _CAT_CTE,
+)
+
+_CENTS = "CAST(payment_value * 100 AS HUGEINT)"
+PAYMENT_TYPE_MIX_SQL = with_loaded(
+    ["payments"],
+    f"""SELECT payment_type, count(*) AS n_payments, count(DISTINCT order_id) AS n_orders,
+  CAST(sum(payment_value) AS DECIMAL(20,2)) AS amount,
+  {round_ratio_sql('sum(payment_installments)', 'count(payment_installments)', 2)} AS avg_installments,
+  count(*) FILTER (WHERE payment_installments = 0) AS zero_installments,
+  {round_ratio_sql(f'sum({_CENTS}) * 100', f'sum(sum({_CENTS})) OVER ()', 2)} AS share_of_amount_pct
+FROM l_payments GROUP BY 1""",
+)
+
+ORDER_STATUS_FUNNEL_SQL = with_loaded(
+    ["purchase_orders"],
+    f"""SELECT order_status, count(*) AS n_orders, count(order_approved_at) AS with_approval,
+  count(order_delivered_carrier_date) AS with_carrier, count(order_delivered_customer_date) AS with_delivery,
+  {round_ratio_sql('count(*) * 100', 'sum(count(*)) OVER ()', 2)} AS share_pct
+FROM l_purchase_orders GROUP BY 1""",
+)
+
+MONTHLY_REVENUE_SQL = with_loaded(
+    ["purchase_orders", "shoppers", "payments"],
+    f"""SELECT strftime(o.order_purchase_timestamp, '%Y-%m-01') AS order_month, count(*) AS n_orders,
+  count(DISTINCT s.customer_unique_id) AS n_customers, CAST(coalesce(sum(p.paid), 0) AS DECIMAL(20,2)) AS revenue,
+  {round_ratio_sql('coalesce(sum(p.cents), 0)', 'count(p.order_id) * 100', 2)} AS avg_order_value
+FROM l_purchase_orders o JOIN l_shoppers s ON o.customer_id = s.customer_id
+LEFT JOIN (SELECT order_id, sum(payment_value) AS paid, sum({_CENTS}) AS cents FROM l_payments GROUP BY 1) p
+  ON p.order_id = o.order_id
+WHERE o.order_status = 'delivered' GROUP BY 1""",
+)
+
+WEEKLY_ORDER_HEATMAP_SQL = with_loaded(
+    ["purchase_orders"],
+    """SELECT CAST(isodow(order_purchase_timestamp) AS INTEGER) AS day_of_week,
+  CAST(hour(order_purchase_timestamp) AS INTEGER) AS hour, count(*) AS n_orders,
+  count(*) FILTER (WHERE order_status = 'delivered') AS n_delivered
+FROM l_purchase_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2""",
+)

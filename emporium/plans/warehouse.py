@@ -15,6 +15,7 @@ from emporium.operators import quality
 from emporium.plans import audits, cohorts, delivery, rfm
 from emporium.session import scratch_folder
 from emporium.sources.catalog import TABLES
+from emporium.sources.load_sql import with_loaded
 from emporium.sources.loads import LoadedTables, rejects_with_positions
 from emporium.sources.raw import read_raw
 
@@ -166,3 +167,7 @@ load_purchase_orders_job = _load_job("purchase_orders")
 load_purchase_lines_job = _load_job("purchase_lines")
 load_payments_job = _load_job("payments")
 load_reviews_job = _load_job("reviews")
+
+
+# Reference SQL (DuckDB) of each load: the loaded table over the raw view.
+LOAD_TABLE_SQL = {name: with_loaded([name], f"SELECT * FROM l_{name}") for name in TABLES}
