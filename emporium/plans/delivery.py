@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.expressions import day_diff, month_label, round_half_up_ratio, rounded_share
-from emporium.sources.load_sql import round_ratio_sql, with_loaded
+from emporium.sources.load_sql import latest_orders_cte, round_ratio_sql, with_loaded
 from emporium.sources.loads import LoadedTables
 
 DELIVERED = "delivered"
@@ -251,3 +251,17 @@ LATE_DELIVERY_REVIEW_SCORES_SQL = with_loaded(
 FROM l_reviews r JOIN dm ON r.order_id = dm.order_id GROUP BY is_late, review_score""",
     _DM_CTE,
 )
+
+# The scorecard over orders as their latest arrival leaves them.
+_SCORECARD_SELECT = f"""SELECT customer_state, count(*) AS total_orders, {_avg1('total_delivery_days')} AS avg_delivery_days,
+  sum(is_late) AS total_late_deliveries, {round_ratio_sql('sum(is_late) * 100', 'count(*)', 2)} AS late_delivery_rate_pct,
+  {_avg1('days_to_approve')} AS avg_days_to_approve, {_avg1('days_to_carrier')} AS avg_days_to_carrier,
+  {_avg1('days_in_transit')} AS avg_days_in_transit
+FROM dm GROUP BY customer_state HAVING count(*) > {MIN_STATE_ORDERS}
+ORDER BY late_delivery_rate_pct DESC, customer_state ASC NULLS FIRST"""
+
+STREAM_LOGISTICS_PERFORMANCE_SQL = with_loaded(
+    ["shoppers"],
+    _SCORECARD_SELECT,
+    latest_orders_cte() + ",\n" + _DM_CTE.replace("l_purchase_orders o", "l_latest_orders o"),
+)

@@ -68,3 +68,15 @@ def round_ratio_sql(num: str, den: str, places: int) -> str:
         f"(CASE WHEN {d} = 0 THEN NULL ELSE CAST(sign({n}) * sign({d}) * "
         f"((2 * abs({n}) * {k} + abs({d})) // (2 * abs({d}))) AS DOUBLE) / {k} END)"
     )
+
+
+def latest_orders_cte() -> str:
+    """``l_latest_orders``: raw orders with the last arrival per order id kept."""
+    spec = TABLES["purchase_orders"]
+    cols = ", ".join(f"NULLIF({c}, '') AS {c}" if c in spec.blank_to_null else c for c in spec.column_names)
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in spec.required_columns)
+    return (
+        f"l_latest_orders AS (SELECT {', '.join(spec.column_names)} FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY order_id ORDER BY _pos DESC) AS _rn FROM (SELECT {cols}, row_number() OVER () AS _pos "
+        f"FROM purchase_orders) WHERE {not_null}) WHERE _rn = 1)"
+    )
