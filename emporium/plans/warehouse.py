@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators import quality
 from emporium.plans import audits, cohorts, delivery, rfm
-from emporium.session import scratch_folder
+from emporium.session import remove_folder, run_concurrently, scratch_folder
 from emporium.sources.catalog import TABLES
 from emporium.sources.load_sql import with_loaded
 from emporium.sources.loads import LoadedTables, rejects_with_positions
@@ -59,6 +59,17 @@ def build_warehouse(spark: SparkSession, raw_folder: str, warehouse: str, report
     registered in the session catalog as external Parquet tables.
     """
     t = LoadedTables(spark, raw_folder)
+    # Each load's key shuffle runs once, into a staging folder this run makes;
+    # the link audit, the tables and the rejects all read the staged rows.
+    staging = scratch_folder(spark, "build-staging")
+    try:
+        return _build_from_stage(spark, t, staging, raw_folder, warehouse, report_only, database)
+    finally:
+        remove_folder(spark, staging)
+
+
+def _build_from_stage(spark, t, staging, raw_folder, warehouse, report_only, database):
+    t.stage(staging)
     lookup = audits.completed_lookup(t)
     link_tables = audits.loaded_tables_for_links(t)
     link_audit = quality.foreign_key_audit(link_tables).collect()
@@ -68,10 +79,14 @@ def build_warehouse(spark: SparkSession, raw_folder: str, warehouse: str, report
         raise LinkCheckFailed(f"orphans on: {names}")
 
     root = warehouse.rstrip("/")
-    for name in TABLES:
-        df = lookup if name == "category_translation" else t[name]
-        write_table(df.select(TABLES[name].column_names), root, name)
-    write_table(audits.all_rejects(t), root, REJECTS_TABLE)
+    outputs = [
+        (lookup if name == "category_translation" else t[name]).select(TABLES[name].column_names)
+        for name in TABLES
+    ]
+    paths = [f"{root}/{name}" for name in TABLES]
+    outputs.append(audits.all_rejects(t))
+    paths.append(f"{root}/{REJECTS_TABLE}")
+    run_concurrently([lambda df=df, p=p: _write(df, p) for df, p in zip(outputs, paths)])
     write_table(spark.createDataFrame(link_audit), root, LINK_AUDIT_TABLE)
 
     if database:
@@ -82,26 +97,46 @@ def build_warehouse(spark: SparkSession, raw_folder: str, warehouse: str, report
                 f"{database}.{name}", path=f"{root}/{name}", source="parquet", schema=spec.schema()
             )
 
-    rejected = {
-        r.table_name: r.n
-        for r in spark.read.parquet(f"{root}/{REJECTS_TABLE}").groupBy("table_name").agg(
-            F.count(F.lit(1)).alias("n")
-        ).collect()
+    # All counts in one job: raw rows read, rows stored, rows rejected, per table.
+    counted = quality.union_all(
+        [
+            read_raw(spark, raw_folder, name, with_order=False).select(
+                F.lit(name).alias("table_name"), F.lit("read").alias("what")
+            )
+            for name in TABLES
+        ]
+        + [
+            spark.read.parquet(f"{root}/{name}").select(
+                F.lit(name).alias("table_name"), F.lit("written").alias("what")
+            )
+            for name in TABLES
+        ]
+        + [
+            spark.read.parquet(f"{root}/{REJECTS_TABLE}").select(
+                "table_name", F.lit("rejected").alias("what")
+            ),
+            t["category_translation"].select(
+                F.lit("category_translation").alias("table_name"), F.lit("loaded").alias("what")
+            ),
+        ]
+    )
+    counts = {
+        (r.table_name, r.what): r.n
+        for r in counted.groupBy("table_name", "what").agg(F.count(F.lit(1)).alias("n")).collect()
     }
     orphans: dict[str, int] = {}
     for r in link_audit:
         orphans[r.child_table] = orphans.get(r.child_table, 0) + r.n_orphans
-    loaded_lookup = t["category_translation"].count()
     rows = []
     for name in TABLES:
-        written = spark.read.parquet(f"{root}/{name}").count()
+        written = counts.get((name, "written"), 0)
         rows.append(
             Row(
                 table_name=name,
-                rows_read=read_raw(spark, raw_folder, name, with_order=False).count(),
+                rows_read=counts.get((name, "read"), 0),
                 rows_written=written,
-                rows_rejected=rejected.get(name, 0),
-                rows_backfilled=(written - loaded_lookup) if name == "category_translation" else 0,
+                rows_rejected=counts.get((name, "rejected"), 0),
+                rows_backfilled=(written - counts.get((name, "loaded"), 0)) if name == "category_translation" else 0,
                 orphans=orphans.get(name, 0),
             )
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -64,6 +65,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/emporium-{purpose}-{uuid.uuid4().hex}"
 
 
+def run_concurrently(actions, max_workers: int = 8) -> list:
+    """Runs independent Spark actions from a few driver threads at once.
+
+    Small jobs (a short table write) leave most executor cores idle; Spark's
+    scheduler runs jobs from separate threads side by side. The first error
+    is raised after all actions have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(actions)))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that ``scratch_folder`` named for this run."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def local_path(path: str) -> str:
     """Strips a ``file:`` scheme so a path can be used with the local file system."""
     return path[len("file:") :] if path.startswith("file:") else path

@@ -27,6 +27,7 @@ from emporium.functions.expressions import (
     strip_carriage_returns,
 )
 from emporium.operators.dedup import keep_first
+from emporium.session import run_concurrently
 from emporium.sources import raw as raw_io
 from emporium.sources.catalog import REVIEWS, TABLES, TableSpec
 
@@ -69,24 +70,40 @@ def _clean_text(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.withColumns({c: blank_to_null(c) for c in spec.blank_to_null})
 
 
-def load_dataframe(raw: DataFrame, spec: TableSpec) -> LoadResult:
-    """Applies ``spec``'s load rules to a raw DataFrame read by ``raw.read_raw``."""
-    order = raw_io.arrival_order()
-    required = spec.required_columns
+def valid_rows(raw: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Splits a raw table into rows with every required column and the rest."""
     has_null = F.lit(False)
-    for c in required:
+    for c in spec.required_columns:
         has_null = has_null | F.col(c).isNull()
+    return _clean_text(raw.where(~has_null), spec), raw.where(has_null)
 
-    null_rows = raw.where(has_null)
-    valid = _clean_text(raw.where(~has_null), spec)
+
+def first_arrivals(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """The valid rows of a raw table with later copies of a key removed.
+
+    This is the one shuffle of a load; the arrival-order columns are kept, so
+    everything else a load produces can be derived from this result and the
+    raw table without another shuffle.
+    """
+    valid, _ = valid_rows(raw, spec)
+    if not spec.key:
+        return valid
+    return keep_first(valid, spec.key, raw_io.arrival_order())
+
+
+def load_dataframe(raw: DataFrame, spec: TableSpec, firsts: DataFrame | None = None) -> LoadResult:
+    """Applies ``spec``'s load rules to a raw DataFrame read by ``raw.read_raw``.
+
+    ``firsts`` may carry a stored copy of ``first_arrivals(raw, spec)``; the
+    load then reads it instead of repeating the key shuffle.
+    """
+    valid, null_rows = valid_rows(raw, spec)
     rejects = [reject_rows(null_rows, spec, REJECT_NULL_REQUIRED)]
+    kept = first_arrivals(raw, spec) if firsts is None else firsts
 
     if spec.key:
-        kept = keep_first(valid, spec.key, order)
         later = valid.join(kept.select(raw_io.FILE_COL, raw_io.ROW_COL), [raw_io.FILE_COL, raw_io.ROW_COL], "left_anti")
         rejects.append(reject_rows(later, spec, REJECT_DUPLICATE_KEY))
-    else:
-        kept = valid
 
     if spec.name == REVIEWS.name:
         kept = kept.withColumns(
@@ -145,3 +162,22 @@ class LoadedTables:
 
     def raw(self, name: str, with_order: bool = False) -> DataFrame:
         return raw_io.read_raw(self.spark, self.folder, name, with_order=with_order)
+
+    def stage(self, folder: str, names=None) -> None:
+        """Writes each table's first arrivals under ``folder`` and loads from there.
+
+        Afterwards every table, reject list and audit of this instance reads
+        the stored rows, so the key shuffle of each load runs once however
+        many outputs use it, and lost executors recompute nothing upstream.
+        """
+        names = list(names or TABLES)
+        raws = {n: raw_io.read_raw(self.spark, self.folder, n) for n in names}
+        paths = {n: f"{folder.rstrip('/')}/{n}" for n in names}
+        run_concurrently(
+            [
+                lambda n=n: first_arrivals(raws[n], TABLES[n]).write.mode("overwrite").parquet(paths[n])
+                for n in names
+            ]
+        )
+        for n in names:
+            self._results[n] = load_dataframe(raws[n], TABLES[n], self.spark.read.parquet(paths[n]))
