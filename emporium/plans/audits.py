@@ -71,7 +71,12 @@ def geo_points_distinct_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def milestone_order_audit(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
-    """Orders whose milestones contradict their sequence in time or their status."""
+    """Orders whose milestones contradict their sequence in time or their status.
+
+    ``gap_seconds`` is the exact difference truncated toward zero to whole
+    seconds, as SQL's ``TIMESTAMPDIFF(SECOND, ...)`` gives it; approval and
+    carrier times may carry fractions of a second.
+    """
     p, a, c, d = (
         F.col("order_purchase_timestamp"),
         F.col("order_approved_at"),
@@ -248,3 +253,65 @@ LEFT JOIN (SELECT order_id, count(*) AS n_payments, CAST(sum(payment_value) AS D
   FROM l_payments GROUP BY 1) p ON p.order_id = o.order_id
 WHERE i.items_total IS NULL OR p.paid_total IS NULL OR i.items_total <> p.paid_total""",
 )
+
+BUYER_RECORD_CONSOLIDATION_SQL = with_loaded(
+    ["shoppers"],
+    """SELECT customer_unique_id, count(customer_id) AS n_records,
+  count(DISTINCT customer_zip_code_prefix) AS n_zips, count(DISTINCT customer_city) AS n_cities,
+  count(DISTINCT customer_state) AS n_states
+FROM l_shoppers GROUP BY 1""",
+)
+
+# Gaps are whole seconds of the exact difference, truncated toward zero
+# (milestones may carry fractions of a second).
+_FAULTS_SQL = [
+    ("approved_before_purchase", "order_approved_at < order_purchase_timestamp",
+     "trunc((epoch_us(order_approved_at) - epoch_us(order_purchase_timestamp)) / 1000000.0)"),
+    ("carrier_before_approval", "order_delivered_carrier_date < order_approved_at",
+     "trunc((epoch_us(order_delivered_carrier_date) - epoch_us(order_approved_at)) / 1000000.0)"),
+    ("delivered_before_carrier", "order_delivered_customer_date < order_delivered_carrier_date",
+     "trunc((epoch_us(order_delivered_customer_date) - epoch_us(order_delivered_carrier_date)) / 1000000.0)"),
+    ("delivered_without_date", "order_status = 'delivered' AND order_delivered_customer_date IS NULL", "NULL"),
+    ("date_without_delivery", "order_status <> 'delivered' AND order_delivered_customer_date IS NOT NULL", "NULL"),
+    ("no_estimate", "order_estimated_delivery_date IS NULL", "NULL"),
+]
+
+MILESTONE_ORDER_AUDIT_SQL = with_loaded(
+    ["purchase_orders"],
+    "\nUNION ALL\n".join(
+        f"SELECT order_id, '{name}' AS fault, order_status, CAST({gap} AS BIGINT) AS gap_seconds "
+        f"FROM l_purchase_orders WHERE {cond}"
+        for name, cond, gap in _FAULTS_SQL
+    ),
+)
+
+_ZIP_SQL = "regexp_replace(customer_zip_code_prefix, '\\s', '', 'g')"
+_STATE_SQL = "upper(regexp_replace(customer_state, '^\\s+|\\s+$', '', 'g'))"
+_STATE_LIST_SQL = ", ".join(f"'{s}'" for s in STATE_CODES)
+
+NORMALIZE_CUSTOMER_LOCATIONS_SQL = with_loaded(
+    ["shoppers"],
+    f"""SELECT customer_id, zip_prefix, state,
+  zip_prefix IS DISTINCT FROM customer_zip_code_prefix AS zip_changed,
+  state IS DISTINCT FROM customer_state AS state_changed
+FROM (SELECT customer_id, customer_zip_code_prefix, customer_state,
+  CASE WHEN regexp_full_match({_ZIP_SQL}, '[0-9]{{1,5}}') THEN lpad({_ZIP_SQL}, 5, '0')
+       WHEN regexp_full_match({_ZIP_SQL}, '[0-9]{{5}}-[0-9]+') THEN substr({_ZIP_SQL}, 1, 5) END AS zip_prefix,
+  CASE WHEN {_STATE_SQL} IN ({_STATE_LIST_SQL}) THEN {_STATE_SQL} END AS state
+  FROM l_shoppers)""",
+)
+
+GEO_POINTS_DISTINCT_SQL = with_loaded(
+    ["geo_points"],
+    """SELECT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, geolocation_city,
+  geolocation_state, count(*) AS n_copies FROM l_geo_points GROUP BY ALL""",
+)
+
+DIMENSION_BACKFILL_SQL = with_loaded(
+    ["products", "category_translation"],
+    """SELECT product_category_name, product_category_name_english FROM l_category_translation
+UNION ALL
+SELECT DISTINCT product_category_name, product_category_name FROM l_products
+WHERE product_category_name IS NOT NULL
+  AND product_category_name NOT IN (SELECT product_category_name FROM l_category_translation)""",
+)

@@ -203,7 +203,7 @@ def late_delivery_review_scores_job(spark: SparkSession, folder: str) -> DataFra
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the raw tables as views of the same names).
 
-_DELIVERY_METRICS_SELECT = """SELECT o.order_id, s.customer_state, o.order_purchase_timestamp,
+DELIVERY_METRICS_SELECT = """SELECT o.order_id, s.customer_state, o.order_purchase_timestamp,
   o.order_delivered_customer_date, o.order_estimated_delivery_date,
   date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_approved_at AS DATE)) AS days_to_approve,
   date_diff('day', CAST(o.order_approved_at AS DATE), CAST(o.order_delivered_carrier_date AS DATE)) AS days_to_carrier,
@@ -214,10 +214,10 @@ FROM l_purchase_orders o JOIN l_shoppers s ON o.customer_id = s.customer_id
 WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
   AND o.order_estimated_delivery_date IS NOT NULL"""
 
-DELIVERY_METRICS_SQL = with_loaded(["purchase_orders", "shoppers"], _DELIVERY_METRICS_SELECT)
+DELIVERY_METRICS_SQL = with_loaded(["purchase_orders", "shoppers"], DELIVERY_METRICS_SELECT)
 
 _DM = ["purchase_orders", "shoppers"]
-_DM_CTE = f"dm AS ({_DELIVERY_METRICS_SELECT})"
+_DM_CTE = f"dm AS ({DELIVERY_METRICS_SELECT})"
 
 
 def _avg1(c: str) -> str:

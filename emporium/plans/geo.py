@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.expressions import haversine_km
 from emporium.plans.delivery import delivery_metrics
+from emporium.sources.load_sql import with_loaded
 from emporium.sources.loads import LoadedTables
 
 # Bounding box of the country in degrees: (lat_min, lat_max, lng_min, lng_max).
@@ -74,3 +75,22 @@ def delivery_distance_job(spark: SparkSession, folder: str) -> DataFrame:
         t["purchase_orders"], t["shoppers"], extra=("customer_zip_code_prefix",)
     ).withColumnRenamed("customer_zip_code_prefix", "customer_zip")
     return delivery_distance(metrics, t["purchase_lines"], t["merchants"], zip_centroids(t["geo_points"]))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views of the same names).
+
+_INSIDE_SQL = (
+    f"geolocation_lat BETWEEN {COUNTRY_BOX[0]} AND {COUNTRY_BOX[1]} "
+    f"AND geolocation_lng BETWEEN {COUNTRY_BOX[2]} AND {COUNTRY_BOX[3]}"
+)
+
+ZIP_CENTROIDS_SQL = with_loaded(
+    ["geo_points"],
+    f"""SELECT geolocation_zip_code_prefix,
+  CAST(avg(geolocation_lat) FILTER (WHERE {_INSIDE_SQL}) AS DOUBLE) AS lat,
+  CAST(avg(geolocation_lng) FILTER (WHERE {_INSIDE_SQL}) AS DOUBLE) AS lng,
+  count(*) FILTER (WHERE {_INSIDE_SQL}) AS n_points,
+  count(*) FILTER (WHERE NOT coalesce({_INSIDE_SQL}, FALSE)) AS n_outside
+FROM l_geo_points GROUP BY 1 HAVING count(*) FILTER (WHERE {_INSIDE_SQL}) > 0""",
+)

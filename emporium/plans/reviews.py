@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.expressions import round_half_up_ratio
 from emporium.operators.components import connected_components
+from emporium.sources.load_sql import round_ratio_sql, with_loaded
 from emporium.sources.loads import LoadedTables
 
 
@@ -93,3 +94,27 @@ def review_text_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_order_components_job(spark: SparkSession, folder: str) -> DataFrame:
     return review_order_components(LoadedTables(spark, folder)["reviews"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views of the same names).
+
+_HOURS_SQL = "date_diff('second', review_creation_date, review_answer_timestamp)"
+
+REVIEW_RESPONSE_TIME_SQL = with_loaded(
+    ["reviews"],
+    f"""SELECT review_score, count(*) AS n_reviews, count(review_answer_timestamp) AS n_answered,
+  {round_ratio_sql(f'sum({_HOURS_SQL})', 'count(review_answer_timestamp) * 3600', 2)} AS avg_hours_to_answer,
+  count(*) FILTER (WHERE {_HOURS_SQL} < 0) AS n_negative
+FROM l_reviews GROUP BY 1""",
+)
+
+REVIEW_TEXT_STATS_SQL = with_loaded(
+    ["reviews"],
+    f"""SELECT review_score, count(*) AS n_reviews, count(review_comment_title) AS with_title,
+  count(review_comment_message) AS with_message,
+  count(*) FILTER (WHERE contains(review_comment_message, chr(10)) OR contains(review_comment_message, chr(13))) AS multi_line,
+  {round_ratio_sql('sum(length(review_comment_message))', 'count(review_comment_message)', 1)} AS avg_message_chars,
+  CAST(max(length(review_comment_message)) AS INTEGER) AS max_message_chars
+FROM l_reviews GROUP BY 1""",
+)

@@ -366,3 +366,44 @@ WEEKLY_ORDER_HEATMAP_SQL = with_loaded(
   count(*) FILTER (WHERE order_status = 'delivered') AS n_delivered
 FROM l_purchase_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2""",
 )
+
+APPROVAL_DELAY_BY_PAYMENT_TYPE_SQL = with_loaded(
+    ["purchase_orders", "payments"],
+    f"""SELECT f.payment_type, count(*) AS n_orders,
+  {round_ratio_sql('sum(d.secs)', 'count(d.secs) * 3600', 2)} AS avg_hours,
+  count(*) FILTER (WHERE d.secs > 24 * 3600) AS over_24h, count(*) FILTER (WHERE d.secs < 0) AS negative
+FROM (SELECT order_id, date_diff('second', order_purchase_timestamp, order_approved_at) AS secs
+      FROM l_purchase_orders WHERE order_approved_at IS NOT NULL) d
+LEFT JOIN (SELECT order_id, arg_min(payment_type, payment_sequential) AS payment_type
+           FROM l_payments GROUP BY 1) f ON f.order_id = d.order_id
+GROUP BY 1""",
+)
+
+_ALL_LINES_CTE = _CAT_CTE.replace(
+    "  JOIN l_purchase_orders o ON o.order_id = l.order_id AND o.order_status = 'delivered'\n", ""
+)
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = with_loaded(
+    _CAT,
+    """SELECT product_category_name_english, count(*) AS n_lines,
+  CAST(sum(freight_value) AS DOUBLE) / CAST(sum(price) AS DOUBLE) AS freight_ratio,
+  avg(CAST(freight_value AS DOUBLE) / CAST(price AS DOUBLE)) AS mean_line_ratio,
+  count(*) FILTER (WHERE freight_value = 0) AS zero_freight_lines
+FROM cl WHERE price IS NOT NULL AND price <> 0 GROUP BY 1""",
+    _ALL_LINES_CTE,
+)
+
+BASKET_CATEGORY_PAIRS_SQL = with_loaded(
+    _CAT,
+    """SELECT a.category AS category_a, b.category AS category_b, count(*) AS n_orders,
+  count(*) / (SELECT count(DISTINCT order_id) FROM bk) AS support,
+  count(*) * (SELECT count(DISTINCT order_id) FROM bk) / (any_value(na.n) * any_value(nb.n)) AS lift
+FROM bk a JOIN bk b ON a.order_id = b.order_id AND a.category < b.category
+JOIN (SELECT category, count(*) AS n FROM bk GROUP BY 1) na ON na.category = a.category
+JOIN (SELECT category, count(*) AS n FROM bk GROUP BY 1) nb ON nb.category = b.category
+GROUP BY 1, 2 HAVING count(*) >= 2""",
+    _CAT_CTE
+    + """,
+bk AS (SELECT DISTINCT order_id, product_category_name_english AS category FROM cl
+  WHERE product_category_name_english IS NOT NULL)""",
+)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from emporium.functions.expressions import round_half_up_ratio, rounded_share
 from emporium.operators.sampling import bernoulli_sample
-from emporium.plans.delivery import DELIVERY_METRICS_COLUMNS, delivery_metrics
+from emporium.plans.delivery import DELIVERY_METRICS_SELECT, DELIVERY_METRICS_COLUMNS, delivery_metrics
+from emporium.sources.load_sql import round_ratio_sql, with_loaded
 from emporium.sources.loads import LoadedTables
 
 
@@ -94,3 +95,35 @@ def sample_orders_by_state_job(spark: SparkSession, folder: str, fraction: float
     t = LoadedTables(spark, folder)
     metrics = delivery_metrics(t["purchase_orders"], t["shoppers"])
     return bernoulli_sample(metrics, ["order_id"], fraction, seed).select(DELIVERY_METRICS_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views of the same names).
+
+_DM_TABLES = ["purchase_orders", "shoppers", "purchase_lines"]
+
+SELLER_PERFORMANCE_SQL = with_loaded(
+    _DM_TABLES + ["reviews"],
+    f"""SELECT l.seller_id, o.n_orders, l.n_lines, l.sales, l.freight, o.n_delivered, o.n_late,
+  {round_ratio_sql('o.n_late * 100', 'o.n_delivered', 2)} AS late_rate_pct,
+  {round_ratio_sql('r.s', 'r.n', 2)} AS avg_review_score
+FROM (SELECT seller_id, count(*) AS n_lines, CAST(coalesce(sum(price), 0) AS DECIMAL(20,2)) AS sales,
+        CAST(sum(freight_value) AS DECIMAL(20,2)) AS freight FROM l_purchase_lines GROUP BY 1) l
+JOIN (SELECT so.seller_id, count(*) AS n_orders, count(dm.order_id) AS n_delivered,
+        count(*) FILTER (WHERE dm.is_late = 1) AS n_late
+      FROM so LEFT JOIN dm ON dm.order_id = so.order_id GROUP BY 1) o ON o.seller_id = l.seller_id
+LEFT JOIN (SELECT so.seller_id, sum(rv.review_score) AS s, count(rv.review_score) AS n
+      FROM so JOIN l_reviews rv ON rv.order_id = so.order_id GROUP BY 1) r ON r.seller_id = l.seller_id""",
+    f"dm AS ({DELIVERY_METRICS_SELECT}),\nso AS (SELECT DISTINCT seller_id, order_id FROM l_purchase_lines)",
+)
+
+SELLER_CUSTOMER_STATE_FLOWS_SQL = with_loaded(
+    _DM_TABLES + ["merchants"],
+    f"""SELECT os.seller_state, dm.customer_state, count(*) AS n_orders,
+  count(*) FILTER (WHERE dm.is_late = 1) AS late_orders,
+  {round_ratio_sql('sum(dm.total_delivery_days)', 'count(dm.total_delivery_days)', 1)} AS avg_delivery_days
+FROM (SELECT DISTINCT l.order_id, m.seller_state FROM l_purchase_lines l
+      JOIN l_merchants m ON m.seller_id = l.seller_id) os
+JOIN dm ON dm.order_id = os.order_id GROUP BY 1, 2""",
+    f"dm AS ({DELIVERY_METRICS_SELECT})",
+)
