@@ -273,3 +273,36 @@ CUSTOMER_REORDER_INTERVAL_SQL = with_loaded(
 WHERE previous_order_id IS NOT NULL""",
     _PO_CTE,
 )
+
+_MATRIX_CTE = (
+    _IDX_CTE
+    + ",\nm AS (SELECT cohort_month, "
+    + ", ".join(
+        f"count(DISTINCT CASE WHEN month_index = {k} THEN customer_unique_id END) AS c{k}"
+        for k in range(LAST_MONTH_INDEX + 1)
+    )
+    + " FROM idx WHERE cohort_month IS NOT NULL GROUP BY 1)"
+)
+
+COHORT_RETENTION_RATES_SQL = with_loaded(
+    _PO,
+    "\nUNION ALL\n".join(
+        f"SELECT cohort_month, CAST({k} AS INTEGER) AS month_index, c0 AS cohort_size, c{k} AS active_customers, "
+        f"{round_ratio_sql(f'c{k} * 100', 'c0', 2)} AS retention_pct FROM m"
+        for k in range(LAST_MONTH_INDEX + 1)
+    ),
+    _MATRIX_CTE,
+)
+
+COHORT_REVENUE_MATRIX_SQL = with_loaded(
+    _PO + ["payments"],
+    f"""SELECT g.cohort_month, g.month_index, coalesce(c.n, 0) AS n_orders,
+  CAST(coalesce(c.revenue, 0) AS DECIMAL(20,2)) AS revenue
+FROM (SELECT DISTINCT cohort_month, CAST(k AS INTEGER) AS month_index FROM idx, range(0, {LAST_MONTH_INDEX + 1}) t(k)) g
+LEFT JOIN (SELECT cohort_month, month_index, count(*) AS n, sum(p.paid) AS revenue
+  FROM idx LEFT JOIN (SELECT order_id, sum(payment_value) AS paid FROM l_payments GROUP BY 1) p
+    ON p.order_id = idx.order_id
+  WHERE month_index BETWEEN 0 AND {LAST_MONTH_INDEX} GROUP BY 1, 2) c
+  ON c.cohort_month = g.cohort_month AND c.month_index = g.month_index""",
+    _IDX_CTE,
+)
