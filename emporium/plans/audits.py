@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emporium.operators import quality
 from emporium.sources.catalog import KEYED_TABLES, TABLES
-from emporium.sources.load_sql import with_loaded
+from emporium.sources.load_sql import datetime_sql, with_loaded
 from emporium.sources.loads import LoadedTables, rejects_with_positions
 
 DELIVERED = "delivered"
@@ -315,3 +316,48 @@ SELECT DISTINCT product_category_name, product_category_name FROM l_products
 WHERE product_category_name IS NOT NULL
   AND product_category_name NOT IN (SELECT product_category_name FROM l_category_translation)""",
 )
+
+
+def _domain_sql(spec) -> list[str]:
+    out = []
+    for c in spec.columns:
+        if c.max_length is not None:
+            limit, bad = c.max_length, f"length({c.name}) > {c.max_length}"
+        elif isinstance(c.dtype, T.DecimalType):
+            p, s = c.dtype.precision, c.dtype.scale
+            limit, bad = p, f"abs(CAST({c.name} AS DECIMAL(38,10))) >= {10 ** (p - s)}"
+        else:
+            continue
+        out.append(
+            f"SELECT '{spec.name}' AS table_name, '{c.name}' AS column_name, CAST({limit} AS INTEGER) AS max_length, "
+            f"count(*) FILTER (WHERE {bad}) AS n_invalid FROM {spec.name}"
+        )
+    return out
+
+
+DOMAIN_AUDIT_SQL = "\nUNION ALL\n".join(q for spec in TABLES.values() for q in _domain_sql(spec))
+
+
+def _rejects_sql(spec) -> str:
+    raw = f"(SELECT *, row_number() OVER () - 1 AS _pos FROM {spec.name})"
+    has_null = " OR ".join(f"{c} IS NULL" for c in spec.required_columns) or "FALSE"
+    if spec.key:
+        any_key_null = " OR ".join(f"{k} IS NULL" for k in spec.key)
+        key = f"CASE WHEN {any_key_null} THEN NULL ELSE {_key_sql(spec.key)} END"
+    else:
+        key = "CAST(NULL AS VARCHAR)"
+    head = f"SELECT '{spec.name}' AS table_name, CAST(_pos AS BIGINT) AS row_position, {key} AS key_value"
+    parts = [f"{head}, 'null_required' AS reason FROM {raw} WHERE {has_null}"]
+    if spec.key:
+        ranked = (
+            f"(SELECT *, row_number() OVER (PARTITION BY {', '.join(spec.key)} ORDER BY _pos) AS _rn "
+            f"FROM {raw} WHERE NOT ({has_null}))"
+        )
+        parts.append(f"{head}, 'duplicate_key' AS reason FROM {ranked} WHERE _rn > 1")
+        if spec.name == "reviews":
+            bad_date = datetime_sql("NULLIF(review_creation_date, '')") + " IS NULL"
+            parts.append(f"{head}, 'invalid_date' AS reason FROM {ranked} WHERE _rn = 1 AND {bad_date}")
+    return "\nUNION ALL\n".join(parts)
+
+
+LOAD_REJECTS_SQL = "\nUNION ALL\n".join(_rejects_sql(spec) for spec in TABLES.values())
