@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.expressions import haversine_km
-from emporium.plans.delivery import delivery_metrics
+from emporium.plans.delivery import DELIVERY_METRICS_SELECT, delivery_metrics
 from emporium.sources.load_sql import with_loaded
 from emporium.sources.loads import LoadedTables
 
@@ -94,3 +94,28 @@ ZIP_CENTROIDS_SQL = with_loaded(
   count(*) FILTER (WHERE NOT coalesce({_INSIDE_SQL}, FALSE)) AS n_outside
 FROM l_geo_points GROUP BY 1 HAVING count(*) FILTER (WHERE {_INSIDE_SQL}) > 0""",
 )
+
+_CENTROIDS_SELECT = f"""SELECT geolocation_zip_code_prefix AS zip,
+  CAST(avg(geolocation_lat) FILTER (WHERE {_INSIDE_SQL}) AS DOUBLE) AS lat,
+  CAST(avg(geolocation_lng) FILTER (WHERE {_INSIDE_SQL}) AS DOUBLE) AS lng
+FROM l_geo_points GROUP BY 1 HAVING count(*) FILTER (WHERE {_INSIDE_SQL}) > 0"""
+
+_HAVERSINE_SQL = """2 * 6371.0 * asin(least(1.0, sqrt(
+  pow(sin((radians(cs.lat) - radians(cc.lat)) / 2), 2)
+  + cos(radians(cc.lat)) * cos(radians(cs.lat)) * pow(sin((radians(cs.lng) - radians(cc.lng)) / 2), 2))))"""
+
+DELIVERY_DISTANCE_SQL = with_loaded(
+    ["purchase_orders", "shoppers", "purchase_lines", "merchants", "geo_points"],
+    f"""SELECT dm.order_id, os.seller_id, dm.customer_zip, m.seller_zip_code_prefix AS seller_zip,
+  {_HAVERSINE_SQL} AS distance_km, dm.total_delivery_days, dm.is_late
+FROM dm JOIN (SELECT DISTINCT order_id, seller_id FROM l_purchase_lines WHERE seller_id IS NOT NULL) os
+  ON os.order_id = dm.order_id
+LEFT JOIN l_merchants m ON m.seller_id = os.seller_id
+LEFT JOIN c cc ON cc.zip = dm.customer_zip
+LEFT JOIN c cs ON cs.zip = m.seller_zip_code_prefix""",
+    "dm AS ("
+    + DELIVERY_METRICS_SELECT.replace(
+        "SELECT o.order_id, s.customer_state,", "SELECT o.order_id, s.customer_zip_code_prefix AS customer_zip,"
+    )
+    + f"),\nc AS ({_CENTROIDS_SELECT})",
+)
