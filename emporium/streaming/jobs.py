@@ -19,6 +19,7 @@ from emporium.plans.delivery import delivery_metrics, scorecard_from_sums, state
 from emporium.session import scratch_folder
 from emporium.sources import raw as raw_io
 from emporium.sources.catalog import PAYMENTS, PURCHASE_LINES, PURCHASE_ORDERS
+from emporium.sources.load_sql import with_loaded
 from emporium.sources.loads import LoadedTables
 from emporium.streaming.merge import current_rows, insert_new, stored_rows, upsert_latest
 from emporium.streaming.store import BatchStore
@@ -275,3 +276,25 @@ def append_lines(spark: SparkSession, delivery: DataFrame, table_path: str, run_
     rows = stored_rows(spark, table_path, PURCHASE_LINES)
     return rows if rows is not None else spark.createDataFrame([], PURCHASE_LINES.schema())
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views of the same names): the
+# final answers once every streamed row has been processed.
+
+STREAM_SELLER_SALES_SQL = with_loaded(
+    ["purchase_lines"],
+    """SELECT seller_id, count(DISTINCT order_id) AS n_orders, count(*) AS n_lines,
+  CAST(coalesce(sum(price), 0) AS DECIMAL(20,2)) AS sales, CAST(sum(freight_value) AS DECIMAL(20,2)) AS freight
+FROM l_purchase_lines GROUP BY 1""",
+)
+
+STREAM_DAILY_ORDER_COUNTS_SQL = with_loaded(
+    ["purchase_orders", "payments"],
+    """SELECT CAST(o.order_purchase_timestamp AS DATE) AS purchase_day, count(*) AS n_orders,
+  count(*) FILTER (WHERE o.order_status = 'delivered') AS n_delivered,
+  CAST(coalesce(sum(p.paid), 0) AS DECIMAL(20,2)) AS paid
+FROM l_purchase_orders o
+LEFT JOIN (SELECT order_id, sum(payment_value) AS paid FROM l_payments GROUP BY 1) p ON p.order_id = o.order_id
+GROUP BY 1""",
+)

@@ -156,3 +156,17 @@ def test_incremental_append_equals_full_load(spark, data_root, tmp_path):
     again = append_lines(spark, second, store, 1)
     assert rows(again) == rows(LoadedTables(spark, folder)["purchase_lines"])
     assert PURCHASE_ORDERS.key == ("order_id",)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_seller_sales_equals_reference_sql(spark, data_root, folder, tmp_path):
+    path = f"{data_root}/{folder}"
+    got = jobs.seller_sales_stream(spark, path, str(tmp_path / "sellers"))
+    assert_same(got, path, jobs.STREAM_SELLER_SALES_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_daily_counts_equal_reference_sql(spark, data_root, folder, tmp_path):
+    path = f"{data_root}/{folder}"
+    got = jobs.daily_counts_stream(spark, path, str(tmp_path / "daily"))
+    assert_same(got, path, jobs.STREAM_DAILY_ORDER_COUNTS_SQL)
