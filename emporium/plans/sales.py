@@ -74,27 +74,44 @@ def top_products_by_category(cat_lines: DataFrame, k: int = 10) -> DataFrame:
 def basket_category_pairs(cat_lines: DataFrame, min_orders: int = 2) -> DataFrame:
     """Category pairs bought together, with support and lift.
 
-    Lines are folded to distinct (order, category) first, so an order yields
-    at most one row per category and its pairs are bounded by the number of
-    categories squared, whatever the order's line count.
+    Each order becomes its sorted set of distinct categories (bounded by the
+    size of the category lookup, and folded map-side even for a huge order).
+    Orders with the same set are then counted together, so pairs are
+    generated once per distinct set, weighted by its number of orders, with
+    array functions inside the JVM and no self-join. Sets are sorted in exact
+    text order, so each pair comes out once with ``category_a < category_b``.
     """
     baskets = (
         cat_lines.where(F.col("product_category_name_english").isNotNull())
-        .select("order_id", F.col("product_category_name_english").alias("category"))
-        .distinct()
+        .groupBy("order_id")
+        .agg(F.array_sort(F.collect_set("product_category_name_english")).alias("_set"))
+    )
+    patterns = baskets.groupBy("_set").agg(F.count(F.lit(1)).alias("_n"))
+    # A scalar subquery: the number of baskets, never brought to the driver.
+    total = patterns.agg(F.sum("_n")).scalar()
+    per_category = patterns.select(F.explode("_set").alias("category"), "_n").groupBy("category").agg(
+        F.sum("_n").alias("_n_cat")
+    )
+    last = F.size("_set") - 1
+    pair_list = F.flatten(
+        F.transform(
+            F.sequence(F.lit(0), last - 1),
+            lambda i: F.transform(
+                F.sequence(i + 1, last),
+                lambda j: F.struct(
+                    F.element_at("_set", i + 1).alias("category_a"),
+                    F.element_at("_set", j + 1).alias("category_b"),
+                ),
+            ),
+        )
     )
-    n_baskets = baskets.select("order_id").distinct().agg(F.count(F.lit(1)).alias("_total"))
-    per_category = baskets.groupBy("category").agg(F.count(F.lit(1)).alias("_n_cat"))
-    a = baskets.select("order_id", F.col("category").alias("category_a"))
-    b = baskets.select("order_id", F.col("category").alias("category_b"))
     pairs = (
-        a.join(b, "order_id")
-        .where(F.col("category_a") < F.col("category_b"))
-        .groupBy("category_a", "category_b")
-        .agg(F.count(F.lit(1)).alias("n_orders"))
+        patterns.where(F.size("_set") >= 2)
+        .select(F.explode(pair_list).alias("_p"), "_n")
+        .groupBy("_p.category_a", "_p.category_b")
+        .agg(F.sum("_n").cast("long").alias("n_orders"))
         .where(F.col("n_orders") >= min_orders)
     )
-    total = n_baskets.select("_total").scalar()
     share_a = per_category.select(F.col("category").alias("category_a"), F.col("_n_cat").alias("_na"))
     share_b = per_category.select(F.col("category").alias("category_b"), F.col("_n_cat").alias("_nb"))
     joined = pairs.join(share_a, "category_a").join(share_b, "category_b")
