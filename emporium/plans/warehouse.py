@@ -163,9 +163,8 @@ def export_report_csv(spark: SparkSession, raw_folder: str, out_folder: str) ->
     read back from the folder.
     """
     root = out_folder.rstrip("/")
-    rows = []
-    for name, job in REPORTS.items():
-        path = f"{root}/{name}"
+
+    def write(name, job):
         (
             job(spark, raw_folder)
             .write.mode("overwrite")
@@ -173,10 +172,15 @@ def export_report_csv(spark: SparkSession, raw_folder: str, out_folder: str) ->
             .option("quote", '"')
             .option("escape", '"')
             .option("dateFormat", "yyyy-MM-dd")
-            .csv(path)
+            .csv(f"{root}/{name}")
         )
-        n = spark.read.option("header", True).csv(path).count()
-        rows.append(Row(report_name=name, rows_written=n))
+
+    # The four reports are independent jobs; they run side by side.
+    run_concurrently([lambda n=n, j=j: write(n, j) for n, j in REPORTS.items()])
+    rows = [
+        Row(report_name=name, rows_written=spark.read.option("header", True).csv(f"{root}/{name}").count())
+        for name in REPORTS
+    ]
     return spark.createDataFrame(rows, "report_name string, rows_written long")
 
 

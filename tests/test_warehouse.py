@@ -55,3 +55,16 @@ def test_orphans_stop_the_build_before_any_write(spark, data_root):
     with pytest.raises(warehouse.LinkCheckFailed):
         warehouse.build_warehouse(spark, raw, out)
     assert not os.path.exists(out)
+
+
+def test_export_writes_each_report_with_a_header(spark, data_root):
+    raw = f"{data_root}/sf0.001"
+    out = tempfile.mkdtemp(prefix="emporium-test-reports-")
+    summary = {r.report_name: r.rows_written for r in warehouse.export_report_csv(spark, raw, out).collect()}
+    assert set(summary) == set(warehouse.REPORTS)
+    for name, job in warehouse.REPORTS.items():
+        report = job(spark, raw)
+        back = spark.read.option("header", True).schema(report.schema).csv(os.path.join(out, name))
+        assert back.columns == report.columns
+        assert summary[name] == report.count()
+        assert _rows(back) == _rows(report), name
