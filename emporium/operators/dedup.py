@@ -1,9 +1,13 @@
 """Keeping one row per key by arrival order.
 
-``groupBy(key).agg(min_by(row, order))`` is a hash aggregate with a map-side
-partial step: a key repeated millions of times is folded inside each task
-before the shuffle, so a hot key never lands whole in one task, unlike a
-``row_number()`` window partitioned by the key.
+The first (or last) arrival of each key is found with ``groupBy(key).agg(min(order))``:
+a hash aggregate with a map-side partial step over just the key and the
+order, so a key repeated millions of times is folded inside each task before
+the shuffle, unlike a ``row_number()`` window partitioned by the key. Rows
+are then kept by a semi join on the order value alone, which is unique per
+row, so that join has no hot key either. Because no row is packed into a
+struct, a caller that reads only some columns (an audit reading keys, a
+report reading scores but not review texts) has the rest pruned at the scan.
 """
 
 from __future__ import annotations
@@ -13,21 +17,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ORDER = "_dedup_order"
+
 
 def _pick(df: DataFrame, key: Sequence[str], order: Column, pick) -> DataFrame:
-    cols = df.columns
-    return (
-        df.groupBy(*key)
-        .agg(pick(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
-        .select([F.col(f"_row.{c}").alias(c) for c in cols])
-    )
+    tagged = df.withColumn(_ORDER, order)
+    chosen = tagged.groupBy(*key).agg(pick(_ORDER).alias(_ORDER)).select(_ORDER)
+    return tagged.join(chosen, _ORDER, "left_semi").drop(_ORDER)
 
 
 def keep_first(df: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
-    """One row per key: the one with the smallest ``order``."""
-    return _pick(df, key, order, F.min_by)
+    """One row per key: the one with the smallest ``order`` (unique per row)."""
+    return _pick(df, key, order, F.min)
 
 
 def keep_last(df: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
-    """One row per key: the one with the largest ``order``."""
-    return _pick(df, key, order, F.max_by)
+    """One row per key: the one with the largest ``order`` (unique per row)."""
+    return _pick(df, key, order, F.max)
