@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from emporium.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node of ``edges``; ``component`` is the smallest node id."""
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         both_ways.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node"))
     ).checkpoint(eager=True)
 
-    for _ in range(max_rounds):
+    while True:
         neighbour_labels = both_ways.join(
             labels.select(F.col("node").alias("b"), F.col("component").alias("nl")), "b"
         ).select(F.col("a").alias("node"), "nl")
@@ -61,4 +61,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
