@@ -193,7 +193,7 @@ def _suspects(threshold: float, miss: float):
                 for x, y in zip(np.array_split(i, 1 + len(i) // 50_000), np.array_split(j, 1 + len(i) // 50_000))
             ])
             i, j = i[here], j[here]
-        return rows.iloc[np.union1d(i, j)][["key", "lo", "hi", "node"]]
+        return rows.iloc[np.union1d(i, j)][["key", "lo", "hi", "node", "component"]]
 
     return _by_block(compare)
 
@@ -216,7 +216,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _exact_links(percent: int):
-    """Links among a block's texts, as ``(node, first node connected to it)``."""
+    """Links among a block's texts, as pairs of the groups that they join."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         words = words_of(pa.array(rows["text"], pa.string()), lower=True)
@@ -229,9 +229,9 @@ def _exact_links(percent: int):
             if (nearest >= root).all():
                 break
             root = np.minimum(root, nearest)
-        node = rows["node"].to_numpy()
-        joined = root != np.arange(len(rows))
-        return pd.DataFrame({"a": node[joined], "b": node[root[joined]]})
+        group = rows["component"].to_numpy()
+        joined = group != group[root]
+        return pd.DataFrame({"a": group[joined], "b": group[root[joined]]}).drop_duplicates()
 
     return _by_block(compare)
 
@@ -319,13 +319,14 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT, miss: flo
     links = stage.table(_links(best, texts, percent), "links")
     groups = connected_components(links, "a", "b")
     rest = stage.table(_links_between_groups(members, nodes, groups, texts, percent, miss), "links")
-    if not rest.isEmpty():
-        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a != b")
-        groups = connected_components(known.unionByName(rest), "a", "b")
+    joined = connected_components(rest, "a", "b").select(F.col("node").alias("component"), F.col("component").alias("joined"))
     stage.drop(nodes, members, best, links, rest)
 
-    class_of = classes.join(groups, "node", "left").select(
-        "f1", "f2", F.coalesce("component", "node").alias("component_id")
+    class_of = (
+        classes.join(groups, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .join(joined, "component", "left")
+        .select("f1", "f2", F.coalesce("joined", "component").alias("component_id"))
     )
     return (
         sketch.select("doc_id", "n_shingles", "f1", "f2")
@@ -339,7 +340,7 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT, miss: flo
 
 
 def _links_between_groups(members, nodes, groups, texts, percent: int, miss: float) -> DataFrame:
-    """Links between different groups that share a bucket, after a full search of it."""
+    """Pairs of groups with a link between them in some bucket, after a full search of it."""
     labelled = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (
         labelled.groupBy("key")
@@ -362,7 +363,7 @@ def _links_between_groups(members, nodes, groups, texts, percent: int, miss: flo
     suspects = (
         spread.repartition(*by_block)
         .sortWithinPartitions(*by_block)
-        .mapInPandas(_suspects(percent / 100, miss), "key long, lo int, hi int, node long")
+        .mapInPandas(_suspects(percent / 100, miss), "key long, lo int, hi int, node long, component long")
     )
     return (
         suspects.join(texts, "node")
