@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -181,11 +180,10 @@ def score_quality(docs: DataFrame, trees: Trees) -> DataFrame:
     ``score`` is replaced.
     """
 
-    @F.pandas_udf("double")
-    def score(texts):
-        column = pa.array(texts, pa.string())
-        batch = pa.RecordBatch.from_arrays([column], names=["text"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
         found = [trees.score(text_statistics(p.column("text"))) for p in parts(batch)]
-        return pd.Series(np.concatenate(found or [np.zeros(0)]))
+        return pa.array(np.concatenate(found or [np.zeros(0)]))
 
     return docs.withColumn("score", score(F.col("text").cast("string")))

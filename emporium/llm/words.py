@@ -129,7 +129,7 @@ def grams(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def parts(batch: pa.RecordBatch, column: str = "text", size: int = 8 << 20):
+def parts(batch: pa.RecordBatch, column: str = "text", size: int = 2 << 20):
     """Slices of a batch whose texts hold about ``size`` bytes (one row at least), to bound memory."""
     _, offsets = column_bytes(batch.column(column))
     at = 0
