@@ -61,7 +61,9 @@ class Words:
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column and the offset of each text; NULL is the empty text."""
-    filled = pc.fill_null(column.cast(pa.large_binary()), b"")
+    filled = column.cast(pa.large_binary())
+    if filled.null_count:
+        filled = pc.fill_null(filled, b"")
     if isinstance(filled, pa.ChunkedArray):
         filled = filled.combine_chunks()
     n = len(filled)
