@@ -19,20 +19,31 @@ from emporium.llm.sharding import assign_shards
 from emporium.llm.staging import Staging, small_side
 
 
+#: Documents that go to a Python worker at once; they may be long, and several copies are in memory.
+BATCH_DOCUMENTS = "1000"
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier learned from the labels does not reject."""
+    _limit_batches(spark)
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     return score_quality(docs, fit_quality(docs, labels)).where(F.col("score") >= GOOD).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
+    _limit_batches(spark)
     dropped = Staging(spark).table(near_duplicates(docs).where("NOT kept").select("doc_id"), "near-duplicates")
     return docs.join(small_side(dropped), "doc_id", "left_anti").select(docs.columns)
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    _limit_batches(spark)
     return without_benchmark(docs, read_table(spark, sf_dir, "benchmark"))
 
 
