@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Layout of a warehouse date-time text field: ``YYYY-MM-DD HH:MM:SS``.
-DATETIME_TEXT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+DATETIME_TEXT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
 def col(c: str | Column) -> Column:
@@ -127,9 +127,10 @@ def key_text(*parts: str | Column) -> Column:
 
 
 def haversine_km(lat1, lng1, lat2, lng2, radius_km: float = 6371.0) -> Column:
-    """Great-circle distance between two points on a sphere, in kilometres."""
+    """Great-circle distance between two points on a sphere, in kilometres; NULL if a coordinate is."""
     p1, p2 = F.radians(col(lat1)), F.radians(col(lat2))
     dp = p2 - p1
     dl = F.radians(col(lng2)) - F.radians(col(lng1))
     h = F.sin(dp / 2) ** 2 + F.cos(p1) * F.cos(p2) * F.sin(dl / 2) ** 2
-    return F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+    # ``least`` skips NULLs, so a missing coordinate needs a test of its own.
+    return F.when(h.isNotNull(), F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(h))))

@@ -100,9 +100,9 @@ _CENTROIDS_SELECT = f"""SELECT geolocation_zip_code_prefix AS zip,
   CAST(avg(geolocation_lng) FILTER (WHERE {_INSIDE_SQL}) AS DOUBLE) AS lng
 FROM l_geo_points GROUP BY 1 HAVING count(*) FILTER (WHERE {_INSIDE_SQL}) > 0"""
 
-_HAVERSINE_SQL = """2 * 6371.0 * asin(least(1.0, sqrt(
+_HAVERSINE_SQL = """CASE WHEN cs.lat IS NOT NULL AND cc.lat IS NOT NULL THEN 2 * 6371.0 * asin(least(1.0, sqrt(
   pow(sin((radians(cs.lat) - radians(cc.lat)) / 2), 2)
-  + cos(radians(cc.lat)) * cos(radians(cs.lat)) * pow(sin((radians(cs.lng) - radians(cc.lng)) / 2), 2))))"""
+  + cos(radians(cc.lat)) * cos(radians(cs.lat)) * pow(sin((radians(cs.lng) - radians(cc.lng)) / 2), 2)))) END"""
 
 DELIVERY_DISTANCE_SQL = with_loaded(
     ["purchase_orders", "shoppers", "purchase_lines", "merchants", "geo_points"],

@@ -36,3 +36,12 @@ def test_haversine_known_distances(spark):
     assert math.isclose(got[0], 2 * math.pi * 6371.0 / 360, rel_tol=1e-12)
     assert got[1] == 0.0
     assert math.isclose(got[2], math.pi * 6371.0, rel_tol=1e-12)
+
+
+def test_distance_needs_both_centroids(spark):
+    metrics = spark.createDataFrame([("a", "1", 3, 0), ("b", "9", 3, 0), ("c", "1", 3, 0)], "order_id string, customer_zip string, total_delivery_days int, is_late int")
+    lines = spark.createDataFrame([("a", "near"), ("b", "near"), ("c", "lost")], "order_id string, seller_id string")
+    sellers = spark.createDataFrame([("near", "2"), ("lost", "8")], "seller_id string, seller_zip_code_prefix string")
+    centroids = spark.createDataFrame([("1", 0.0, 0.0), ("2", 0.0, 1.0)], "geolocation_zip_code_prefix string, lat double, lng double")
+    got = {r.order_id: r.distance_km for r in geo.delivery_distance(metrics, lines, sellers, centroids).collect()}
+    assert got["b"] is None and got["c"] is None and 111 < got["a"] < 112
