@@ -1,11 +1,11 @@
 """Structured Streaming jobs over the raw extracts.
 
 Each job reads raw Parquet files as a file stream (``readStream``), and a
-``foreachBatch`` sink merges every micro-batch into stored tables and additive
-delta tables. Progress lives in the query's checkpoint folder, and each batch
+``foreachBatch`` sink merges every micro-batch into stored tables (and, for the
+scorecard, into additive deltas). Progress lives in the query's checkpoint folder, and each batch
 only ever replaces its own output folder, so a stop and restart resumes
-without losing or doubling rows. The final answers are sums of the deltas,
-so no row is dropped for arriving late.
+without losing or doubling rows. Rows count by their place in the source
+files, so the order in which batches bring them does not matter.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from emporium.plans.delivery import delivery_metrics, scorecard_from_sums, state_sums
 from emporium.session import scratch_folder
 from emporium.sources import raw as raw_io
-from emporium.sources.catalog import PAYMENTS, PURCHASE_LINES, PURCHASE_ORDERS
+from emporium.sources.catalog import PAYMENTS, PURCHASE_LINES, PURCHASE_ORDERS, TableSpec
 from emporium.sources.load_sql import with_loaded
 from emporium.sources.loads import LoadedTables
 from emporium.streaming.merge import current_rows, insert_new, stored_rows, upsert_latest
@@ -52,6 +52,11 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     )
 
 
+def _stored_or_empty(spark: SparkSession, table_path: str, spec: TableSpec) -> DataFrame:
+    rows = stored_rows(spark, table_path, spec)
+    return rows if rows is not None else spark.createDataFrame([], spec.schema())
+
+
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Processes everything available now, batch by batch, then stops."""
     query = (
@@ -75,8 +80,7 @@ def load_orders_stream(spark: SparkSession, source: str, target: str) -> DataFra
         insert_new(spark, batch, PURCHASE_ORDERS, table, batch_id)
 
     run_to_end(read_stream(spark, source, "purchase_orders"), handle, f"{target}/_checkpoint")
-    rows = stored_rows(spark, table, PURCHASE_ORDERS)
-    return rows if rows is not None else spark.createDataFrame([], PURCHASE_ORDERS.schema())
+    return _stored_or_empty(spark, table, PURCHASE_ORDERS)
 
 
 def stream_load_orders_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,62 +152,25 @@ def _from_events(df: DataFrame, spec) -> DataFrame:
 
 
 def daily_counts_stream(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Orders and payments as one union stream: each batch inserts new orders
-    and payments, then counts new orders per day and the payments newly
-    matched to an order (new orders with any stored payment, and new
-    payments with orders stored by earlier batches), so every pair counts once
-    however the two tables interleave."""
+    """Orders and payments as one union stream: each batch is merged into the two
+    stored tables, and the counts are a query over them, so every pair counts once
+    however the two tables interleave and a replaced row leaves no trace."""
     orders_path, payments_path = f"{target}/purchase_orders", f"{target}/payments"
-    deltas = BatchStore(spark, f"{target}/day_deltas")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_orders = insert_new(
-            spark, _from_events(batch.where(F.col("kind") == "o"), PURCHASE_ORDERS), PURCHASE_ORDERS, orders_path, batch_id
-        ).new_rows
-        new_pay = insert_new(
-            spark, _from_events(batch.where(F.col("kind") == "p"), PAYMENTS), PAYMENTS, payments_path, batch_id
-        ).new_rows
-        day = F.to_date("order_purchase_timestamp").alias("purchase_day")
-        counts = new_orders.groupBy(day).agg(
-            F.count(F.lit(1)).alias("n_orders"),
-            F.count_if(F.col("order_status") == "delivered").alias("n_delivered"),
-            F.lit(None).cast("decimal(20,2)").alias("paid"),
-        )
-        parts = [counts]
-        all_pay = BatchStore(spark, f"{payments_path}/rows").read(upto=batch_id)
-        if all_pay is not None:
-            parts.append(
-                new_orders.select("order_id", "order_purchase_timestamp")
-                .join(all_pay.select("order_id", "payment_value"), "order_id")
-                .groupBy(day)
-                .agg(F.lit(0).cast("long").alias("n_orders"), F.lit(0).cast("long").alias("n_delivered"),
-                     F.sum("payment_value").cast("decimal(20,2)").alias("paid"))
-            )
-        old_orders = BatchStore(spark, f"{orders_path}/rows").read(before=batch_id)
-        if old_orders is not None:
-            parts.append(
-                new_pay.select("order_id", "payment_value")
-                .join(old_orders.select("order_id", "order_purchase_timestamp"), "order_id")
-                .groupBy(day)
-                .agg(F.lit(0).cast("long").alias("n_orders"), F.lit(0).cast("long").alias("n_delivered"),
-                     F.sum("payment_value").cast("decimal(20,2)").alias("paid"))
-            )
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        deltas.write(out, batch_id)
+        insert_new(spark, _from_events(batch.where(F.col("kind") == "o"), PURCHASE_ORDERS), PURCHASE_ORDERS, orders_path, batch_id)
+        insert_new(spark, _from_events(batch.where(F.col("kind") == "p"), PAYMENTS), PAYMENTS, payments_path, batch_id)
 
     stream = _as_events(read_stream(spark, source, "purchase_orders"), "o").unionByName(
         _as_events(read_stream(spark, source, "payments"), "p")
     )
     run_to_end(stream, handle, f"{target}/_checkpoint")
-    stored = deltas.read()
-    if stored is None:
-        return spark.createDataFrame([], "purchase_day date, n_orders long, n_delivered long, paid decimal(20,2)")
-    return stored.groupBy("purchase_day").agg(
-        F.sum("n_orders").cast("long").alias("n_orders"),
-        F.sum("n_delivered").cast("long").alias("n_delivered"),
-        F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(20,2)").alias("paid"),
+    orders = _stored_or_empty(spark, orders_path, PURCHASE_ORDERS)
+    paid = _stored_or_empty(spark, payments_path, PAYMENTS).groupBy("order_id").agg(F.sum("payment_value").alias("_paid"))
+    return orders.join(paid, "order_id", "left").groupBy(F.to_date("order_purchase_timestamp").alias("purchase_day")).agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count_if(F.col("order_status") == "delivered").alias("n_delivered"),
+        F.coalesce(F.sum("_paid"), F.lit(0)).cast("decimal(20,2)").alias("paid"),
     )
 
 
@@ -216,38 +183,22 @@ def stream_daily_order_counts_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def seller_sales_stream(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Per-seller deltas: new lines add to counts and sums; a (seller, order)
-    pair adds to the order count only the first time it is stored."""
+    """Merges each batch of lines into the stored table; sales are a query over it."""
     lines_path = f"{target}/purchase_lines"
-    deltas = BatchStore(spark, f"{target}/seller_deltas")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_lines = insert_new(spark, batch, PURCHASE_LINES, lines_path, batch_id).new_rows
-        pairs = new_lines.select("seller_id", "order_id").distinct()
-        earlier = BatchStore(spark, f"{lines_path}/rows").read(before=batch_id)
-        if earlier is not None:
-            pairs = pairs.join(
-                earlier.select("seller_id", "order_id").distinct(), ["seller_id", "order_id"], "left_anti"
-            )
-        per_seller = new_lines.groupBy("seller_id").agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.sum("price").cast("decimal(20,2)").alias("sales"),
-            F.sum("freight_value").cast("decimal(20,2)").alias("freight"),
-        )
-        new_pairs = pairs.groupBy("seller_id").agg(F.count(F.lit(1)).alias("n_orders"))
-        deltas.write(per_seller.join(new_pairs, "seller_id", "full"), batch_id)
+        insert_new(spark, batch, PURCHASE_LINES, lines_path, batch_id)
 
     run_to_end(read_stream(spark, source, "purchase_lines"), handle, f"{target}/_checkpoint")
-    stored = deltas.read()
-    if stored is None:
-        return spark.createDataFrame(
-            [], "seller_id string, n_orders long, n_lines long, sales decimal(20,2), freight decimal(20,2)"
-        )
-    return stored.groupBy("seller_id").agg(
-        F.coalesce(F.sum("n_orders"), F.lit(0)).cast("long").alias("n_orders"),
-        F.coalesce(F.sum("n_lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(20,2)").alias("sales"),
-        F.sum("freight").cast("decimal(20,2)").alias("freight"),
+    # Per order first: a seller with a tenth of all lines is then counted without a distinct.
+    per_order = _stored_or_empty(spark, lines_path, PURCHASE_LINES).groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("price").alias("_price"), F.sum("freight_value").alias("_freight")
+    )
+    return per_order.groupBy("seller_id").agg(
+        F.count("order_id").alias("n_orders"),
+        F.sum("_lines").cast("long").alias("n_lines"),
+        F.coalesce(F.sum("_price"), F.lit(0)).cast("decimal(20,2)").alias("sales"),
+        F.sum("_freight").cast("decimal(20,2)").alias("freight"),
     )
 
 
@@ -273,8 +224,7 @@ def current_orders(spark: SparkSession, table_path: str) -> DataFrame:
 def append_lines(spark: SparkSession, delivery: DataFrame, table_path: str, run_id: int) -> DataFrame:
     """Appends a delivery of raw lines, skipping keys already stored by earlier runs."""
     insert_new(spark, delivery, PURCHASE_LINES, table_path, run_id)
-    rows = stored_rows(spark, table_path, PURCHASE_LINES)
-    return rows if rows is not None else spark.createDataFrame([], PURCHASE_LINES.schema())
+    return _stored_or_empty(spark, table_path, PURCHASE_LINES)
 
 
 

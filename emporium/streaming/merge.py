@@ -8,30 +8,23 @@ own output, so every merge is idempotent.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators.dedup import keep_last
+from emporium.operators.dedup import keep_first, keep_last
 from emporium.sources import raw as raw_io
 from emporium.sources.catalog import TableSpec
 from emporium.sources.loads import REJECT_DUPLICATE_KEY, reject_rows, load_dataframe
 from emporium.streaming.store import BATCH_COL, BatchStore
 
 
-@dataclass
-class MergeOutcome:
-    new_rows: DataFrame  # rows added by this batch, with arrival-order columns
-    stored: BatchStore
-    rejects: BatchStore
-
-
-def insert_new(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_path: str, batch_id: int) -> MergeOutcome:
-    """Adds the first arrival of each key not stored by an earlier batch.
+def insert_new(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_path: str, batch_id: int) -> None:
+    """Stores the first arrival of each key, whichever batch brings it.
 
-    Rows with a NULL required column, later arrivals within the batch and
-    keys already stored are quarantined with their reason.
+    Arrival order is that of source files and rows, not of batches: a row that
+    arrived before the stored one of its key replaces it on the next read. Rows
+    with a NULL required column and all later arrivals are quarantined with
+    their reason; a row that is stored already changes nothing.
     """
     table = BatchStore(spark, f"{table_path}/rows")
     rejects = BatchStore(spark, f"{table_path}/rejects")
@@ -40,37 +33,38 @@ def insert_new(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_pat
     earlier = table.read(before=batch_id)
     reject_frames = [result.rejects]
     if earlier is not None:
-        keys = earlier.select(*spec.key).distinct()
-        stale = kept.join(keys, list(spec.key), "left_semi")
-        kept = kept.join(keys, list(spec.key), "left_anti")
-        reject_frames.append(reject_rows(stale, spec, REJECT_DUPLICATE_KEY))
+        touched = earlier.drop(BATCH_COL).join(kept.select(*spec.key), list(spec.key), "left_semi").select(kept.columns)
+        stored = keep_first(touched, spec.key, raw_io.arrival_order())
+        compared = kept.join(stored.select(*spec.key, raw_io.arrival_order().alias("_stored")), list(spec.key), "left")
+        new = F.col("_stored").isNull() | (raw_io.arrival_order() < F.col("_stored"))
+        stale = compared.where(raw_io.arrival_order() > F.col("_stored")).select(kept.columns)
+        kept = compared.where(new).select(kept.columns)
+        replaced = stored.join(kept.select(*spec.key), list(spec.key), "left_semi").select(kept.columns)
+        reject_frames.append(reject_rows(stale.unionByName(replaced), spec, REJECT_DUPLICATE_KEY))
     table.write(kept, batch_id)
     all_rejects = reject_frames[0]
     for r in reject_frames[1:]:
         all_rejects = all_rejects.unionByName(r)
     rejects.write(all_rejects, batch_id)
-    new_rows = table.read(upto=batch_id).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
-    return MergeOutcome(new_rows, table, rejects)
 
 
 def stored_rows(spark: SparkSession, table_path: str, spec: TableSpec) -> DataFrame | None:
     """The stored table of an insert-only store, in the table's own columns."""
     rows = BatchStore(spark, f"{table_path}/rows").read()
-    return None if rows is None else rows.select(spec.column_names)
+    return None if rows is None else keep_first(rows, spec.key, raw_io.arrival_order()).select(spec.column_names)
 
 
 def latest_arrival(df: DataFrame, key: list[str]) -> DataFrame:
-    """The last arrival per key, by (batch, source file, row)."""
-    order = F.struct(F.col(BATCH_COL), F.col(raw_io.FILE_COL), F.col(raw_io.ROW_COL))
-    return keep_last(df, key, order)
+    """The last arrival per key, by source file and row, whichever batch brought it."""
+    return keep_last(df, key, raw_io.arrival_order())
 
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_path: str, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
-    """Stores the latest arrival of each key in the batch; later batches win.
+    """Stores the latest arrival of each key in the batch; the latest of all batches is current.
 
-    Returns (rows written by this batch, previous current rows of the same
-    keys or None), so callers can turn the change into deltas. Every column,
-    NULLs included, comes from the latest row.
+    Returns (rows of this batch that became current, the rows they replaced or
+    None), so callers can turn the change into deltas. Every column, NULLs
+    included, comes from the latest row.
     """
     table = BatchStore(spark, f"{table_path}/rows")
     rejects = BatchStore(spark, f"{table_path}/rejects")
@@ -91,6 +85,11 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_
     if earlier is not None:
         touched = earlier.join(written.select(*spec.key), list(spec.key), "left_semi")
         previous = latest_arrival(touched, list(spec.key))
+        order = previous.select(*spec.key, raw_io.arrival_order().alias("_stored"))
+        written = written.join(order, list(spec.key), "left").where(
+            F.col("_stored").isNull() | (raw_io.arrival_order() > F.col("_stored"))
+        ).drop("_stored")
+        previous = previous.join(written.select(*spec.key), list(spec.key), "left_semi")
     return written, previous
 
 

@@ -19,7 +19,7 @@ from emporium.sources.loads import LoadedTables
 from emporium.streaming import append_lines, current_orders, jobs, upsert_orders
 
 
-def split_table(spark, src_folder, name, dst_folder, pieces, offset=0):
+def split_table(spark, src_folder, name, dst_folder, pieces, offset=0, step=10):
     """Writes raw table ``name`` as ``pieces`` files, oldest first, into ``dst_folder``."""
     raw = raw_io.with_positions(raw_io.read_raw(spark, src_folder, name))
     total = raw.count()
@@ -34,19 +34,19 @@ def split_table(spark, src_folder, name, dst_folder, pieces, offset=0):
         target = f"{out}/part-{i:03d}.parquet"
         shutil.move(f"{tmp}/{f}", target)
         shutil.rmtree(tmp)
-        os.utime(target, (1_600_000_000 + offset + i * 10, 1_600_000_000 + offset + i * 10))
+        os.utime(target, (1_600_000_000 + offset + i * step,) * 2)
     return out
 
 
-@pytest.fixture(scope="module")
-def split_folder(spark, data_root, tmp_path_factory):
+@pytest.fixture(scope="module", params=[10, -10], ids=["files in order", "newest file first"])
+def split_folder(request, spark, data_root, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("split"))
     src = f"{data_root}/odd"
     for name in ["shoppers"]:
         shutil.copy(f"{src}/{name}.parquet", f"{folder}/{name}.parquet")
-    split_table(spark, src, "purchase_orders", folder, 4)
-    split_table(spark, src, "purchase_lines", folder, 3)
-    split_table(spark, src, "payments", folder, 3, offset=5)
+    split_table(spark, src, "purchase_orders", folder, 4, step=request.param)
+    split_table(spark, src, "purchase_lines", folder, 3, step=request.param)
+    split_table(spark, src, "payments", folder, 3, offset=5, step=request.param)
     return folder
 
 
