@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.operators import quality
+from emporium.session import scratch_folder
 from emporium.sources.catalog import KEYED_TABLES, TABLES
 from emporium.sources.load_sql import datetime_sql, with_loaded
 from emporium.sources.loads import LoadedTables, rejects_with_positions
@@ -37,12 +38,19 @@ def domain_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.union_all([p for p in parts if p is not None])
 
 
+def _stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    path = scratch_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def completed_lookup(t: LoadedTables) -> DataFrame:
     return quality.dimension_backfill(t["products"], t["category_translation"])
 
 
 def dimension_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
-    return completed_lookup(LoadedTables(spark, folder))
+    """Writes the completed lookup to a fresh folder and returns the stored table."""
+    return _stored(spark, completed_lookup(LoadedTables(spark, folder)), "category-lookup")
 
 
 def loaded_tables_for_links(t: LoadedTables) -> dict[str, DataFrame]:
@@ -62,7 +70,8 @@ def all_rejects(t: LoadedTables) -> DataFrame:
 
 
 def load_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
-    return all_rejects(LoadedTables(spark, folder)).select(
+    """Writes all rejects with their full content to a fresh folder and returns their places and reasons."""
+    return _stored(spark, all_rejects(LoadedTables(spark, folder)), "rejects").select(
         "table_name", "row_position", "key_value", "reason"
     )
 

@@ -197,7 +197,7 @@ def approx_delivery_days_percentiles_job(spark: SparkSession, folder: str) -> Da
 def late_delivery_review_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     t = LoadedTables(spark, folder)
     metrics = delivery_metrics(t["purchase_orders"], t["shoppers"])
-    return late_delivery_review_scores(metrics, t["reviews"])
+    return late_delivery_review_scores(metrics, t.columns("reviews", ["review_id", "order_id", "review_score"]))
 
 
 # ---------------------------------------------------------------------------

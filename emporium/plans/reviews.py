@@ -93,7 +93,7 @@ def review_text_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_order_components_job(spark: SparkSession, folder: str) -> DataFrame:
-    return review_order_components(LoadedTables(spark, folder)["reviews"])
+    return review_order_components(LoadedTables(spark, folder).columns("reviews", ["review_id", "order_id"]))
 
 
 # ---------------------------------------------------------------------------

@@ -116,7 +116,8 @@ def basket_category_pairs(cat_lines: DataFrame, min_orders: int = 2) -> DataFram
     share_b = per_category.select(F.col("category").alias("category_b"), F.col("_n_cat").alias("_nb"))
     joined = pairs.join(share_a, "category_a").join(share_b, "category_b")
     support = F.col("n_orders") / total
-    lift = F.col("n_orders") * total / (F.col("_na") * F.col("_nb"))
+    # As doubles: products of counts can pass the range of a long.
+    lift = F.col("n_orders").cast("double") * total / (F.col("_na").cast("double") * F.col("_nb"))
     return joined.select(
         "category_a",
         "category_b",

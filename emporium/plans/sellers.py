@@ -81,7 +81,7 @@ def seller_customer_state_flows(metrics: DataFrame, lines: DataFrame, merchants:
 def seller_performance_job(spark: SparkSession, folder: str) -> DataFrame:
     t = LoadedTables(spark, folder)
     metrics = delivery_metrics(t["purchase_orders"], t["shoppers"])
-    return seller_performance(t["purchase_lines"], metrics, t["reviews"])
+    return seller_performance(t["purchase_lines"], metrics, t.columns("reviews", ["review_id", "order_id", "review_score"]))
 
 
 def seller_customer_state_flows_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -84,18 +83,6 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def local_path(path: str) -> str:
-    """Strips a ``file:`` scheme so a path can be used with the local file system."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty if it does not exist)."""
     jvm = spark._jvm
@@ -104,7 +91,3 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
-
-
-def env_or(name: str, default: str) -> str:
-    return os.environ.get(name, default)

@@ -6,7 +6,8 @@ their rules from here, so a rule is stated once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Collection
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -47,6 +48,15 @@ class TableSpec:
         out += [c for c in self.required if c not in out]
         return out
 
+    def narrowed(self, wanted: Collection[str]) -> TableSpec:
+        """This table with only the wanted columns and those that decide which rows a load keeps."""
+        kept = {*wanted, *self.required_columns, *(c for c in self.raw_types if c == "review_creation_date")}
+        return replace(
+            self,
+            columns=tuple(c for c in self.columns if c.name in kept),
+            blank_to_null=tuple(c for c in self.blank_to_null if c in kept),
+        )
+
     def schema(self) -> T.StructType:
         fields = []
         for c in self.columns:

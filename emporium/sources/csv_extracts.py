@@ -35,9 +35,8 @@ def read_csv_extract(spark: SparkSession, path: str, spec: TableSpec) -> DataFra
     Fields are read as text and converted with ``try_cast``: a value that does
     not convert becomes NULL instead of failing the read, and the load's
     required-column check then rejects the row if the column is required.
-    An empty field in a column whose blanks the load turns into NULL is kept
-    as empty text, as the Parquet extracts hold it (text CSV cannot tell an
-    empty field from NULL there, and the load treats both alike).
+    Only ``\\N`` is NULL in a text column; an empty field, quoted or not, is
+    empty text.
     """
     text = T.StructType([T.StructField(c, T.StringType()) for c in spec.column_names])
     df = (
@@ -45,7 +44,6 @@ def read_csv_extract(spark: SparkSession, path: str, spec: TableSpec) -> DataFra
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", NULL_MARKER)
         .option("multiLine", spec.name == REVIEWS.name)
         .csv(path)
     )
@@ -53,8 +51,7 @@ def read_csv_extract(spark: SparkSession, path: str, spec: TableSpec) -> DataFra
     for field in spec.raw_schema().fields:
         c = F.col(field.name)
         if isinstance(field.dataType, T.StringType):
-            if field.name in spec.blank_to_null:
-                c = F.coalesce(c, F.lit(""))
+            c = F.when(c.isNull(), "").when(c != NULL_MARKER, c)
         else:
             c = c.try_cast(field.dataType)
         typed.append(c.alias(field.name))

@@ -70,12 +70,12 @@ def _clean_text(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.withColumns({c: blank_to_null(c) for c in spec.blank_to_null})
 
 
-def valid_rows(raw: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Splits a raw table into rows with every required column and the rest."""
+def by_required_columns(raw: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Splits a raw table into rows with every required column and the rest, contents unchanged."""
     has_null = F.lit(False)
     for c in spec.required_columns:
         has_null = has_null | F.col(c).isNull()
-    return _clean_text(raw.where(~has_null), spec), raw.where(has_null)
+    return raw.where(~has_null), raw.where(has_null)
 
 
 def first_arrivals(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -85,7 +85,7 @@ def first_arrivals(raw: DataFrame, spec: TableSpec) -> DataFrame:
     everything else a load produces can be derived from this result and the
     raw table without another shuffle.
     """
-    valid, _ = valid_rows(raw, spec)
+    valid = _clean_text(by_required_columns(raw, spec)[0], spec)
     if not spec.key:
         return valid
     return keep_first(valid, spec.key, raw_io.arrival_order())
@@ -97,28 +97,26 @@ def load_dataframe(raw: DataFrame, spec: TableSpec, firsts: DataFrame | None = N
     ``firsts`` may carry a stored copy of ``first_arrivals(raw, spec)``; the
     load then reads it instead of repeating the key shuffle.
     """
-    valid, null_rows = valid_rows(raw, spec)
+    complete, null_rows = by_required_columns(raw, spec)
     rejects = [reject_rows(null_rows, spec, REJECT_NULL_REQUIRED)]
     kept = first_arrivals(raw, spec) if firsts is None else firsts
 
     if spec.key:
-        later = valid.join(kept.select(raw_io.FILE_COL, raw_io.ROW_COL), [raw_io.FILE_COL, raw_io.ROW_COL], "left_anti")
+        later = complete.join(kept.select(raw_io.FILE_COL, raw_io.ROW_COL), [raw_io.FILE_COL, raw_io.ROW_COL], "left_anti")
         rejects.append(reject_rows(later, spec, REJECT_DUPLICATE_KEY))
 
     if spec.name == REVIEWS.name:
-        kept = kept.withColumns(
-            {
-                "review_creation_date": parse_datetime_text("review_creation_date"),
-                "_raw_creation": F.col("review_creation_date"),
-                "review_answer_timestamp": parse_datetime_text(
-                    blank_to_null(strip_carriage_returns("review_answer_timestamp"))
-                ),
-            }
-        )
-        purged = kept.where(F.col("review_creation_date").isNull())
-        purged = purged.withColumn("review_creation_date", F.col("_raw_creation"))
-        rejects.append(reject_rows(purged.drop("_raw_creation"), spec, REJECT_INVALID_DATE))
-        kept = kept.where(F.col("review_creation_date").isNotNull()).drop("_raw_creation")
+        dates = {"review_creation_date": parse_datetime_text("review_creation_date")}
+        if "review_answer_timestamp" in spec.column_names:
+            dates["review_answer_timestamp"] = parse_datetime_text(
+                blank_to_null(strip_carriage_returns("review_answer_timestamp"))
+            )
+        kept = kept.withColumns(dates)
+        purged = kept.where(F.col("review_creation_date").isNull()).select(raw_io.FILE_COL, raw_io.ROW_COL)
+        # The raw rows again, so that a reject keeps exactly what arrived.
+        purged = raw.join(purged, [raw_io.FILE_COL, raw_io.ROW_COL], "left_semi").select(raw.columns)
+        rejects.append(reject_rows(purged, spec, REJECT_INVALID_DATE))
+        kept = kept.where(F.col("review_creation_date").isNotNull())
 
     out_cols = spec.column_names + [raw_io.FILE_COL, raw_io.ROW_COL]
     all_rejects = rejects[0]
@@ -160,6 +158,18 @@ class LoadedTables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.result(name).kept
 
+    def columns(self, name: str, wanted: list[str]) -> DataFrame:
+        """Only the ``wanted`` columns of a loaded table.
+
+        The other columns are left out before keys are made unique, so they are
+        neither read nor shuffled. For tables with long texts that a job ignores.
+        """
+        if name in self._results:
+            return self[name].select(wanted)
+        spec = TABLES[name].narrowed(wanted)
+        raw = raw_io.read_raw(self.spark, self.folder, name).select(*spec.column_names, raw_io.FILE_COL, raw_io.ROW_COL)
+        return load_dataframe(raw, spec).kept.select(wanted)
+
     def raw(self, name: str, with_order: bool = False) -> DataFrame:
         return raw_io.read_raw(self.spark, self.folder, name, with_order=with_order)
 

@@ -39,8 +39,7 @@ def arrival_order() -> Column:
 def file_offsets(df: DataFrame) -> DataFrame:
     """Per source file, the number of rows in the files before it (name order).
 
-    One row per file: a table as large as the file listing, which the driver
-    already holds, so it is safe to broadcast.
+    One row per file; whether that is small enough to broadcast is left to Spark.
     """
     per_file = df.groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(FILE_COL).rowsBetween(Window.unboundedPreceding, -1)
@@ -52,7 +51,7 @@ def file_offsets(df: DataFrame) -> DataFrame:
 def attach_positions(df: DataFrame, offsets: DataFrame) -> DataFrame:
     """Adds ``_src_pos``, the zero-based arrival position, from ``file_offsets``."""
     return (
-        df.join(F.broadcast(offsets), FILE_COL)
+        df.join(offsets, FILE_COL)
         .withColumn(POS_COL, F.col("_offset") + F.col(ROW_COL))
         .drop("_offset")
     )
@@ -61,7 +60,3 @@ def attach_positions(df: DataFrame, offsets: DataFrame) -> DataFrame:
 def with_positions(df: DataFrame) -> DataFrame:
     """Adds ``_src_pos`` to a raw table, counting its own rows."""
     return attach_positions(df, file_offsets(df))
-
-
-def drop_order_columns(df: DataFrame) -> DataFrame:
-    return df.drop(FILE_COL, ROW_COL, POS_COL)

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from emporium.operators.components import connected_components
 from emporium.plans import delivery, reviews, sellers
 from emporium.sources.loads import LoadedTables
 
@@ -67,3 +68,10 @@ def test_sample_by_state_within_bounds_and_unchanged(spark, data_root):
     # Another seed picks other rows.
     other = sellers.sample_orders_by_state_job(spark, path, seed=8)
     assert {r.order_id for r in other.collect()} != set(picked)
+
+
+def test_components_of_a_long_chain(spark):
+    n = 3000
+    chain = spark.range(n - 1).selectExpr("pmod(id * 7919, 3001) AS src", "pmod((id + 1) * 7919, 3001) AS dst")
+    got = connected_components(chain).collect()
+    assert len(got) == n and {r.component for r in got} == {0}

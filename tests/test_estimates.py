@@ -84,4 +84,5 @@ def test_customer_clusters_cover_every_scored_person(spark, folder):
     n = rfm.rfm_base_job(spark, folder).count()
     assert clusters.count() == n
     assert clusters.select("customer_unique_id").distinct().count() == n
-    assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= set(range(5))
+    sizes = [r["count"] for r in clusters.groupBy("cluster").count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 0.9 * n
