@@ -10,17 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from emporium.functions.expressions import month_label
 from emporium.operators import quality
 from emporium.plans import audits, cohorts, delivery, rfm
 from emporium.session import remove_folder, run_concurrently, scratch_folder
 from emporium.sources.catalog import TABLES
 from emporium.sources.load_sql import with_loaded
-from emporium.sources.loads import LoadedTables, rejects_with_positions
+from emporium.sources.loads import LINK_AUDIT_TABLE, LoadedTables, rejects_with_positions
 from emporium.sources.raw import read_raw
 
 REJECTS_TABLE = "_rejects"
-LINK_AUDIT_TABLE = "_link_audit"
+REPORTS_FOLDER = "_reports"
 
 SUMMARY_SCHEMA = (
     "table_name string, rows_read long, rows_written long, rows_rejected long, "
@@ -156,6 +158,77 @@ REPORTS = {
 }
 
 
+#: The column that names a row of each report.
+REPORT_KEYS = {
+    "rfm_segments": "customer_unique_id",
+    "rfm_segment_distribution": "customer_segment",
+    "cohort_retention_matrix": "cohort_month",
+    "logistics_performance": "customer_state",
+}
+
+
+def store_reports(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Computes the four reports from a built warehouse and stores them beside its tables.
+
+    A rerun replaces them. Returns their figures in long form: report, row key,
+    name of the numeric column and its value.
+    """
+    root = f"{warehouse.rstrip('/')}/{REPORTS_FOLDER}"
+    run_concurrently([lambda n=n, j=j: _write(j(spark, warehouse), f"{root}/{n}") for n, j in REPORTS.items()])
+    figures = []
+    for name, key in REPORT_KEYS.items():
+        report = spark.read.parquet(f"{root}/{name}")
+        numbers = [f.name for f in report.schema.fields if isinstance(f.dataType, T.NumericType)]
+        long = report.select(key, *[F.col(c).cast("double").alias(c) for c in numbers]).unpivot(key, numbers, "measure", "value")
+        figures.append(long.select(F.lit(name).alias("report_name"), F.col(key).alias("row_key"), "measure", "value"))
+    return quality.union_all(figures)
+
+
+def warehouse_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds a fresh warehouse from ``folder`` and runs the reports from it."""
+    warehouse = scratch_folder(spark, "warehouse")
+    build_warehouse(spark, folder, warehouse, report_only=True)
+    return store_reports(spark, warehouse)
+
+
+def order_mart(t: LoadedTables) -> DataFrame:
+    """One row per order of any status with its buyer, lines, payments, delivery and reviews.
+
+    Each many-to-one table is folded per order before it is joined, so no join
+    repeats an order.
+    """
+    lines = t["purchase_lines"].groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("seller_id").alias("n_sellers"),
+        F.sum("price").cast("decimal(20,2)").alias("items_total"),
+        F.sum("freight_value").cast("decimal(20,2)").alias("freight_total"),
+    )
+    payments = t["payments"].groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_payments"), F.sum("payment_value").cast("decimal(20,2)").alias("paid_total")
+    )
+    reviews = t.columns("reviews", ["order_id", "review_score"]).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("review_score").alias("avg_review_score")
+    )
+    metrics = delivery.delivery_metrics(t["purchase_orders"], t["shoppers"]).select("order_id", "total_delivery_days", "is_late")
+    buyers = t["shoppers"].select("customer_id", "customer_unique_id", "customer_state")
+    joined = t["purchase_orders"].join(buyers, "customer_id", "left")
+    for part in (lines, payments, metrics, reviews):
+        joined = joined.join(part, "order_id", "left")
+    counted = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return joined.select(
+        "order_id", "customer_unique_id", "customer_state", "order_status",
+        month_label("order_purchase_timestamp").alias("order_month"), counted("n_lines"), counted("n_sellers"),
+        "items_total", "freight_total", counted("n_payments"), "paid_total", "total_delivery_days", "is_late",
+        counted("n_reviews"), "avg_review_score",
+    )
+
+
+def order_mart_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the order mart in a fresh folder and returns the stored table."""
+    path = scratch_folder(spark, "order-mart")
+    _write(order_mart(LoadedTables(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
 def export_report_csv(spark: SparkSession, raw_folder: str, out_folder: str) -> DataFrame:
     """Writes the four reports as CSV folders (header line, quotes doubled).
 
@@ -212,3 +285,19 @@ load_reviews_job = _load_job("reviews")
 
 # Reference SQL (DuckDB) of each load: the loaded table over the raw view.
 LOAD_TABLE_SQL = {name: with_loaded([name], f"SELECT * FROM l_{name}") for name in TABLES}
+
+ORDER_MART_SQL = with_loaded(
+    ["purchase_orders", "shoppers", "purchase_lines", "payments", "reviews"],
+    """SELECT o.order_id, s.customer_unique_id, s.customer_state, o.order_status,
+  strftime(o.order_purchase_timestamp, '%Y-%m-01') AS order_month, coalesce(l.n, 0) AS n_lines, coalesce(l.sellers, 0) AS n_sellers,
+  l.items AS items_total, l.freight AS freight_total, coalesce(p.n, 0) AS n_payments, p.paid AS paid_total,
+  dm.total_delivery_days, dm.is_late, coalesce(r.n, 0) AS n_reviews, r.score AS avg_review_score
+FROM l_purchase_orders o LEFT JOIN l_shoppers s ON s.customer_id = o.customer_id
+LEFT JOIN (SELECT order_id, count(*) AS n, count(DISTINCT seller_id) AS sellers, CAST(sum(price) AS DECIMAL(20,2)) AS items,
+  CAST(sum(freight_value) AS DECIMAL(20,2)) AS freight FROM l_purchase_lines GROUP BY 1) l ON l.order_id = o.order_id
+LEFT JOIN (SELECT order_id, count(*) AS n, CAST(sum(payment_value) AS DECIMAL(20,2)) AS paid FROM l_payments GROUP BY 1) p
+  ON p.order_id = o.order_id
+LEFT JOIN (SELECT order_id, count(*) AS n, avg(review_score) AS score FROM l_reviews GROUP BY 1) r ON r.order_id = o.order_id
+LEFT JOIN dm ON dm.order_id = o.order_id""",
+    f"dm AS ({delivery.DELIVERY_METRICS_SELECT})",
+)

@@ -27,10 +27,13 @@ from emporium.functions.expressions import (
     strip_carriage_returns,
 )
 from emporium.operators.dedup import keep_first
-from emporium.session import run_concurrently
+from emporium.session import list_folder, run_concurrently
 from emporium.sources import raw as raw_io
 from emporium.sources.catalog import REVIEWS, TABLES, TableSpec
 
+#: Written last by a warehouse build, so its presence marks a finished warehouse.
+LINK_AUDIT_TABLE = "_link_audit"
+
 REJECT_NULL_REQUIRED = "null_required"
 REJECT_DUPLICATE_KEY = "duplicate_key"
 REJECT_INVALID_DATE = "invalid_date"
@@ -139,9 +142,10 @@ def rejects_with_positions(result: LoadResult) -> DataFrame:
 
 
 class LoadedTables:
-    """Lazily built loads of every table in one raw folder.
+    """The loaded tables of one folder: of raw extracts, or of a warehouse built from them.
 
-    Each table's load is defined once per instance, so a job that reads a table
+    A finished warehouse holds its tables as they are; raw tables are loaded
+    lazily. Each table's load is defined once per instance, so a job that reads a table
     twice shares one plan (and Spark reuses its exchanges).
     """
 
@@ -149,6 +153,7 @@ class LoadedTables:
         self.spark = spark
         self.folder = folder
         self._results: dict[str, LoadResult] = {}
+        self.is_warehouse = LINK_AUDIT_TABLE in list_folder(spark, folder)
 
     def result(self, name: str) -> LoadResult:
         if name not in self._results:
@@ -156,6 +161,8 @@ class LoadedTables:
         return self._results[name]
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self.is_warehouse:
+            return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}")
         return self.result(name).kept
 
     def columns(self, name: str, wanted: list[str]) -> DataFrame:
@@ -164,7 +171,7 @@ class LoadedTables:
         The other columns are left out before keys are made unique, so they are
         neither read nor shuffled. For tables with long texts that a job ignores.
         """
-        if name in self._results:
+        if self.is_warehouse or name in self._results:
             return self[name].select(wanted)
         spec = TABLES[name].narrowed(wanted)
         raw = raw_io.read_raw(self.spark, self.folder, name).select(*spec.column_names, raw_io.FILE_COL, raw_io.ROW_COL)

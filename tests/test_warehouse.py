@@ -68,3 +68,14 @@ def test_export_writes_each_report_with_a_header(spark, data_root):
         assert back.columns == report.columns
         assert summary[name] == report.count()
         assert _rows(back) == _rows(report), name
+
+
+def test_reports_from_a_warehouse_equal_those_from_raw_data(spark, data_root, tmp_path):
+    folder, built = f"{data_root}/odd", str(tmp_path / "built")
+    warehouse.build_warehouse(spark, folder, built, report_only=True)
+    figures = sorted(map(tuple, warehouse.store_reports(spark, built).collect()), key=repr)
+    for name, job in warehouse.REPORTS.items():
+        stored = spark.read.parquet(f"{built}/{warehouse.REPORTS_FOLDER}/{name}").collect()
+        assert sorted(map(tuple, stored), key=repr) == sorted(map(tuple, job(spark, folder).collect()), key=repr), name
+        assert any(f[0] == name for f in figures) == bool(stored)
+    assert sorted(map(tuple, warehouse.store_reports(spark, built).collect()), key=repr) == figures
