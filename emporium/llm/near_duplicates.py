@@ -360,14 +360,16 @@ def _links_between_groups(members, nodes, groups, texts, percent: int, miss: flo
         )
     )
     by_block = ["key", "lo", "hi"]
+    # A fixed number: these rows are small but take long, and Spark merges partitions by their bytes.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     suspects = (
-        spread.repartition(*by_block)
+        spread.repartition(tasks, *by_block)
         .sortWithinPartitions(*by_block)
         .mapInPandas(_suspects(percent / 100, miss), "key long, lo int, hi int, node long, component long")
     )
     return (
         suspects.join(texts, "node")
-        .repartition(*by_block)
+        .repartition(tasks, *by_block)
         .sortWithinPartitions(*by_block)
         .mapInPandas(_exact_links(percent), "a long, b long")
         .distinct()
