@@ -22,6 +22,7 @@ from emporium.sources.loads import LINK_AUDIT_TABLE, LoadedTables, rejects_with_
 from emporium.sources.raw import read_raw
 
 REJECTS_TABLE = "_rejects"
+DELIVERIES_TABLE = "_deliveries"
 REPORTS_FOLDER = "_reports"
 
 SUMMARY_SCHEMA = (
@@ -81,6 +82,8 @@ def _build_from_stage(spark, t, staging, raw_folder, warehouse, report_only, dat
         raise LinkCheckFailed(f"orphans on: {names}")
 
     root = warehouse.rstrip("/")
+    # A new build forgets the deliveries that were added to the tables it replaces.
+    write_table(spark.createDataFrame([(raw_folder,)], "built_from string"), root, DELIVERIES_TABLE)
     outputs = [
         (lookup if name == "category_translation" else t[name]).select(TABLES[name].column_names)
         for name in TABLES

@@ -3,8 +3,8 @@
 Marketplace extracts arrive as comma-separated text with one header line,
 fields quoted with ``"`` and quotes inside a field doubled. A backslash is an
 ordinary character. Review messages hold line breaks inside quoted fields, so
-that file is read in multi-line mode (such a file is not split across tasks;
-every other file is). ``\\N`` marks NULL, as in bulk-load files.
+that file is read in multi-line mode (such a file is not split across tasks,
+every other file is; ask for a large review extract as many files). ``\\N`` marks NULL, as in bulk-load files.
 
 The loads read Parquet: column pruning and filter pushdown only pay off on a
 columnar copy, and Parquet records each row's place in its file. The
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporium.session import run_concurrently
 from emporium.sources.catalog import REVIEWS, TABLES, TableSpec
 
 NULL_MARKER = "\\N"
@@ -69,10 +70,11 @@ def convert_csv_extracts(spark: SparkSession, csv_folder: str, parquet_folder: s
     Rows keep their arrival order (files in name order, then position).
     Returns the written path per table.
     """
-    written = {}
-    for name in names or TABLES:
+    written = {name: f"{parquet_folder.rstrip('/')}/{name}.parquet" for name in names or TABLES}
+
+    def convert(name: str) -> None:
         df = read_csv_extract(spark, csv_path(csv_folder, name), TABLES[name])
-        out = f"{parquet_folder.rstrip('/')}/{name}.parquet"
-        df.orderBy(*_ORDER).drop(*_ORDER).write.mode("overwrite").parquet(out)
-        written[name] = out
+        df.orderBy(*_ORDER).drop(*_ORDER).write.mode("overwrite").parquet(written[name])
+
+    run_concurrently([lambda n=n: convert(n) for n in written])
     return written
