@@ -13,12 +13,14 @@ row counts (one row per partition) give offsets, broadcast back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import bisect
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.session import checkpoint_root
+from emporium.session import checkpoint_root, remove_folder, scratch_folder
 
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
@@ -91,6 +93,60 @@ def exact_ntile(df: DataFrame, buckets: int, order: Sequence[Column], out_col: s
     ).drop("_ntile_pos", "_ntile_total")
 
 
+def ascending(value: str) -> Column:
+    """A number's place in a rising order with NULLs first, for ``exact_ntiles``."""
+    return _place(F.col(value).isNotNull(), F.col(value))
+
+
+def descending(value: str) -> Column:
+    """A number's place in a falling order with NULLs last, for ``exact_ntiles``."""
+    return _place(F.col(value).isNull(), -F.col(value))
+
+
+def _place(late: Column, number: Column) -> Column:
+    return F.struct(late.cast("int").alias("late"), F.coalesce(number.cast("decimal(30,4)"), F.lit(0)).cast("decimal(30,4)").alias("number"))
+
+
+def exact_ntiles(df: DataFrame, buckets: int, orders: Mapping[str, Column], unique: str) -> DataFrame:
+    """Adds a column per entry of ``orders``: its ``NTILE(buckets)``, ties in order of ``unique``.
+
+    All orders are ranked in one sort of narrow rows (order, place, ``unique``). Only
+    the last row of each bucket is taken from it, and every row of ``df`` finds its
+    buckets by comparing itself with those. ``df`` is read three times, so give a
+    stored table.
+    """
+    spark = df.sparkSession
+    n = df.count()
+    keys = [F.struct(place.alias("place"), F.col(unique).alias("id")) for place in orders.values()]
+    rows = df.select(F.posexplode(F.array(*keys)).alias("order", "key"))
+    sorted_rows = scratch_folder(spark, "ranks")
+    try:
+        rows.repartitionByRange("order", "key").sortWithinPartitions("order", "key").select(
+            F.monotonically_increasing_id().alias("at"), "order", "key"
+        ).write.parquet(sorted_rows)
+        ranked = spark.read.parquet(sorted_rows)
+        # One row per sorted partition, and one per bucket.
+        sizes = sorted(ranked.groupBy(F.shiftright("at", _ROW_BITS).alias("part")).agg(F.count(F.lit(1)).alias("n")).collect())
+        starts = list(accumulate((s.n for s in sizes), initial=0))
+        lasts = [b * (n // buckets) + min(b, n % buckets) - 1 for b in range(1, buckets)] if n else []
+        wanted = []
+        for position in sorted({i * n + last for i in range(len(orders)) for last in lasts if last >= 0}):
+            at = bisect.bisect_right(starts, position) - 1
+            wanted.append((sizes[at].part << _ROW_BITS) + position - starts[at])
+        bounds = ranked.where(F.col("at").isin(wanted)).select("order", "key.place.late", "key.place.number", "key.id").collect()
+    finally:
+        remove_folder(spark, sorted_rows)
+    tiles = {}
+    for i, (name, key) in enumerate(zip(orders, keys)):
+        tile = F.lit(1)
+        for b in bounds:
+            if b.order == i:
+                place = F.struct(F.lit(b.late).alias("late"), F.lit(b.number).cast("decimal(30,4)").alias("number"))
+                tile = tile + (key > F.struct(place.alias("place"), F.lit(b.id).alias("id"))).cast("int")
+        tiles[name] = tile
+    return df.withColumns(tiles)
+
+
 def previous_in_order(df: DataFrame, group: str, order: Sequence[Column], carry: Sequence[str], prefix: str = "previous_") -> DataFrame:
     """Each row with the ``carry`` columns of the row before it in its group.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.expressions import parse_datetime_text, round_half_up_ratio
 from emporium.operators.components import connected_components
-from emporium.operators.ranking import exact_ntile, previous_in_order
+from emporium.operators.ranking import ascending, descending, exact_ntile, exact_ntiles, previous_in_order
 from emporium.operators.sampling import bernoulli_sample
 from emporium.operators.topk import top_k_per_group
 from emporium.plans.audits import normalize_customer_locations
@@ -49,6 +49,17 @@ def test_exact_ntile_equals_sql_ntile(spark, n):
     assert got == want
 
 
+@pytest.mark.parametrize("n", [0, 1, 3, 7, 1003])
+def test_ntiles_of_one_sort_equal_sql_ntile(spark, n):
+    rng = random.Random(n)
+    rows = [(f"id{i:05d}", rng.choice([1, 1, 1, 1, 2, 3, None]), rng.choice([None, Decimal("-2.50"), Decimal("7.25")])) for i in range(n)]
+    df = spark.createDataFrame(rows, "id string, v int, w decimal(20,2)").repartition(5)
+    got = exact_ntiles(df, 5, {"a": ascending("v"), "b": descending("v"), "c": ascending("w")}, "id")
+    tile = lambda c: F.ntile(5).over(Window.orderBy(c, "id"))
+    want = df.select("*", tile(F.asc_nulls_first("v")), tile(F.desc_nulls_last("v")), tile(F.asc_nulls_first("w")))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_grouped_ntile_equals_partitioned_ntile(spark):
     rng = random.Random(9)
     rows = [(f"id{i:04d}", rng.choice(["a", "b", "b", "b", "c"]), rng.randint(0, 4)) for i in range(700)]
