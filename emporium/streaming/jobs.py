@@ -5,7 +5,8 @@ Each job reads raw Parquet files as a file stream (``readStream``), and a
 scorecard, into additive deltas). Progress lives in the query's checkpoint folder, and each batch
 only ever replaces its own output folder, so a stop and restart resumes
 without losing or doubling rows. Rows count by their place in the source
-files, so the order in which batches bring them does not matter.
+files, so the order in which batches bring them does not matter. A batch takes
+``files_per_batch`` files; raise it to catch up with many small ones.
 """
 
 from __future__ import annotations
@@ -72,14 +73,14 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 # Orders loaded continuously: first arrival wins.
 
 
-def load_orders_stream(spark: SparkSession, source: str, target: str) -> DataFrame:
+def load_orders_stream(spark: SparkSession, source: str, target: str, files_per_batch: int = 1) -> DataFrame:
     """Streams raw orders from ``source`` into the store at ``target``; returns the stored table."""
     table = f"{target}/purchase_orders"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         insert_new(spark, batch, PURCHASE_ORDERS, table, batch_id)
 
-    run_to_end(read_stream(spark, source, "purchase_orders"), handle, f"{target}/_checkpoint")
+    run_to_end(read_stream(spark, source, "purchase_orders", files_per_batch), handle, f"{target}/_checkpoint")
     return _stored_or_empty(spark, table, PURCHASE_ORDERS)
 
 
@@ -91,7 +92,9 @@ def stream_load_orders_job(spark: SparkSession, folder: str) -> DataFrame:
 # Delivery scorecard kept current while orders and status updates arrive.
 
 
-def logistics_stream(spark: SparkSession, source: str, target: str, shoppers: DataFrame, min_orders: int = 100) -> DataFrame:
+def logistics_stream(
+    spark: SparkSession, source: str, target: str, shoppers: DataFrame, min_orders: int = 100, files_per_batch: int = 1
+) -> DataFrame:
     """Keeps per-state scorecard totals as deltas: each changed order retracts
     its previous version's contribution and adds its new one. After every
     batch the scorecard folder is rewritten from the deltas (one row per state
@@ -109,7 +112,7 @@ def logistics_stream(spark: SparkSession, source: str, target: str, shoppers: Da
             "overwrite"
         ).parquet(f"{target}/scorecard")
 
-    run_to_end(read_stream(spark, source, "purchase_orders"), handle, f"{target}/_checkpoint")
+    run_to_end(read_stream(spark, source, "purchase_orders", files_per_batch), handle, f"{target}/_checkpoint")
     sums = deltas.read()
     if sums is None:
         return scorecard_from_sums(state_sums(delivery_metrics(
@@ -118,8 +121,10 @@ def logistics_stream(spark: SparkSession, source: str, target: str, shoppers: Da
 
 
 def stream_logistics_performance_job(spark: SparkSession, folder: str) -> DataFrame:
-    shoppers = LoadedTables(spark, folder)["shoppers"]
-    return logistics_stream(spark, folder, scratch_folder(spark, "stream-logistics"), shoppers)
+    target = scratch_folder(spark, "stream-logistics")
+    # Loaded once: every batch looks up buyers.
+    LoadedTables(spark, folder).columns("shoppers", ["customer_id", "customer_state"]).write.parquet(f"{target}/shoppers")
+    return logistics_stream(spark, folder, target, spark.read.parquet(f"{target}/shoppers"))
 
 
 # ---------------------------------------------------------------------------
@@ -151,7 +156,7 @@ def _from_events(df: DataFrame, spec) -> DataFrame:
     return df.select(*spec.column_names, raw_io.FILE_COL, raw_io.ROW_COL)
 
 
-def daily_counts_stream(spark: SparkSession, source: str, target: str) -> DataFrame:
+def daily_counts_stream(spark: SparkSession, source: str, target: str, files_per_batch: int = 1) -> DataFrame:
     """Orders and payments as one union stream: each batch is merged into the two
     stored tables, and the counts are a query over them, so every pair counts once
     however the two tables interleave and a replaced row leaves no trace."""
@@ -161,8 +166,8 @@ def daily_counts_stream(spark: SparkSession, source: str, target: str) -> DataFr
         insert_new(spark, _from_events(batch.where(F.col("kind") == "o"), PURCHASE_ORDERS), PURCHASE_ORDERS, orders_path, batch_id)
         insert_new(spark, _from_events(batch.where(F.col("kind") == "p"), PAYMENTS), PAYMENTS, payments_path, batch_id)
 
-    stream = _as_events(read_stream(spark, source, "purchase_orders"), "o").unionByName(
-        _as_events(read_stream(spark, source, "payments"), "p")
+    stream = _as_events(read_stream(spark, source, "purchase_orders", files_per_batch), "o").unionByName(
+        _as_events(read_stream(spark, source, "payments", files_per_batch), "p")
     )
     run_to_end(stream, handle, f"{target}/_checkpoint")
     orders = _stored_or_empty(spark, orders_path, PURCHASE_ORDERS)
@@ -182,14 +187,14 @@ def stream_daily_order_counts_job(spark: SparkSession, folder: str) -> DataFrame
 # Running seller sales from a stream of order lines.
 
 
-def seller_sales_stream(spark: SparkSession, source: str, target: str) -> DataFrame:
+def seller_sales_stream(spark: SparkSession, source: str, target: str, files_per_batch: int = 1) -> DataFrame:
     """Merges each batch of lines into the stored table; sales are a query over it."""
     lines_path = f"{target}/purchase_lines"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         insert_new(spark, batch, PURCHASE_LINES, lines_path, batch_id)
 
-    run_to_end(read_stream(spark, source, "purchase_lines"), handle, f"{target}/_checkpoint")
+    run_to_end(read_stream(spark, source, "purchase_lines", files_per_batch), handle, f"{target}/_checkpoint")
     # Per order first: a seller with a tenth of all lines is then counted without a distinct.
     per_order = _stored_or_empty(spark, lines_path, PURCHASE_LINES).groupBy("seller_id", "order_id").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("price").alias("_price"), F.sum("freight_value").alias("_freight")

@@ -71,6 +71,25 @@ def test_stream_load_orders_survives_restart(spark, split_folder, tmp_path):
     assert rows(again) == rows(LoadedTables(spark, split_folder)["purchase_orders"])
 
 
+def _scorecard(spark, source, target, files_per_batch=1):
+    shoppers = LoadedTables(spark, source)["shoppers"]
+    return jobs.logistics_stream(spark, source, target, shoppers, min_orders=0, files_per_batch=files_per_batch)
+
+
+@pytest.mark.parametrize(
+    "run,streamed",
+    [(_scorecard, "purchase_orders"), (jobs.daily_counts_stream, "payments"), (jobs.seller_sales_stream, "purchase_lines")],
+    ids=["scorecard", "daily counts", "seller sales"],
+)
+def test_restarted_streams_end_like_uninterrupted_ones(spark, split_folder, tmp_path, run, streamed):
+    whole = rows(run(spark, split_folder, str(tmp_path / "whole"), files_per_batch=10))
+    restore = _hide_last_file(split_folder, streamed)
+    partial = rows(run(spark, split_folder, str(tmp_path / "stopped"), files_per_batch=2))
+    restore()
+    assert partial != whole
+    assert rows(run(spark, split_folder, str(tmp_path / "stopped"), files_per_batch=2)) == whole
+
+
 def test_stream_logistics_matches_latest_orders(spark, split_folder, tmp_path):
     shoppers = LoadedTables(spark, split_folder)["shoppers"]
     got = jobs.logistics_stream(spark, split_folder, str(tmp_path / "log"), shoppers, min_orders=0)
@@ -131,7 +150,9 @@ def test_upsert_is_independent_of_cuts_and_idempotent(spark, data_root, tmp_path
     for i in range(4):
         piece = raw.where((F.col(raw_io.POS_COL) >= cuts[i]) & (F.col(raw_io.POS_COL) < cuts[i + 1]))
         upsert_orders(spark, piece.drop(raw_io.POS_COL), many, i)
-    upsert_orders(spark, raw.where(F.col(raw_io.POS_COL) >= cuts[3]).drop(raw_io.POS_COL), many, 4)
+    # Any batch may come again under a new id: here the first and the last.
+    upsert_orders(spark, raw.where(F.col(raw_io.POS_COL) < cuts[1]).drop(raw_io.POS_COL), many, 4)
+    upsert_orders(spark, raw.where(F.col(raw_io.POS_COL) >= cuts[3]).drop(raw_io.POS_COL), many, 5)
     a, b = rows(current_orders(spark, one)), rows(current_orders(spark, many))
     assert a == b
     sql = "WITH " + jobs_latest_sql() + " SELECT * FROM l_latest_orders"
