@@ -1,6 +1,6 @@
 """Keeping one row per key by arrival order.
 
-``groupBy(key).agg(min_by(row, order))`` is a hash aggregate with a map-side
+``groupBy(key).agg(min_by(row, order))`` is an aggregate with a map-side
 partial step: a key repeated millions of times is folded inside each task
 before the shuffle, so a hot key never lands whole in one task, unlike a
 ``row_number()`` window partitioned by the key.
