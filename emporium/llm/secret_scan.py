@@ -1,8 +1,8 @@
 """Finds secrets in texts, also inside nested encodings.
 
 Every text is a first layer. A worklist unwraps layers until no new one appears:
-percent escapes, Unicode escapes and character references, base64, and base64
-that holds a compressed stream. Each new layer is scanned with the same patterns
+percent escapes, Unicode escapes and character references, base64, also as part of
+a longer word or path, and base64 that holds a compressed stream. Each new layer is scanned with the same patterns
 and its finds are mapped back to the characters of the original text that encode
 them. A layer that was seen before in the same text is not entered again, so
 streams that unpack to themselves end.
@@ -10,7 +10,6 @@ streams that unpack to themselves end.
 
 from __future__ import annotations
 
-import base64
 import bisect
 import binascii
 import bz2
@@ -35,7 +34,12 @@ VALUE_CHARS = 6
 
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
-_BASE64 = re.compile(r"[A-Za-z0-9+/]{60,}(?:\r?\n[A-Za-z0-9+/]{4,})+={0,2}|[A-Za-z0-9+/_-]{12,}={0,2}")
+_BASE64 = re.compile(r"(?:[A-Za-z0-9+/_-]{60,}(?:\r?\n(?!-----)[A-Za-z0-9+/_-]{4,})+|[A-Za-z0-9+/_-]{12,})={0,2}")
+#: Every secret and every encoding is ASCII, and the shortest secret has 12 characters.
+_STRETCH = re.compile(rb"[\t\n\r -~]{12,}")
+#: Fewest base64 characters that can hold a secret.
+BASE64_CHARS = 16
+_PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\x00")
 #: Most bytes read from one compressed stream; longer ones count in ``n_unread``.
 MAX_UNPACKED = 64 << 20
 
@@ -117,38 +121,76 @@ def _unicode(run: str) -> tuple[str, int]:
     return new, 6 if len(new) * 6 == len(run) else 0
 
 
-def _unpacked(data: bytes) -> tuple[bytes | None, bool]:
-    """The content of a compressed stream, and whether more was left than may be read."""
+def _unpacked(data: memoryview) -> tuple[bytes, int, bool]:
+    """The content of the compressed stream at the start of ``data``, its length, and whether more was left than may be read."""
     try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0:
+        if data[0] in b"\x1fx":
             stream = zlib.decompressobj(47)
-            return stream.decompress(data, MAX_UNPACKED), bool(stream.unconsumed_tail)
-        for magic, opener in ((b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ\x00", lzma.LZMADecompressor)):
-            if data.startswith(magic):
-                stream = opener()
-                return stream.decompress(data, MAX_UNPACKED), not stream.eof and not stream.needs_input
+            content, cut = stream.decompress(data, MAX_UNPACKED), bool(stream.unconsumed_tail)
+        else:
+            stream = bz2.BZ2Decompressor() if data[0] == ord("B") else lzma.LZMADecompressor()
+            content = stream.decompress(data, MAX_UNPACKED)
+            cut = not stream.eof and not stream.needs_input
+        return content, len(data) - len(stream.unused_data), cut
     except (zlib.error, OSError, EOFError, lzma.LZMAError):
-        pass
-    return None, False
+        return b"", 0, False
+
+
+def _stretches(data: bytes) -> tuple[str, list[tuple[int, int]]]:
+    """The readable stretches of ``data``, two NULs between them, and where each is in the text and in ``data``."""
+    found, places, size = [], [], 0
+    for m in _STRETCH.finditer(data):
+        found.append(m[0].decode("ascii"))
+        places.append((size, m.start()))
+        size += len(m[0]) + 2
+    return "\0\0".join(found), places
 
 
 def _base64_layers(layer: Layer):
-    """A layer for each base64 run that holds a text, and whether one was too long to read whole."""
+    """A layer for each text in a base64 run, and whether one was too long to read whole.
+
+    Words beside the encoded text, as in a path or on the next line, can belong to the run.
+    So it is read from each of its first four characters, and readable stretches count.
+    """
     for m in _BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").translate({10: None, 13: None, 45: "+", 95: "/"})
-        if len(run) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        content, cut = _unpacked(data)
-        text = _readable(data if content is None else content)
-        if text:
-            even = content is None and text.isascii() and "\n" not in m[0]
-            yield Layer(text, [(0, m.start(), m.end(), 4 if even else 0, 3)], layer), cut
-        elif cut:
-            yield None, cut
+        run = m[0].rstrip("=")
+        place = [m.start() + i for i, c in enumerate(run) if c not in "\r\n"] if "\n" in run else range(m.start(), m.start() + len(run))
+        even = "\n" not in run
+        run = run.translate({10: None, 13: None, 45: "+", 95: "/"})
+        for skip in range(max(1, min(4, len(run) - BASE64_CHARS + 1))):
+            chars = run[skip : len(run) - ((len(run) - skip) % 4 == 1)]
+            data = binascii.a2b_base64(chars + "=" * (-len(chars) % 4))
+            done, streams = 0, []
+            for magic in _PACKED.finditer(data):
+                if magic.start() < done:
+                    continue
+                content, size, cut = _unpacked(memoryview(data)[magic.start() :])
+                text = _readable(content) or _stretches(content)[0]
+                if text or cut:
+                    done = magic.start() + size
+                    streams.append((magic.start(), done))
+                    first = place[skip + magic.start() * 4 // 3]
+                    last = m.end() if done == len(data) else place[skip - (-done * 4 // 3) - 1] + 1
+                    yield Layer(text, [(0, first, last, 0, 3)], layer) if text else None, cut
+            if streams == [(0, len(data))]:
+                break
+            text = None if skip or streams else _readable(data)
+            if text:
+                yield Layer(text, [(0, m.start(), m.end(), 4 if even and text.isascii() else 0, 3)], layer), False
+                break
+            for start, end in streams:
+                data = data[:start] + bytes(end - start) + data[end:]
+            text, places = _stretches(data)
+            if not text:
+                continue
+            pieces = []
+            for (at, start), (after, _) in zip(places, [*places[1:], (len(text) + 2, 0)]):
+                if even:  # from the last byte that starts with a character of the run
+                    pieces.append((at - start % 3, place[skip + start // 3 * 4], m.end(), 4, 3))
+                else:
+                    end = start + after - 2 - at
+                    pieces.append((at, place[skip + start * 4 // 3], place[skip - (-end * 4 // 3) - 1] + 1, 0, 3))
+            yield Layer(text, pieces, layer), False
 
 
 def scan_text(text: str) -> tuple[list, list, int, int]:

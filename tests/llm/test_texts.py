@@ -1,6 +1,7 @@
 """Secrets, quality, page text and token packing on small made-up texts."""
 
 import base64
+import bz2
 import gzip
 import os
 from urllib.parse import quote
@@ -44,6 +45,20 @@ def test_nested_layers_map_to_the_encoded_text(encode):
     assert end - start >= 0.8 * len(hidden) - 4
 
 
+@pytest.mark.parametrize("around", ["/files/{}", "key_{}", "{}/next", "a/{}/b", "ab-{}", "{}\nThen it went on"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, bz2.compress])
+def test_base64_is_found_beside_characters_of_its_alphabet(around, pack):
+    # Text and password are invented for the test.
+    hidden = base64.b64encode(pack(f"We met at the café on Monday; {SECRET}; see you there soon.".encode())).decode().rstrip("=")
+    text = f"See {around.format(hidden)} end"
+    (start, kind, end), = scan_text(text)[1]
+    first = text.index(hidden)
+    assert kind == 0 and first <= start < end <= first + len(hidden)
+    if pack is bytes:
+        assert SECRET.encode() in base64.b64decode(hidden[(start - first) // 4 * 4 : -(-(end - first) // 4) * 4] + "==")
+        assert "\n" in around or end - start <= len(SECRET) * 4 / 3 + 2  # over line breaks, the stretch counts as a whole
+
+
 def test_secrets_of_odd_rows(spark):
     rows = [(1, None), (1, None), (2, ""), (None, SECRET), (3, "x " * 50_000 + SECRET)]
     got = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
