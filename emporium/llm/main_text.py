@@ -54,6 +54,9 @@ NEVER_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising adsense comment comments consent cookie cookies disqus gdpr newsletter "
     "popup replies reply respond sponsor sponsored".split()
 )
+#: Before or after such a word, these say what an article has or lacks, as in "has-comments" or "comments-open".
+STATE_BEFORE = frozenset("has no with without".split())
+STATE_AFTER = frozenset("open closed enabled disabled".split())
 
 
 @dataclass
@@ -63,6 +66,7 @@ class Element:
     parent: int
     dropped: bool
     by_name: bool = False
+    unwanted: bool = False
     end: int = 0
     score: float = 0.0
 
@@ -73,18 +77,27 @@ class Page:
     blocks: list[tuple[int, str, int]] = field(default_factory=list)  # element, text, characters in links
 
 
-def _attributes(source: str) -> tuple[str, bool, bool]:
-    """Generalised classes, whether a name marks a side part, whether the part is hidden or never wanted."""
-    classes, names, dropped = "", [], False
+def _marks(name: str) -> set[str]:
+    """The words of a class, id or role, without those that only tell the state of something else."""
+    words = [w.lower() for w in _NAME_PART.findall(name)]
+    return {
+        w for before, w, after in zip(["", *words], words, [*words[1:], ""])
+        if before not in STATE_BEFORE and after not in STATE_AFTER
+    }
+
+
+def _attributes(source: str) -> tuple[str, bool, bool, bool]:
+    """Generalised classes, and whether the part is hidden, a side part by its name, or never wanted by its name."""
+    classes, names, hidden = "", [], False
     for m in _ATTRIBUTE.finditer(source):
         name, value = (m[1] or m[5]).lower(), m[2] or m[3] or m[4] or ""
         if name == "class":
             classes = ".".join(sorted({re.sub(r"\d+", "#", c.lower()) for c in value.split()}))
         if name in ("class", "id", "role"):
-            names.append(value)
-        dropped |= name == "hidden" or name == "style" and "display:none" in value.replace(" ", "").lower()
-    words = {w.lower() for v in names for w in _NAME_PART.findall(v)}
-    return classes, not SIDE_WORDS.isdisjoint(words), dropped or not NEVER_WORDS.isdisjoint(words)
+            names += value.split()
+        hidden |= name == "hidden" or name == "style" and "display:none" in value.replace(" ", "").lower()
+    words = set().union(*map(_marks, names))
+    return classes, hidden, not SIDE_WORDS.isdisjoint(words), not NEVER_WORDS.isdisjoint(words)
 
 
 def parse_page(source: str) -> Page:
@@ -145,17 +158,17 @@ def parse_page(source: str) -> Page:
                     break
                 if open_tag in ("div", "article", "section", "ul", "ol", "dl", "table", "td"):
                     break
-        classes, side, unwanted = _attributes(m[3]) if m[3].strip() else ("", False, False)
+        classes, hidden, side, unwanted = _attributes(m[3]) if m[3].strip() else ("", False, False, False)
         whole = tag in ("html", "body", "main", "article")
-        dropped = tag in DROPPED or unwanted and not whole
-        if tag in BLOCKS or dropped or side:
+        dropped = tag in DROPPED or hidden and not whole
+        if tag in BLOCKS or dropped or side or unwanted:
             if tag not in BLOCKS:
                 close_block()
             above = elements[stack[-1]]
             if tag == "header":
                 dropped |= not re.search(r"/(article|main)\b", above.path)
             step = f"{above.path}/{tag}" + (f".{classes}" if classes else "")
-            elements.append(Element(tag, step, stack[-1], dropped, side and not whole))
+            elements.append(Element(tag, step, stack[-1], dropped, side and not whole, unwanted and not whole))
             stack.append(len(elements) - 1)
         if tag in RAW:
             end = re.compile(f"</{tag}", re.IGNORECASE).search(source, done)
@@ -166,8 +179,8 @@ def parse_page(source: str) -> Page:
     return page
 
 
-def _settle(page: Page) -> None:
-    """Decides which parts are dropped, and scores containers by the text below them."""
+def _sizes(page: Page) -> list[int]:
+    """Characters of text below each element, without dropped parts."""
     elements = page.elements
     for e in elements[1:]:
         e.dropped |= elements[e.parent].dropped
@@ -176,6 +189,34 @@ def _settle(page: Page) -> None:
         size[at] += 0 if elements[at].dropped else len(text)
     for i in range(len(elements) - 1, 0, -1):
         size[elements[i].parent] += size[i]
+    return size
+
+
+def _title(page: Page) -> int:
+    """The page's first ``h1``, rather one outside parts with unwanted names; 0 if there is none."""
+    first, end = 0, 0
+    for i, e in enumerate(page.elements):
+        if e.unwanted:
+            end = max(end, e.end)
+        if e.tag == "h1" and not e.dropped:
+            if i >= end:
+                return i
+            first = first or i
+    return first
+
+
+def _settle(page: Page) -> None:
+    """Decides which parts are dropped, and scores containers by the text below them."""
+    elements = page.elements
+    size = _sizes(page)
+    if any(e.unwanted for e in elements):
+        title = _title(page)
+        for i, e in enumerate(elements):
+            e.dropped |= e.unwanted and not i < title < e.end
+        size = _sizes(page)
+        for i, e in enumerate(elements):  # with the title and most of the other text, it is the article, whatever its name
+            e.dropped |= e.unwanted and 2 * size[i] <= size[0]
+        size = _sizes(page)
     for i, e in enumerate(elements[1:], 1):  # what holds most of the text is no side part, whatever its name
         e.dropped |= e.by_name and 2 * size[i] <= size[0] or elements[e.parent].dropped
     for at, text, links in page.blocks:

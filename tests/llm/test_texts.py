@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emporium.llm.main_text import extract_pages
+from emporium.llm.main_text import extract_pages, extract_text
 from emporium.llm.quality import fit_quality, score_quality
 from emporium.llm.secret_scan import find_secrets, scan_secrets, scan_text
 from emporium.llm.token_packing import best_fit, encoding, pack_documents
@@ -95,6 +95,27 @@ def test_pages_follow_the_path_of_their_host(spark):
     assert got[4:] == [(8, ""), (9, "Alone"), (9, "Alone"), (10, "")]
 
 
+BODY = "<p>" + "The river rose again during the night. " * 30 + "</p>"
+LEAD = "After three days of rain the old bridge is closed to all traffic."
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='post has-comments'><h1>High water</h1><p>{lead}</p>{body}</div>",
+        "<div class='content no-ads comments-open'><h1>High water</h1><p>{lead}</p>{body}</div>",
+        "<div class=consent><h1>High water</h1><p>{lead}</p>{body}</div>",
+    ],
+)
+def test_whole_article_is_kept_in_any_layout(layout):
+    page = (
+        "<body><div class=top><a href=/>Home</a> <a href=/news>All the news of the day</a></div>" + layout.format(lead=LEAD, body=BODY)
+        + "<div class=comments><h2>Comments</h2><p>" + "I saw it too. " * 200 + "</p></div><div class=more><a href=/b>More stories</a></div>"
+    )
+    title, lead, body = extract_text(page).split("\n\n")
+    assert (title, lead) == ("High water", LEAD) and body.count("The river rose") == 30
+
+
 def test_packing_loses_no_token(spark):
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     texts = {1: "short", 2: "a longer text, " * 300, 3: None, 4: "", 5: "ünïcödé\n\n<|endoftext|> 12", 6: "x" * 5000}
