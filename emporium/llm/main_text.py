@@ -57,6 +57,9 @@ NEVER_WORDS = frozenset(
 #: Before or after such a word, these say what an article has or lacks, as in "has-comments" or "comments-open".
 STATE_BEFORE = frozenset("has no with without".split())
 STATE_AFTER = frozenset("open closed enabled disabled".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Fewest characters of a block that is prose and no label, date or button.
+PROSE_CHARS = 40
 
 
 @dataclass
@@ -231,8 +234,30 @@ def _settle(page: Page) -> None:
 
 
 def best_container(page: Page) -> int:
-    """The element with the highest score; the first one if there are several."""
-    return max(range(len(page.elements)), key=lambda i: (page.elements[i].score, -i))
+    """The element with the highest score, the first one if there are several, or the one around it that has the whole article."""
+    return _whole_article(page, max(range(len(page.elements)), key=lambda i: (page.elements[i].score, -i)))
+
+
+def _whole_article(page: Page, best: int) -> int:
+    """The element around ``best`` that adds the title and introduction, if they are outside.
+
+    Goes up while headings and prose are added, not links, and ends where a title is inside.
+    """
+    elements = page.elements
+    blocks = [(at, len(text), links) for at, text, links in page.blocks if not elements[at].dropped]
+    inside = at = best
+    while at > 0 and elements[at].tag not in ("article", "main", "body"):
+        if any(e.tag == "h1" and not e.dropped for e in elements[inside : elements[inside].end]):
+            break
+        at = elements[at].parent
+        added = [b for b in blocks if at <= b[0] < elements[at].end and not inside <= b[0] < elements[inside].end]
+        if not added:
+            continue
+        prose = sum(size for i, size, links in added if elements[i].tag in HEADINGS or size >= PROSE_CHARS and 4 * links <= size)
+        if added[0][0] >= inside or 2 * prose < sum(size for _, size, _ in added):
+            break
+        inside = at
+    return inside
 
 
 def text_below(page: Page, container: int) -> str:

@@ -102,6 +102,8 @@ LEAD = "After three days of rain the old bridge is closed to all traffic."
 @pytest.mark.parametrize(
     "layout",
     [
+        "<div class=post><h1>High water</h1><div class=lead>{lead}</div><div class=body>{body}</div></div>",
+        "<article><h1>High water</h1><p>{lead}</p><div><div class=entry>{body}</div></div></article>",
         "<div class='post has-comments'><h1>High water</h1><p>{lead}</p>{body}</div>",
         "<div class='content no-ads comments-open'><h1>High water</h1><p>{lead}</p>{body}</div>",
         "<div class=consent><h1>High water</h1><p>{lead}</p>{body}</div>",
