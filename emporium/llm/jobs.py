@@ -16,11 +16,20 @@ from emporium.llm.repeated_passages import remove_repeated_passages
 from emporium.llm.secret_scan import KINDS, scan_secrets
 from emporium.llm.sharding import assign_shards
 from emporium.llm.token_packing import pack_documents
+from emporium.llm.url_filter import judge_urls
 from emporium.llm.vector_search import top_vectors
 
 #: Share of all words that each language should have in a training mix.
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 SHARDS = [f"shard-{i:05d}" for i in range(64)]
+#: Host, start of the path, and what becomes of such addresses.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +109,9 @@ def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def url_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page's address is allowed, by rules or by how it looks."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, folder, "pages"), rules)
