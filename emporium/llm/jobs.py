@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.decontamination import benchmark_matches
 from emporium.llm.main_text import extract_pages
+from emporium.llm.merkle_manifest import manifest
 from emporium.llm.mixing import document_rates
 from emporium.llm.near_duplicates import near_duplicates
 from emporium.llm.quality import GOOD, fit_quality, score_quality
@@ -115,3 +116,11 @@ def url_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each web page's address is allowed, by rules or by how it looks."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def manifest_proofs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof for every document that it belongs to the published corpus; a seventh of them is checked with a changed length."""
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    proofs = manifest(read_table(spark, folder, "documents"), "lang", "doc_id", values, [*values[:3], changed, values[4]])
+    return proofs.drop("lang")
