@@ -19,6 +19,7 @@ from emporium.llm.sharding import assign_shards
 from emporium.llm.token_packing import pack_documents
 from emporium.llm.url_filter import judge_urls
 from emporium.llm.vector_search import top_vectors
+from emporium.llm.whitening import whiten
 
 #: Share of all words that each language should have in a training mix.
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
@@ -124,3 +125,12 @@ def manifest_proofs_job(spark: SparkSession, folder: str) -> DataFrame:
     changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
     proofs = manifest(read_table(spark, folder, "documents"), "lang", "doc_id", values, [*values[:3], changed, values[4]])
     return proofs.drop("lang")
+
+
+def whitened_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every vector, a row each."""
+    return whiten(read_table(spark, folder, "embeddings")).select(
+        "vec_id", "n", "deviation", "identity_error", F.inline(F.arrays_zip(
+            F.sequence(F.lit(1), F.size("whitened")).alias("component"), "whitened", "explained"
+        )),
+    ).select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
