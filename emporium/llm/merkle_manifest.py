@@ -5,11 +5,11 @@ groups are the leaves of one more tree, whose root stands for the table. In a tr
 every two consecutive nodes have one parent; a last node without a partner gets a
 parent of its own.
 
-The tree is stored in blocks: a row holds up to 256 consecutive nodes with all digests
-on the eight levels above them, and names the block that its top node lies in. A
+The tree is stored in blocks: a row holds up to 512 consecutive nodes with all digests
+on the nine levels above them, and names the block that its top node lies in. A
 recursive query then climbs from each leaf to the root, a block at a time, collects the
 sibling digests on its way and folds the leaf's digest with them. So a table of a
-trillion rows takes six steps, and no task ever holds more than a block.
+trillion rows takes five steps, and no task ever holds more than a block.
 """
 
 from __future__ import annotations
@@ -20,12 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.staging import Staging, small_side
+from emporium.operators.quality import union_all
 from emporium.operators.ranking import global_positions
 
-LEVELS = 8
+LEVELS = 9
 BLOCK = 2**LEVELS
-#: The tree whose leaves are the roots of all groups. A group's tree is numbered by its first row.
-TOP = -1
 
 
 def digest(*values: Column) -> Column:
@@ -39,10 +38,22 @@ def row_digest(values: Sequence[Column]) -> Column:
     return digest(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])
 
 
+def _text(stored: Column) -> Column:
+    return F.lower(F.hex(stored))
+
+
 def _parents(nodes: Column) -> Column:
     """The digests one level up."""
-    pair = lambda i: digest(F.get(nodes, 2 * i), F.coalesce(F.get(nodes, 2 * i + 1), F.lit("")))
-    return F.transform(F.sequence(F.lit(0), F.floor((F.size(nodes) - 1) / 2).cast("int")), pair)
+    node = lambda i: F.coalesce(_text(F.get(nodes, i)), F.lit(""))
+    return F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(nodes) - 1) / 2).cast("int")), lambda i: F.unhex(digest(node(2 * i), node(2 * i + 1)))
+    )
+
+
+#: What the node at ``place`` is joined with on each level of its block: nothing where it is the last and alone.
+SIBLINGS = f"""transform(slice(levels, 1, size(levels) - 1), (level, i) -> named_struct(
+  'hash', coalesce(get(level, shiftright(CAST(place % {BLOCK} AS INT), i) ^ 1), CAST('' AS BINARY)),
+  'is_left', shiftright(CAST(place % {BLOCK} AS INT), i) % 2 = 1))"""
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
@@ -75,26 +86,32 @@ def _build(leaves: DataFrame, stage: Staging) -> tuple[list[DataFrame], DataFram
         if unfinished.isEmpty():
             break
         nodes = unfinished.select("tree", F.ceil(F.col("n") / BLOCK).alias("n"), F.col("block").alias("place"), F.col("top").alias("hash"))
-    found = roots[0]
-    for r in roots[1:]:
-        found = found.unionByName(r)
-    return steps, found
+    return steps, union_all(roots)
+
+
+def _paths(groups: DataFrame, steps: list[DataFrame]) -> DataFrame:
+    """``(tree, above)``: the siblings from each group's root up to the table's root."""
+    paths = groups.select("tree", "place", F.array().cast("array<struct<hash:binary,is_left:boolean>>").alias("above"))
+    for blocks in steps:
+        above = blocks.select("block", "levels")
+        paths = paths.join(above, F.expr(f"place div {BLOCK}") == F.col("block")).select(
+            "tree", F.concat("above", F.expr(SIBLINGS)).alias("above"), F.col("block").alias("place")
+        )
+    return paths.select("tree", "above")
 
 
 #: Climbs a block in each round: siblings join the proof, and the digest is folded with them.
-CLIMB_SQL = """
+CLIMB_SQL = f"""
 WITH RECURSIVE climb (leaf_place, folded, proof, tree, step, place) AS (
-  SELECT leaf_place, hash, CAST('' AS BINARY), tree, 0, place FROM {leaves}
+  SELECT leaf_place, hash, CAST('' AS BINARY), tree, 0, place FROM {{leaves}}
   UNION ALL
   SELECT leaf_place,
-    aggregate(siblings, folded, (h, s) -> sha2(IF(s.is_left, concat(s.hash, h), concat(h, s.hash)), 256)),
-    concat(proof, unhex(array_join(siblings.hash, ''))), up_tree, up_step, up_place
+    unhex(aggregate(siblings, lower(hex(folded)), (h, s) ->
+      sha2(IF(s.is_left, concat(lower(hex(s.hash)), h), concat(h, lower(hex(s.hash)))), 256))),
+    aggregate(siblings, proof, (p, s) -> concat(p, s.hash)), up_tree, step + 1, block
   FROM (
-    SELECT c.leaf_place, c.folded, c.proof, b.up_tree, b.up_step, b.up_place,
-      transform(slice(b.levels, 1, size(b.levels) - 1), (level, i) -> named_struct(
-        'hash', coalesce(get(level, shiftright(c.place % {block}, i) ^ 1), ''),
-        'is_left', shiftright(c.place % {block}, i) % 2 = 1)) AS siblings
-    FROM climb c JOIN {blocks} b ON c.tree = b.tree AND c.step = b.step AND c.place div {block} = b.block
+    SELECT leaf_place, folded, proof, c.step, block, up_tree, concat({SIBLINGS}, above) AS siblings
+    FROM climb c JOIN {{blocks}} b ON c.tree = b.tree AND c.step = b.step AND place div {BLOCK} = block
   )
 )
 SELECT leaf_place, folded AS folded_root, sha2(lower(hex(proof)), 256) AS proof_sha256 FROM climb WHERE tree IS NULL LIMIT ALL
@@ -118,54 +135,39 @@ def manifest(rows: DataFrame, group: str, order: str, values: Sequence[Column],
     spark = rows.sparkSession
     stage = Staging(spark)
     hashed = stage.table(
-        rows.select(F.col(group).alias("g"), F.col(order).alias("o"), row_digest(values).alias("leaf"), row_digest(found or values).alias("hash")),
+        rows.select(
+            F.col(group).alias("g"), F.col(order).alias("o"), F.unhex(row_digest(values)).alias("leaf"),
+            F.unhex(row_digest(found or values)).alias("hash"),
+        ),
         "merkle-leaves",
     )
     placed = global_positions(hashed, [F.asc_nulls_first("g"), F.asc_nulls_first("o"), F.asc("leaf"), F.asc("hash")], "leaf_place")
+    stage.drop(hashed)
+    # A group's tree is numbered by the place of its first row, so trees are in order of their groups.
     trees = stage.table(
-        placed.groupBy("g").agg(F.min("leaf_place").alias("tree"), F.count(F.lit(1)).alias("n")), "merkle-trees"
+        placed.groupBy(F.col("g").alias("tree_of")).agg(F.min("leaf_place").alias("tree"), F.count(F.lit(1)).alias("n")), "merkle-trees"
     )
     n_trees = trees.count()
-    leaves = stage.table(
-        placed.join(small_side(trees, n_trees).withColumnRenamed("g", "tree_of"), F.col("g").eqNullSafe(F.col("tree_of")))
-        .select("leaf_place", "g", "o", "leaf", "hash", "tree", "n", (F.col("leaf_place") - F.col("tree")).alias("place")),
-        "merkle-leaves-placed",
-    )
+    leaves = placed.join(small_side(trees, n_trees), F.col("g").eqNullSafe(F.col("tree_of"))).withColumn("place", F.col("leaf_place") - F.col("tree"))
     steps, subroots = _build(leaves.select("tree", "n", "place", F.col("leaf").alias("hash")), stage)
-    # Groups are numbered by their first row, so this is their order.
-    groups = stage.table(global_positions(subroots, [F.asc("tree")], "up_place"), "merkle-subroots")
-    top_steps, top = _build(
-        groups.select(F.lit(TOP).cast("long").alias("tree"), F.lit(n_trees).cast("long").alias("n"), F.col("up_place").alias("place"), F.col("root").alias("hash")),
-        stage,
+    groups = stage.table(global_positions(subroots, [F.asc("tree")], "place"), "merkle-subroots")
+    table_steps, root = _build(
+        groups.select(F.lit(0).cast("long").alias("tree"), F.lit(n_trees).cast("long").alias("n"), "place", F.col("root").alias("hash")), stage
+    )
+    paths = small_side(stage.table(_paths(groups, table_steps), "merkle-paths"), n_trees)
+    goes_on = F.col("n") > BLOCK
+    blocks = union_all(steps).join(paths, "tree").select(
+        "tree", "step", "block", "levels", F.when(goes_on, F.col("tree")).alias("up_tree"), F.when(goes_on, F.array()).otherwise(F.col("above")).alias("above")
     )
-    linked = [_linked(s, groups) for s in steps] + [_linked(s, None) for s in top_steps]
-    blocks = linked[0]
-    for b in linked[1:]:
-        blocks = blocks.unionByName(b)
     climbed = stage.table(
-        spark.sql(CLIMB_SQL, leaves=leaves.select("leaf_place", "hash", "tree", "place"), blocks=stage.table(blocks, "merkle-blocks"), block=BLOCK),
+        spark.sql(CLIMB_SQL, leaves=leaves.select("leaf_place", "hash", "tree", "place"), blocks=stage.table(blocks, "merkle-blocks")),
         "merkle-climb",
     )
-    root = top.select("root")
     subroot = small_side(groups.select("tree", F.col("root").alias("subroot")), n_trees)
     return (
-        leaves.join(climbed, "leaf_place").join(subroot, "tree").join(F.broadcast(root))
+        leaves.select("leaf_place", "g", "o", "leaf", "tree").join(climbed, "leaf_place").join(subroot, "tree").join(F.broadcast(root.select("root")))
         .select(
-            F.col("o").alias(order), F.col("g").alias(group), "leaf", "subroot", "root", "proof_sha256", "folded_root",
-            (F.col("folded_root") == F.col("root")).alias("verified"),
+            F.col("o").alias(order), F.col("g").alias(group), *[_text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")],
+            "proof_sha256", _text(F.col("folded_root")).alias("folded_root"), (F.col("folded_root") == F.col("root")).alias("verified"),
         )
     )
-
-
-def _linked(blocks: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Blocks with the node that their top node is one step up: of the same tree, or of the tree over all groups."""
-    last = F.col("n") <= BLOCK
-    nowhere = F.lit(None).cast("long")
-    if groups is not None:
-        blocks = blocks.join(small_side(groups.select("tree", "up_place")), "tree")
-    return blocks.select(
-        "tree", "step", "block", "levels",
-        F.when(~last, F.col("tree")).otherwise(F.lit(TOP) if groups is not None else nowhere).alias("up_tree"),
-        F.when(~last, F.col("step") + 1).otherwise(0).alias("up_step"),
-        F.when(~last, F.col("block")).otherwise(F.col("up_place") if groups is not None else nowhere).alias("up_place"),
-    )

@@ -71,7 +71,7 @@ def test_one_deep_tree_beside_small_ones(spark):
 
 
 def test_more_groups_than_a_block_holds(spark):
-    check(spark, [(i, f"g{i % 300}", str(i)) for i in range(700)])
+    check(spark, [(i, f"g{i % 530}", str(i)) for i in range(700)])
 
 
 def test_lone_row_and_empty_table(spark):
