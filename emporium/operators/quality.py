@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.functions.expressions import key_text
-from emporium.sources.catalog import LINKS, TableSpec
+from emporium.sources.catalog import LINKS, Link, TableSpec
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -94,8 +94,8 @@ def domain_audit(raw: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def orphan_counts(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """One row: child rows whose non-NULL value has no parent key, and distinct such values.
+def orphan_values(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """``value`` and ``n_rows`` of each non-NULL value in ``child`` that has no parent key.
 
     The child side is first folded to one row per distinct value with its row
     count, so a value held by a large share of the rows (a busy seller) costs
@@ -103,39 +103,75 @@ def orphan_counts(child: DataFrame, child_column: str, parent: DataFrame, parent
     """
     values = (
         child.where(F.col(child_column).isNotNull())
-        .groupBy(F.col(child_column).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    keys = parent.select(F.col(parent_column).alias("_v")).distinct()
-    orphans = values.join(keys, "_v", "left_anti")
-    return orphans.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_orphans"),
-        F.count(F.lit(1)).alias("n_distinct_orphans"),
+        .groupBy(F.col(child_column).alias("value"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
     )
+    return values.join(parent.select(F.col(parent_column).alias("value")).distinct(), "value", "left_anti")
+
 
+def _of_link(df: DataFrame, link: Link) -> DataFrame:
+    return df.select(F.lit(link.child_table).alias("child_table"), F.lit(link.child_column).alias("child_column"), "value", "n_rows")
 
-def foreign_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Orphans on each of the seven links; ``tables`` maps table name to loaded rows.
+
+def orphans(tables: dict[str, DataFrame]) -> DataFrame:
+    """Orphans on each of the seven links, one row per link and value; ``tables`` maps table name to loaded rows.
 
     ``tables['category_translation']`` should be the completed lookup.
     """
-    rows = []
-    for link in LINKS:
-        counts = orphan_counts(
-            tables[link.child_table], link.child_column, tables[link.parent_table], link.parent_column
-        )
-        rows.append(
-            counts.select(
-                F.lit(link.child_table).alias("child_table"),
-                F.lit(link.child_column).alias("child_column"),
-                F.lit(link.parent_table).alias("parent_table"),
-                F.lit(link.parent_column).alias("parent_column"),
-                "n_orphans",
-                "n_distinct_orphans",
-                (F.col("n_orphans") == 0).alias("passed"),
-            )
-        )
-    return union_all(rows)
+    return union_all([
+        _of_link(orphan_values(tables[k.child_table], k.child_column, tables[k.parent_table], k.parent_column), k) for k in LINKS
+    ])
+
+
+def updated_orphans(stored: DataFrame, added: dict[str, DataFrame], tables: dict[str, DataFrame]) -> DataFrame:
+    """``orphans(tables)``, from those ``stored`` before the rows ``added`` joined the tables.
+
+    Added parents take their children off the list, and only added children are looked
+    up among all parents. So the work depends on the delivery and the orphans so far,
+    but for the parents' key columns.
+    """
+    parts = []
+    for k in LINKS:
+        own = stored.where((F.col("child_table") == k.child_table) & (F.col("child_column") == k.child_column))
+        arrived = added[k.parent_table].select(F.col(k.parent_column).alias("value"))
+        parts.append(own.join(arrived, "value", "left_anti").select(stored.columns))
+        parts.append(_of_link(orphan_values(added[k.child_table], k.child_column, tables[k.parent_table], k.parent_column), k))
+    return union_all(parts).groupBy("child_table", "child_column", "value").agg(F.sum("n_rows").alias("n_rows"))
+
+
+def every_link(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [(k.child_table, k.child_column, k.parent_table, k.parent_column) for k in LINKS],
+        "child_table string, child_column string, parent_table string, parent_column string",
+    )
+
+
+def link_audit(found: DataFrame) -> DataFrame:
+    """One row per link with its number of orphans, from the result of ``orphans``."""
+    counts = found.groupBy("child_table", "child_column").agg(
+        F.sum("n_rows").alias("n_orphans"), F.count(F.lit(1)).alias("n_distinct_orphans")
+    )
+    audit = every_link(found.sparkSession).join(F.broadcast(counts), ["child_table", "child_column"], "left").fillna(0)
+    return audit.select(
+        "child_table", "child_column", "parent_table", "parent_column", "n_orphans", "n_distinct_orphans",
+        (F.col("n_orphans") == 0).alias("passed"),
+    )
+
+
+def link_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What a delivery did to each link, from the orphans before and after it.
+
+    ``resolved`` orphans found their parent; ``orphans_added`` came with the delivery.
+    """
+    key = ["child_table", "child_column", "value"]
+    both = before.withColumnRenamed("n_rows", "n_before").join(after.withColumnRenamed("n_rows", "n_after"), key, "full_outer")
+    n_before, n_after = F.coalesce("n_before", F.lit(0)), F.coalesce("n_after", F.lit(0))
+    counts = both.groupBy(*key[:2]).agg(
+        F.sum(n_before).alias("orphans_first"), F.sum(F.when(n_after == 0, n_before)).alias("resolved"),
+        F.sum(F.when(n_after > 0, n_after - n_before)).alias("orphans_added"), F.sum(n_after).alias("orphans_now"),
+    )
+    links = every_link(before.sparkSession).select(key[:2])
+    return links.join(F.broadcast(counts), key[:2], "left").fillna(0)
 
 
 def dimension_backfill(products: DataFrame, lookup: DataFrame) -> DataFrame:

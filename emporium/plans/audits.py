@@ -10,7 +10,7 @@ from emporium.operators import quality
 from emporium.session import scratch_folder
 from emporium.sources.catalog import KEYED_TABLES, TABLES
 from emporium.sources.load_sql import datetime_sql, with_loaded
-from emporium.sources.loads import LoadedTables, rejects_with_positions
+from emporium.sources.loads import ORPHANS_TABLE, LoadedTables, rejects_with_positions
 
 DELIVERED = "delivered"
 
@@ -44,8 +44,8 @@ def _stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def completed_lookup(t: LoadedTables) -> DataFrame:
-    return quality.dimension_backfill(t["products"], t["category_translation"])
+def completed_lookup(t: LoadedTables, products: DataFrame | None = None) -> DataFrame:
+    return quality.dimension_backfill(products or t["products"], t["category_translation"])
 
 
 def dimension_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,14 +54,20 @@ def dimension_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loaded_tables_for_links(t: LoadedTables) -> dict[str, DataFrame]:
-    names = {link.child_table for link in quality.LINKS} | {link.parent_table for link in quality.LINKS}
-    tables = {n: t[n] for n in names if n != "category_translation"}
-    tables["category_translation"] = completed_lookup(t)
+    """The tables that links join, with the columns that links need."""
+    needed: dict[str, set[str]] = {}
+    for k in quality.LINKS:
+        needed.setdefault(k.child_table, set()).add(k.child_column)
+        needed.setdefault(k.parent_table, set()).add(k.parent_column)
+    tables = {n: t.columns(n, sorted(columns)) for n, columns in needed.items() if n != "category_translation"}
+    tables["category_translation"] = completed_lookup(t, tables["products"])
     return tables
 
 
 def foreign_key_audit_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.foreign_key_audit(loaded_tables_for_links(LoadedTables(spark, folder)))
+    """Orphans on each link. A warehouse keeps them up to date, so there they are only summed up."""
+    t = LoadedTables(spark, folder)
+    return quality.link_audit(t[ORPHANS_TABLE] if t.is_warehouse else quality.orphans(loaded_tables_for_links(t)))
 
 
 def all_rejects(t: LoadedTables) -> DataFrame:

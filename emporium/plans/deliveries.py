@@ -1,7 +1,7 @@
 """Later deliveries and CSV extracts into the warehouse.
 
 ``append_delivery`` adds a new set of the nine raw extracts to a built warehouse
-without building again what is stored. ``build_from_csv`` builds a warehouse from
+without building again what is stored, and publishes the result as its next version. ``build_from_csv`` builds a warehouse from
 the CSV files of the source system, and ``control_totals`` sums up what a
 warehouse holds, column by column, to compare two copies.
 """
@@ -15,28 +15,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.operators import quality
-from emporium.plans.warehouse import DELIVERIES_TABLE, REJECTS_TABLE, build_warehouse
-from emporium.session import list_folder, remove_folder, run_concurrently, scratch_folder
+from emporium.plans.warehouse import REJECTS_TABLE, build_warehouse, write_new
+from emporium.session import remove_folder, run_concurrently, scratch_folder
 from emporium.sources import raw as raw_io
 from emporium.sources.catalog import REVIEWS, TABLES, TableSpec
 from emporium.sources.csv_extracts import convert_csv_extracts
-from emporium.sources.loads import REJECT_DUPLICATE_KEY, REJECT_INVALID_DATE, load_dataframe, reject_rows
+from emporium.sources.loads import (
+    ORPHANS_TABLE,
+    REJECT_DUPLICATE_KEY,
+    REJECT_INVALID_DATE,
+    LoadedTables,
+    load_dataframe,
+    reject_rows,
+)
+from emporium.sources.versions import publish
 
 _LOOKUP = "category_translation"
-_FILES_BEFORE = "_files_before"
-_SUMMARY = "_summary"
 
 
-def _is_written(spark: SparkSession, path: str) -> bool:
-    return "_SUCCESS" in list_folder(spark, path)
-
-
-def _known_keys(spark: SparkSession, warehouse: str, spec: TableSpec) -> DataFrame:
+def _known_keys(t: LoadedTables, spec: TableSpec) -> DataFrame:
     """Keys that no later row may take: those stored, and those of purged reviews. Each occurs once."""
-    known = spark.read.parquet(f"{warehouse}/{spec.name}").select(*spec.key)
+    known = t[spec.name].select(*spec.key)
     if spec.name == REVIEWS.name:
         key_schema = T.StructType([f for f in spec.raw_schema().fields if f.name in spec.key])
-        purged = spark.read.parquet(f"{warehouse}/{REJECTS_TABLE}").where(
+        purged = t[REJECTS_TABLE].where(
             (F.col("table_name") == spec.name) & (F.col("reason") == REJECT_INVALID_DATE)
         )
         known = known.unionByName(purged.select(F.from_json("raw_row", key_schema).alias("r")).select("r.*"))
@@ -52,12 +54,12 @@ def _mark_known(raw: DataFrame, spec: TableSpec, known: DataFrame) -> DataFrame:
     return marked.select(*raw.columns, (complete & F.col("_taken").isNotNull()).alias("_src_known"))
 
 
-def _stage_table(spark: SparkSession, raw_folder: str, warehouse: str, spec: TableSpec, marked_path: str) -> tuple[DataFrame, DataFrame]:
-    """(rows to add, rejected rows) of one table of a delivery."""
-    raw = raw_io.read_raw(spark, raw_folder, spec.name)
+def _new_rows(t: LoadedTables, raw_folder: str, spec: TableSpec, marked_path: str) -> tuple[DataFrame, DataFrame]:
+    """(rows to add, rejected rows) of one table of a delivery to the warehouse ``t``."""
+    raw = raw_io.read_raw(t.spark, raw_folder, spec.name)
     if spec.key:
-        _mark_known(raw, spec, _known_keys(spark, warehouse, spec)).write.parquet(marked_path)
-        marked = spark.read.parquet(marked_path)
+        _mark_known(raw, spec, _known_keys(t, spec)).write.parquet(marked_path)
+        marked = t.spark.read.parquet(marked_path)
         raw = marked.drop("_src_known")
         result = load_dataframe(marked.where("NOT _src_known").drop("_src_known"), spec)
         repeats = marked.where("_src_known").drop("_src_known")
@@ -69,39 +71,21 @@ def _stage_table(spark: SparkSession, raw_folder: str, warehouse: str, spec: Tab
     return result.kept, placed.withColumnRenamed(raw_io.POS_COL, "row_position")
 
 
-def _stage_delivery(spark: SparkSession, raw_folder: str, warehouse: str, ledger: str) -> None:
-    """Writes what a delivery adds to each table under ``ledger``; the list of stored files comes last."""
-    scratch = scratch_folder(spark, "delivery")
-    try:
-        staged = dict(
-            zip(TABLES, run_concurrently([
-                lambda s=s: _stage_table(spark, raw_folder, warehouse, s, f"{scratch}/{s.name}") for s in TABLES.values()
-            ]))
-        )
-        write = lambda df, name: df.write.mode("overwrite").parquet(f"{ledger}/{name}")
-        run_concurrently(
-            [lambda n=n: write(staged[n][0], n) for n in TABLES if n != _LOOKUP]
-            + [lambda: write(quality.union_all([rejects for _, rejects in staged.values()]), REJECTS_TABLE)]
-        )
-        stored = spark.read.parquet(f"{warehouse}/{_LOOKUP}")
-        completed = quality.dimension_backfill(
-            spark.read.parquet(f"{ledger}/products"), stored.unionByName(staged[_LOOKUP][0])
-        )
-        write(completed.join(stored, "product_category_name", "left_anti"), _LOOKUP)
-        files = [(n, f) for n in [*TABLES, REJECTS_TABLE] for f in list_folder(spark, f"{warehouse}/{n}")]
-        write(spark.createDataFrame(files, "table_name string, file_name string"), _FILES_BEFORE)
-    finally:
-        remove_folder(spark, scratch)
+def _write_delivery(t: LoadedTables, raw_folder: str, scratch: str) -> dict[str, list[str]]:
+    """Writes what a delivery adds to each table, and the list of orphans after it, to new folders."""
+    spark, version = t.spark, t.version
+    found = dict(zip(TABLES, run_concurrently([
+        lambda s=s: _new_rows(t, raw_folder, s, f"{scratch}/{s.name}") for s in TABLES.values()
+    ])))
+    rows = {n: kept for n, (kept, _) in found.items() if n != _LOOKUP}
+    written = write_new(version, rows | {REJECTS_TABLE: quality.union_all([rejects for _, rejects in found.values()])})
+    added = {n: spark.read.parquet(f"{version.warehouse}/{written[n][0]}") for n in rows}
 
-
-def _add_rows(spark: SparkSession, warehouse: str, ledger: str, name: str, resumed: bool) -> None:
-    path = f"{warehouse}/{name}"
-    rows = spark.read.parquet(f"{ledger}/{name}")
-    if resumed:
-        before = spark.read.parquet(f"{ledger}/{_FILES_BEFORE}").where(F.col("table_name") == name).select("file_name")
-        stored = spark.read.parquet(path).select(*rows.columns, F.col("_metadata.file_name").alias("file_name"))
-        rows = rows.exceptAll(stored.join(before, "file_name", "left_anti").select(rows.columns))
-    rows.write.mode("append").parquet(path)
+    completed = quality.dimension_backfill(added["products"], t[_LOOKUP].unionByName(found[_LOOKUP][0]))
+    written |= write_new(version, {_LOOKUP: completed.join(t[_LOOKUP], "product_category_name", "left_anti")})
+    added[_LOOKUP] = spark.read.parquet(f"{version.warehouse}/{written[_LOOKUP][0]}")
+    tables = {n: t[n].unionByName(added[n]) for n in TABLES}
+    return written | write_new(version, {ORPHANS_TABLE: quality.updated_orphans(t[ORPHANS_TABLE], added, tables)})
 
 
 def append_delivery(spark: SparkSession, raw_folder: str, warehouse: str, delivery: str) -> DataFrame:
@@ -110,29 +94,33 @@ def append_delivery(spark: SparkSession, raw_folder: str, warehouse: str, delive
     The tables then hold what one build over all deliveries would: a stored key is
     never replaced, a repeat of a purged review stays out, and categories that the
     lookup lacks are added. Left-out rows join the stored rejects, with their place
-    in their own delivery. Orphans do not stop it; the link audit runs on a
-    warehouse like every other job.
+    in their own delivery. Orphans do not stop it; the list of them is brought up to date.
 
-    A name is loaded once: the same name again changes nothing, and after a stop it
-    adds only the rows still missing. So load one delivery at a time, and finish a
-    stopped one before the next. Returns ``rows_added`` and ``rows_rejected`` per table.
+    The delivery becomes the warehouse's next version, all tables at once, and the
+    version before stays readable. Stopped earlier, it changes nothing for readers and
+    can simply be run again. A name is loaded once: the same name again changes
+    nothing. Of two deliveries at the same time the slower fails with
+    ``PublishedMeanwhile``. Returns ``rows_added`` and ``rows_rejected`` per table.
     """
-    warehouse = warehouse.rstrip("/")
-    ledger = f"{warehouse}/{DELIVERIES_TABLE}/{delivery}"
-    if not _is_written(spark, f"{ledger}/{_SUMMARY}"):
-        resumed = _is_written(spark, f"{ledger}/{_FILES_BEFORE}")
-        if not resumed:
-            _stage_delivery(spark, raw_folder, warehouse, ledger)
-        run_concurrently([lambda n=n: _add_rows(spark, warehouse, ledger, n, resumed) for n in [*TABLES, REJECTS_TABLE]])
-        added = [spark.read.parquet(f"{ledger}/{n}").select(F.lit(n).alias("table_name"), F.lit(1).alias("added")) for n in TABLES]
-        rejected = spark.read.parquet(f"{ledger}/{REJECTS_TABLE}").select("table_name", F.lit(0).alias("added"))
-        names = spark.createDataFrame([(n,) for n in TABLES], "table_name string")
-        counts = quality.union_all([*added, rejected]).groupBy("table_name").agg(
-            F.count_if(F.col("added") == 1).alias("rows_added"), F.count_if(F.col("added") == 0).alias("rows_rejected")
-        )
-        summary = names.join(counts, "table_name", "left").na.fill(0)
-        summary.write.mode("overwrite").parquet(f"{ledger}/{_SUMMARY}")
-    return spark.read.parquet(f"{ledger}/{_SUMMARY}")
+    t = LoadedTables(spark, warehouse)
+    if not t.is_warehouse:
+        raise ValueError(f"{warehouse} holds no warehouse")
+    version = t.version
+    if delivery not in version.deliveries:
+        scratch = scratch_folder(spark, "delivery")
+        try:
+            written = _write_delivery(t, raw_folder, scratch)
+        finally:
+            remove_folder(spark, scratch)
+        read = lambda name: spark.read.parquet(f"{version.warehouse}/{written[name][0]}")
+        added = [read(n).select(F.lit(n).alias("table_name"), F.lit(1).alias("added")) for n in TABLES]
+        counts = quality.union_all([*added, read(REJECTS_TABLE).select("table_name", F.lit(0).alias("added"))])
+        found = {(r.table_name, r.added): r["count"] for r in counts.groupBy("table_name", "added").count().collect()}
+        summary = [{"table_name": n, "rows_added": found.get((n, 1), 0), "rows_rejected": found.get((n, 0), 0)} for n in TABLES]
+        # Orphans are stored anew each time; all other tables grow by a folder.
+        tables = {n: folders if n == ORPHANS_TABLE else version.tables[n] + folders for n, folders in written.items()}
+        version = publish(spark, version, tables, version.deliveries | {delivery: summary})
+    return spark.createDataFrame(version.deliveries[delivery], "table_name string, rows_added long, rows_rejected long")
 
 
 def build_from_csv(spark: SparkSession, csv_folder: str, warehouse: str, report_only: bool = False) -> DataFrame:
@@ -166,8 +154,9 @@ def control_totals(spark: SparkSession, warehouse: str) -> DataFrame:
     warehouse with the same rows have the same totals.
     """
     totals = []
+    tables = LoadedTables(spark, warehouse)
     for name in TABLES:
-        table = spark.read.parquet(f"{warehouse.rstrip('/')}/{name}")
+        table = tables[name]
         columns = [
             F.struct(
                 F.lit(f.name).alias("column_name"),

@@ -1,9 +1,9 @@
 """The warehouse build and the report export.
 
 ``build_warehouse`` loads all nine raw tables, completes the category lookup,
-validates the seven links and writes every table, the rejects and the link
-audit as Parquet folders under one warehouse folder. Writes replace the
-folders, so a rerun after a stop leaves no double rows.
+validates the seven links and publishes every table, the rejects and the
+orphans as a new version of one warehouse folder. Until then readers see the
+version before, so a build that stops halfway changes nothing for them.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from emporium.plans import audits, cohorts, delivery, rfm
 from emporium.session import remove_folder, run_concurrently, scratch_folder
 from emporium.sources.catalog import TABLES
 from emporium.sources.load_sql import with_loaded
-from emporium.sources.loads import LINK_AUDIT_TABLE, LoadedTables, rejects_with_positions
+from emporium.sources.loads import ORPHANS_TABLE, LoadedTables, rejects_with_positions
 from emporium.sources.raw import read_raw
+from emporium.sources.versions import Version, find_version, new_folder, publish
 
 REJECTS_TABLE = "_rejects"
-DELIVERIES_TABLE = "_deliveries"
 REPORTS_FOLDER = "_reports"
 
 SUMMARY_SCHEMA = (
@@ -53,54 +53,63 @@ def write_load(t: LoadedTables, name: str, warehouse: str) -> DataFrame:
     return t.spark.read.parquet(path)
 
 
+def write_new(version: Version, outputs: dict[str, DataFrame]) -> dict[str, list[str]]:
+    """Writes each table's rows to a folder of its own in the warehouse; nothing reads it until it is published."""
+    folders = {n: new_folder(n) for n in outputs}
+    run_concurrently([lambda n=n, df=df: _write(df, f"{version.warehouse}/{folders[n]}") for n, df in outputs.items()])
+    return {n: [folder] for n, folder in folders.items()}
+
+
+def register_tables(spark: SparkSession, warehouse: str, database: str) -> None:
+    """Makes the nine tables of a warehouse's latest version readable by name, as views of ``database``.
+
+    The views stay with that version; register again to move on to a later one.
+    """
+    version = find_version(spark, warehouse)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, spec in TABLES.items():
+        parts = [f"SELECT {', '.join(spec.column_names)} FROM parquet.`{version.warehouse}/{f}`" for f in version.tables[name]]
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {' UNION ALL '.join(parts)}")
+
+
 def build_warehouse(spark: SparkSession, raw_folder: str, warehouse: str, report_only: bool = False, database: str | None = None) -> DataFrame:
     """Runs the whole build and returns one summary row per warehouse table.
 
     The link audit runs before anything is written: unless ``report_only``, a
     link with orphans stops the build with ``LinkCheckFailed`` and the
-    warehouse is left as it was. With ``database`` the tables are also
-    registered in the session catalog as external Parquet tables.
+    warehouse is left as it was. The tables of a warehouse that exists are not
+    changed: the build becomes its next version, without the deliveries that were
+    added to the one before. With ``database`` the new version's tables are also
+    registered in the session catalog (``register_tables``).
     """
+    before = find_version(spark, warehouse) or Version(warehouse.rstrip("/"))
     t = LoadedTables(spark, raw_folder)
     # Each load's key shuffle runs once, into a staging folder this run makes;
     # the link audit, the tables and the rejects all read the staged rows.
     staging = scratch_folder(spark, "build-staging")
     try:
-        return _build_from_stage(spark, t, staging, raw_folder, warehouse, report_only, database)
+        return _build_from_stage(spark, t, staging, raw_folder, before, report_only, database)
     finally:
         remove_folder(spark, staging)
 
 
-def _build_from_stage(spark, t, staging, raw_folder, warehouse, report_only, database):
+def _build_from_stage(spark, t, staging, raw_folder, before, report_only, database):
     t.stage(staging)
     lookup = audits.completed_lookup(t)
-    link_tables = audits.loaded_tables_for_links(t)
-    link_audit = quality.foreign_key_audit(link_tables).collect()
+    orphan_rows = quality.orphans(audits.loaded_tables_for_links(t))
+    _write(orphan_rows, f"{staging}/{ORPHANS_TABLE}")
+    orphan_rows = spark.read.parquet(f"{staging}/{ORPHANS_TABLE}")
+    link_audit = quality.link_audit(orphan_rows).collect()
     failed = [r for r in link_audit if not r.passed]
     if failed and not report_only:
         names = ", ".join(f"{r.child_table}.{r.child_column} ({r.n_orphans})" for r in failed)
         raise LinkCheckFailed(f"orphans on: {names}")
 
-    root = warehouse.rstrip("/")
-    # A new build forgets the deliveries that were added to the tables it replaces.
-    write_table(spark.createDataFrame([(raw_folder,)], "built_from string"), root, DELIVERIES_TABLE)
-    outputs = [
-        (lookup if name == "category_translation" else t[name]).select(TABLES[name].column_names)
-        for name in TABLES
-    ]
-    paths = [f"{root}/{name}" for name in TABLES]
-    outputs.append(audits.all_rejects(t))
-    paths.append(f"{root}/{REJECTS_TABLE}")
-    run_concurrently([lambda df=df, p=p: _write(df, p) for df, p in zip(outputs, paths)])
-    write_table(spark.createDataFrame(link_audit), root, LINK_AUDIT_TABLE)
-
+    outputs = {n: (lookup if n == "category_translation" else t[n]).select(TABLES[n].column_names) for n in TABLES}
+    outputs |= {REJECTS_TABLE: audits.all_rejects(t), ORPHANS_TABLE: orphan_rows}
+    version = publish(spark, before, write_new(before, outputs), {})
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for name, spec in TABLES.items():
-            spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-            spark.catalog.createTable(
-                f"{database}.{name}", path=f"{root}/{name}", source="parquet", schema=spec.schema()
-            )
+        register_tables(spark, version.path, database)
 
     # All counts in one job: raw rows read, rows stored, rows rejected, per table.
     counted = quality.union_all(
@@ -111,13 +120,13 @@ def _build_from_stage(spark, t, staging, raw_folder, warehouse, report_only, dat
             for name in TABLES
         ]
         + [
-            spark.read.parquet(f"{root}/{name}").select(
+            version.table(spark, name).select(
                 F.lit(name).alias("table_name"), F.lit("written").alias("what")
             )
             for name in TABLES
         ]
         + [
-            spark.read.parquet(f"{root}/{REJECTS_TABLE}").select(
+            version.table(spark, REJECTS_TABLE).select(
                 "table_name", F.lit("rejected").alias("what")
             ),
             t["category_translation"].select(
@@ -129,9 +138,9 @@ def _build_from_stage(spark, t, staging, raw_folder, warehouse, report_only, dat
         (r.table_name, r.what): r.n
         for r in counted.groupBy("table_name", "what").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    orphans: dict[str, int] = {}
+    orphans_of: dict[str, int] = {}
     for r in link_audit:
-        orphans[r.child_table] = orphans.get(r.child_table, 0) + r.n_orphans
+        orphans_of[r.child_table] = orphans_of.get(r.child_table, 0) + r.n_orphans
     rows = []
     for name in TABLES:
         written = counts.get((name, "written"), 0)
@@ -142,7 +151,7 @@ def _build_from_stage(spark, t, staging, raw_folder, warehouse, report_only, dat
                 rows_written=written,
                 rows_rejected=counts.get((name, "rejected"), 0),
                 rows_backfilled=(written - counts.get((name, "loaded"), 0)) if name == "category_translation" else 0,
-                orphans=orphans.get(name, 0),
+                orphans=orphans_of.get(name, 0),
             )
         )
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
@@ -170,6 +179,13 @@ REPORT_KEYS = {
 }
 
 
+def _figures(name: str, report: DataFrame) -> DataFrame:
+    key = REPORT_KEYS[name]
+    numbers = [f.name for f in report.schema.fields if isinstance(f.dataType, T.NumericType)]
+    long = report.select(key, *[F.col(c).cast("double").alias(c) for c in numbers]).unpivot(key, numbers, "measure", "value")
+    return long.select(F.lit(name).alias("report_name"), F.col(key).alias("row_key"), "measure", "value")
+
+
 def store_reports(spark: SparkSession, warehouse: str) -> DataFrame:
     """Computes the four reports from a built warehouse and stores them beside its tables.
 
@@ -178,13 +194,31 @@ def store_reports(spark: SparkSession, warehouse: str) -> DataFrame:
     """
     root = f"{warehouse.rstrip('/')}/{REPORTS_FOLDER}"
     run_concurrently([lambda n=n, j=j: _write(j(spark, warehouse), f"{root}/{n}") for n, j in REPORTS.items()])
-    figures = []
-    for name, key in REPORT_KEYS.items():
-        report = spark.read.parquet(f"{root}/{name}")
-        numbers = [f.name for f in report.schema.fields if isinstance(f.dataType, T.NumericType)]
-        long = report.select(key, *[F.col(c).cast("double").alias(c) for c in numbers]).unpivot(key, numbers, "measure", "value")
-        figures.append(long.select(F.lit(name).alias("report_name"), F.col(key).alias("row_key"), "measure", "value"))
-    return quality.union_all(figures)
+    return quality.union_all([_figures(n, spark.read.parquet(f"{root}/{n}")) for n in REPORTS])
+
+
+def report_changes(spark: SparkSession, before: str, after: str) -> DataFrame:
+    """Figures of the four reports that differ between two versions of a warehouse.
+
+    ``before`` and ``after`` are manifest paths (``Version.path``) or any folders that the
+    reports can be run on. A figure that one of them lacks is NULL there; a NULL row key
+    only meets a NULL one.
+    """
+    changes = []
+    for name, job in REPORTS.items():
+        old = _figures(name, job(spark, before)).withColumnRenamed("value", "value_before")
+        new = _figures(name, job(spark, after)).withColumnRenamed("value", "value_after")
+        same = F.lit(True)
+        for c in ("row_key", "measure"):
+            same = same & F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+        both = old.alias("old").join(new.alias("new"), same, "full_outer")
+        changes.append(
+            both.where(~F.col("value_before").eqNullSafe(F.col("value_after"))).select(
+                F.lit(name).alias("report_name"), F.coalesce("old.row_key", "new.row_key").alias("row_key"),
+                F.coalesce("old.measure", "new.measure").alias("measure"), "value_before", "value_after",
+            )
+        )
+    return quality.union_all(changes)
 
 
 def warehouse_reports_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,18 +76,42 @@ def run_concurrently(actions, max_workers: int = 8) -> list:
         return [f.result() for f in futures]
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder that ``scratch_folder`` named for this run."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
+    hpath, fs = _file_system(spark, path)
+    fs.delete(hpath, True)
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty if it does not exist)."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The whole text of a small file."""
+    return spark.read.text(path, wholetext=True).first().value
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Writes a small file that readers see whole or not at all; False if it exists already.
+
+    The text goes to a hidden neighbour first, which then gets the file's name.
+    """
+    folder, name = path.rsplit("/", 1)
+    hidden, fs = _file_system(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    stream = fs.create(hidden, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    hpath, _ = _file_system(spark, path)
+    if not fs.exists(hpath) and fs.rename(hidden, hpath):
+        return True
+    fs.delete(hidden, False)
+    return False

@@ -27,12 +27,13 @@ from emporium.functions.expressions import (
     strip_carriage_returns,
 )
 from emporium.operators.dedup import keep_first
-from emporium.session import list_folder, run_concurrently
+from emporium.session import run_concurrently
 from emporium.sources import raw as raw_io
 from emporium.sources.catalog import REVIEWS, TABLES, TableSpec
+from emporium.sources.versions import find_version
 
-#: Written last by a warehouse build, so its presence marks a finished warehouse.
-LINK_AUDIT_TABLE = "_link_audit"
+#: Values without a parent key on each link, kept beside the tables of a warehouse.
+ORPHANS_TABLE = "_orphans"
 
 REJECT_NULL_REQUIRED = "null_required"
 REJECT_DUPLICATE_KEY = "duplicate_key"
@@ -144,7 +145,8 @@ def rejects_with_positions(result: LoadResult) -> DataFrame:
 class LoadedTables:
     """The loaded tables of one folder: of raw extracts, or of a warehouse built from them.
 
-    A finished warehouse holds its tables as they are; raw tables are loaded
+    A warehouse holds its tables as they are, and all reads see the version that is
+    the latest when this is made, or the one whose manifest ``folder`` names. Raw tables are loaded
     lazily. Each table's load is defined once per instance, so a job that reads a table
     twice shares one plan (and Spark reuses its exchanges).
     """
@@ -153,7 +155,8 @@ class LoadedTables:
         self.spark = spark
         self.folder = folder
         self._results: dict[str, LoadResult] = {}
-        self.is_warehouse = LINK_AUDIT_TABLE in list_folder(spark, folder)
+        self.version = find_version(spark, folder)
+        self.is_warehouse = self.version is not None
 
     def result(self, name: str) -> LoadResult:
         if name not in self._results:
@@ -162,7 +165,7 @@ class LoadedTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if self.is_warehouse:
-            return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}")
+            return self.version.table(self.spark, name)
         return self.result(name).kept
 
     def columns(self, name: str, wanted: list[str]) -> DataFrame:

@@ -27,7 +27,7 @@ def test_build_stores_the_loads_and_counts_them(spark, data_root, folder):
     rejected = {r.table_name: r["count"] for r in rejects}
     links = audits.foreign_key_audit_job(spark, raw).collect()
     for name in TABLES:
-        stored = spark.read.parquet(os.path.join(out, name))
+        stored = LoadedTables(spark, out)[name]
         want = audits.completed_lookup(t) if name == "category_translation" else t[name]
         assert _rows(stored) == _rows(want), name
         row = summary[name]
@@ -43,7 +43,7 @@ def test_build_stores_the_loads_and_counts_them(spark, data_root, folder):
     # A second build over the same folder replaces, never appends.
     again = {r.table_name: tuple(r) for r in warehouse.build_warehouse(spark, raw, out, report_only=True).collect()}
     assert again == {k: tuple(v) for k, v in summary.items()}
-    assert spark.read.parquet(os.path.join(out, "purchase_orders")).count() == summary["purchase_orders"].rows_written
+    assert LoadedTables(spark, out)["purchase_orders"].count() == summary["purchase_orders"].rows_written
 
 
 def test_orphans_stop_the_build_before_any_write(spark, data_root):
