@@ -4,13 +4,14 @@ A first pass parses each page, scores its containers by the text they hold and
 votes for the path of the best one. A path is the chain of tags with their
 classes, digits generalised, so pages made from one template share it. Spark
 counts the votes of each host; a second pass extracts every page from the winning
-path, or from its own best container if it has no text there.
+path, or from its own best container if that path holds little or none of its text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -32,7 +33,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
 #: Elements that are never part of the main text.
 DROPPED = frozenset(
-    "nav aside footer form script style noscript template button select textarea title iframe head svg canvas object "
+    "nav aside footer script style noscript template button select textarea title iframe head svg canvas object "
     "dialog menu noembed noframes audio video map math".split()
 )
 #: Elements that start and end a block of text.
@@ -62,14 +63,20 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_CHARS = 40
 
 
+#: Least part of the page's own best score that its host's container must reach, or the page is of another layout.
+SAME_LAYOUT = 0.1
+
+
 @dataclass
 class Element:
     tag: str
-    path: str
+    step: str  # tag and generalised classes
     parent: int
     dropped: bool
     by_name: bool = False
     unwanted: bool = False
+    path_hash: int = 0
+    in_article: bool = False
     end: int = 0
     score: float = 0.0
 
@@ -80,6 +87,15 @@ class Page:
     blocks: list[tuple[int, str, int]] = field(default_factory=list)  # element, text, characters in links
 
 
+def path_of(page: Page, i: int) -> str:
+    """The steps from the page down to an element."""
+    steps = []
+    while i > 0:
+        steps.append(page.elements[i].step)
+        i = page.elements[i].parent
+    return "".join(reversed(steps))
+
+
 def _marks(name: str) -> set[str]:
     """The words of a class, id or role, without those that only tell the state of something else."""
     words = [w.lower() for w in _NAME_PART.findall(name)]
@@ -169,9 +185,14 @@ def parse_page(source: str) -> Page:
                 close_block()
             above = elements[stack[-1]]
             if tag == "header":
-                dropped |= not re.search(r"/(article|main)\b", above.path)
-            step = f"{above.path}/{tag}" + (f".{classes}" if classes else "")
-            elements.append(Element(tag, step, stack[-1], dropped, side and not whole, unwanted and not whole))
+                dropped |= not above.in_article
+            step = f"/{tag}" + (f".{classes}" if classes else "")
+            # A form can be a small part of the page, or be wrapped around all of it.
+            unwanted |= tag == "form"
+            elements.append(Element(
+                tag, step, stack[-1], dropped, side and not whole, unwanted and not whole,
+                zlib.crc32(step.encode("utf-8", "replace"), above.path_hash), above.in_article or tag in ("article", "main"),
+            ))
             stack.append(len(elements) - 1)
         if tag in RAW:
             end = re.compile(f"</{tag}", re.IGNORECASE).search(source, done)
@@ -266,10 +287,11 @@ def text_below(page: Page, container: int) -> str:
 
 
 def extract_text(source: str, path: str | None = None) -> str:
-    """The text of the best container on ``path``, or of the page's own best one."""
+    """The text of the best container on ``path``, or of the page's own best one if that holds far more."""
     page = parse_page(source)
     if path:
-        there = [i for i, e in enumerate(page.elements) if e.path == path and e.score > 0]
+        wanted, least = zlib.crc32(path.encode("utf-8", "replace")), SAME_LAYOUT * max(e.score for e in page.elements)
+        there = [i for i, e in enumerate(page.elements) if e.path_hash == wanted and e.score > 0 and e.score >= least]
         if there:
             return text_below(page, max(there, key=lambda i: (page.elements[i].score, -i)))
     return text_below(page, best_container(page))
@@ -281,9 +303,9 @@ def _votes(batches):
             paths, scores = [], []
             for source in part.column("html").to_pylist():
                 page = parse_page(source or "")
-                best = page.elements[best_container(page)]
-                paths.append(best.path if best.score > 0 else None)
-                scores.append(best.score)
+                best = best_container(page)
+                scores.append(page.elements[best].score)
+                paths.append(path_of(page, best) if scores[-1] > 0 else None)
             yield pa.RecordBatch.from_arrays(
                 [part.column("host"), pa.array(paths, pa.string()), pa.array(scores, pa.float64())],
                 names=["host", "path", "score"],
