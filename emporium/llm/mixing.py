@@ -1,36 +1,42 @@
 """Repeats or thins documents so that domains reach target shares of all words.
 
 1. Word counts of labelled documents give a naive Bayes model of the domains, over
-   the ``VOCABULARY`` most frequent words.
+   the ``VOCABULARY`` most frequent words of each.
 2. Every document gets a posterior over the domains, so one of mixed content counts
    for several.
-3. Projected gradient steps fit a rate for each document: with achieved words
-   ``a_k`` and target ``t_k`` of domain ``k``, each step lowers a document's rate by
-   the mean of ``(a_k - t_k) / n_k`` over its posterior and keeps it at ``least_rate``
-   or more. That is the least-squares gradient, scaled by document lengths and by the
-   domains' words ``n_k``, for which a step of 1 always converges. A step moves one
-   number per domain to the driver; rates are recomputed from these numbers, so there
-   is no state to lose.
+3. Projected gradient steps fit a rate for each document: 1 less the sum of all steps
+   over its posterior, but ``least_rate`` or more. A step is the least-squares gradient,
+   scaled by how the domains' words answer to changes (the products of posteriors,
+   summed over the documents that are free to change), so that few steps are needed
+   even if documents hardly differ. Only a few numbers per domain reach the driver, and
+   rates are recomputed from them, so there is no state to lose.
 
 All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.staging import Staging, small_side
+from emporium.operators.quality import union_all
 
 VOCABULARY = 4000
-#: Labelled documents that the model learns from at most, those with the smallest hash of their id.
+#: Labelled documents that the model learns from at most, an equal part of each domain: those with the smallest hash of their id.
 MAX_TRAINING_ROWS = 20_000
+#: How far a domain's word frequencies are drawn towards those of all domains.
+USUAL_PART = 0.1
 #: Matched words that weigh as much as one independent observation.
 WORDS_PER_VOTE = 10.0
-#: The fit ends when no domain is further from its target than this share of it, or no step helps.
+#: The fit ends when no domain is further from its target than this share of it, or steps change nothing.
 TOLERANCE = 1e-3
+#: Steps without a better fit after which the targets count as out of reach.
+PATIENCE = 4
 
 
 def _words() -> Column:
@@ -39,18 +45,23 @@ def _words() -> Column:
 
 def _domain_model(docs: DataFrame, labels: DataFrame, domains: list[str], stage: Staging) -> DataFrame:
     """``(word, w0, w1, ...)``: log-likelihood of each frequent word per domain, less its mean over them."""
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("domain").isin(domains))
-        .groupBy("doc_id").agg(F.min("domain").alias("domain"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS)
+    labelled = labels.where(F.col("doc_id").isNotNull() & F.col("domain").isin(domains)).groupBy("doc_id").agg(F.min("domain").alias("domain"))
+    each = -(-MAX_TRAINING_ROWS // len(domains))
+    chosen = stage.table(
+        union_all([labelled.where(F.col("domain") == d).orderBy(F.xxhash64("doc_id"), "doc_id").limit(each) for d in domains]), "domain-examples"
     )
     words = docs.join(F.broadcast(chosen), "doc_id").select("domain", F.explode(_words()).alias("word"))
     counts = words.groupBy("word").agg(
-        *[F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)], F.count(F.lit(1)).alias("n")
+        *[F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)]
     )
-    top = stage.table(counts.orderBy(F.desc("n"), "word").limit(VOCABULARY), "domain-words")
+    counts = stage.table(counts, "domain-counts")
+    # A rare domain has as many words in the model as a frequent one.
+    top = stage.table(union_all([counts.orderBy(F.desc(f"n{i}"), "word").limit(VOCABULARY) for i in range(len(domains))]).distinct(), "domain-words")
     totals = top.agg(*[F.coalesce(F.sum(f"n{i}"), F.lit(0)) for i in range(len(domains))]).first()
-    logs = [F.log((F.col(f"n{i}") + 0.5) / (n + 0.5 * VOCABULARY)) for i, n in enumerate(totals)]
+    shares = [F.col(f"n{i}") / max(n, 1) for i, n in enumerate(totals)]
+    usual = sum(shares[1:], shares[0]) / len(shares)
+    # Mixed with all domains' shares, a word that a small domain lacks counts against it as against a large one.
+    logs = [F.log((1 - USUAL_PART) * s + USUAL_PART * usual) for s in shares]
     mean = sum(logs[1:], logs[0]) / len(logs)
     return top.select("word", *[(x - mean).alias(f"w{i}") for i, x in enumerate(logs)])
 
@@ -92,34 +103,45 @@ def document_rates(
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
     known = stage.table(domain_posteriors(texts, labels, domains, stage), "posteriors")
 
-    def words(rate: Column) -> list[float]:
-        sums = [F.sum(rate * F.col("n_words") * F.col("posterior")[i]) for i in range(len(domains))]
-        return [x or 0.0 for x in known.agg(*[s.alias(f"s{i}") for i, s in enumerate(sums)]).first()]
-
-    present = [max(n, 1e-9) for n in words(F.lit(1.0))]
-    reachable = [i for i, n in enumerate(present) if n >= 1]
-    total = total_words or max(max(n / w for n, w in zip(present, weight)), 1.0)
-    wanted = [w * total for w in weight]
-    steps: list[list[float]] = []
-
-    def rate() -> Column:
-        value = F.lit(1.0)
-        if steps:
-            taken = F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in steps])
-            change = lambda s: F.aggregate(F.zip_with(s, "posterior", lambda x, p: x * p), F.lit(0.0), lambda a, x: a + x)
-            value = F.aggregate(taken, value, lambda r, s: F.greatest(F.lit(float(least_rate)), r - change(s)))
-        return value
-
-    achieved, error = present, float("inf")
-    while True:
-        now = max((abs(achieved[i] - wanted[i]) / wanted[i] for i in reachable), default=0.0)
-        if now <= TOLERANCE or now > 0.98 * error:
+    k = range(len(domains))
+    part = [F.col("posterior")[i] for i in k]
+
+    def measured(rate: Column) -> tuple[np.ndarray, np.ndarray]:
+        """Words per domain at these rates, and the products of posteriors over documents that are free to change."""
+        free = F.when(rate >= least_rate, F.col("n_words")).otherwise(0)
+        rate = F.greatest(F.lit(float(least_rate)), rate)
+        sums = [F.sum(rate * F.col("n_words") * p) for p in part]
+        pairs = [(i, j) for i in k for j in k if i <= j]
+        sums += [F.sum(free * part[i] * part[j]) for i, j in pairs]
+        found = [x or 0.0 for x in known.agg(*[s.alias(f"s{i}") for i, s in enumerate(sums)]).first()]
+        answer = np.zeros((len(k), len(k)))
+        for (i, j), x in zip(pairs, found[len(k):]):
+            answer[i, j] = answer[j, i] = x
+        return np.array(found[: len(k)]), answer
+
+    achieved, answer = measured(F.lit(1.0))
+    reachable = achieved >= 1
+    total = total_words or max(*(achieved / weight), 1.0)
+    wanted = np.array(weight) * total
+
+    def rate(steps: np.ndarray) -> Column:
+        return F.lit(1.0) - sum((F.lit(float(x)) * p for x, p in zip(steps, part)), F.lit(0.0))
+
+    steps = fitted = np.zeros(len(k))
+    best, since = float("inf"), 0
+    while since < PATIENCE:
+        error = (np.abs(achieved - wanted) / wanted)[reachable].max(initial=0.0)
+        since += 1
+        if error < best:
+            best, fitted, since = error, steps, 0
+        if error <= TOLERANCE:
             break
-        error = now
-        steps.append([(a - t) / n for a, t, n in zip(achieved, wanted, present)])
-        achieved = words(rate())
+        steps = steps + np.linalg.pinv(answer, rcond=1e-9, hermitian=True) @ np.where(reachable, achieved - wanted, 0)
+        achieved, answer = measured(rate(steps))
+    if best > TOLERANCE:
+        logging.getLogger(__name__).warning("targets are out of reach: a domain is %.1f%% off", 100 * best)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
-    return known.withColumn("rate", rate()).withColumn(
+    return known.withColumn("rate", F.greatest(F.lit(float(least_rate)), rate(fitted))).withColumn(
         "copies", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long")).cast("int")
     )
 

@@ -15,10 +15,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.folding import STATE, fold_states, state_of_task
 from emporium.llm.spectrum import Spectrum
 from emporium.llm.staging import Staging
 
@@ -27,7 +27,6 @@ SCALE, SHIFT = 64, 1_000_000
 LARGEST = 2.0**52
 #: Variance under this part of the largest one is rounding noise.
 NO_VARIANCE = 1e-13
-GROUP_BYTES = 1 << 26
 
 
 def whole_vectors(vectors: DataFrame, scale: int = SCALE, shift: int = SHIFT) -> DataFrame:
@@ -59,25 +58,9 @@ def _per_task(rows: DataFrame, size: int, fold: Callable[[Iterator[np.ndarray]],
     def run(batches):
         state = fold(_matrix(b.column("x"), size) for b in batches if b.num_rows)
         if state is not None:
-            part = TaskContext.get().partitionId()
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([state], pa.binary())], names=["part", "state"])
+            yield state_of_task(state)
 
-    return rows.select("x").mapInArrow(run, "part long, state binary")
-
-
-def _joined(states: DataFrame, size: int, join: Callable[[list[bytes]], bytes], stage: Staging) -> bytes:
-    """All states joined into one. No task holds more than a group of bounded size."""
-    group = int(np.clip(GROUP_BYTES // (8 * size * size), 2, 64))
-
-    def run(table: pa.Table) -> pa.Table:
-        part = table.column("part")[0].as_py() // group
-        return pa.table({"part": pa.array([part], pa.int64()), "state": pa.array([join(table.column("state").to_pylist())], pa.binary())})
-
-    states = stage.table(states, "whitening")
-    while states.count() > 1:
-        joined = states.groupBy((F.col("part") / group).cast("long")).applyInArrow(run, "part long, state binary")
-        states = stage.table(joined, "whitening")
-    return states.first().state
+    return rows.select("x").mapInArrow(run, STATE)
 
 
 def _spectrum(rows: DataFrame, size: int, stage: Staging) -> Spectrum:
@@ -93,7 +76,7 @@ def _spectrum(rows: DataFrame, size: int, stage: Staging) -> Spectrum:
             first.merge(other)
         return first.pack()
 
-    return Spectrum.unpack(_joined(_per_task(rows, size, fold), size, join, stage), size)
+    return Spectrum.unpack(fold_states(_per_task(rows, size, fold), join, 8 * size * size, stage), size)
 
 
 def _covariance(rows: DataFrame, size: int, n: int, turned: Callable[[np.ndarray], np.ndarray], stage: Staging) -> np.ndarray:
@@ -107,7 +90,7 @@ def _covariance(rows: DataFrame, size: int, n: int, turned: Callable[[np.ndarray
         return None if total is None else total.tobytes()
 
     add = lambda states: np.sum([np.frombuffer(s) for s in states], axis=0).tobytes()
-    total = np.frombuffer(_joined(_per_task(rows, size, fold), size, add, stage))
+    total = np.frombuffer(fold_states(_per_task(rows, size, fold), add, 8 * size * size, stage))
     width = int(np.sqrt(len(total)))
     return total.reshape(width, width) / n
 
