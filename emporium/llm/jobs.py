@@ -52,7 +52,7 @@ def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("readable", lambda s: s["kind"] == kind)).cast("long")
     return scan_secrets(read_table(spark, folder, "documents")).select(
         "doc_id", *[count(k).alias(f"n_{k}") for k in KINDS], F.sha2(listed("readable"), 256).alias("base_sha256"),
-        listed("spans").alias("spans"), "n_layers", "n_unread",
+        listed("spans").alias("spans"), "n_layers",
     )
 
 

@@ -4,6 +4,7 @@ import base64
 import bz2
 import gzip
 import os
+import tracemalloc
 from urllib.parse import quote
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.main_text import extract_pages, extract_text
 from emporium.llm.quality import fit_quality, score_quality
-from emporium.llm.secret_scan import find_secrets, scan_secrets, scan_text
+from emporium.llm.secret_scan import KINDS, find_secrets, scan_secrets, scan_text
 from emporium.llm.token_packing import best_fit, encoding, pack_documents
 
 # Invented for the test; no real credential.
@@ -38,13 +39,37 @@ def test_base_patterns():
 )
 def test_nested_layers_map_to_the_encoded_text(encode):
     hidden = encode(SECRET)
-    readable, spans, layers, unread = scan_text(f"é {hidden} end")
-    assert readable == [] and layers >= 1 and unread == 0
+    readable, spans, layers = scan_text(f"é {hidden} end")
+    assert readable == [] and layers >= 1
     (start, kind, end), = spans
     assert kind == 0 and 2 <= start < end <= 2 + len(hidden)
     assert end - start >= 0.8 * len(hidden) - 4
 
 
+@pytest.mark.parametrize(
+    "hidden",
+    [
+        "password&quot; : &quot;hunter2abc&quot;",
+        "".join(f"\\u{{{ord(c):x}}}" for c in SECRET),
+        base64.b64encode(SECRET.encode("utf-16-le")).decode(),
+        base64.b64encode(SECRET.encode("utf-16")).decode(),
+        base64.encodebytes(("x" * 39 + " " + SECRET).encode()[: 57 + 1]).decode().replace("\n=", "="),
+        base64.b64encode(gzip.compress(SECRET[:12].encode()) + gzip.compress(SECRET[12:].encode())).decode(),
+        base64.b64encode(gzip.compress(b"some words \n" * 6_000_000 + SECRET.encode())).decode(),
+    ],
+    ids=["entities", "braces", "utf-16", "utf-16 with mark", "short last line", "two members", "far into a stream"],
+)
+def test_less_common_layers_are_read_to_their_end(hidden):
+    readable, spans, _ = scan_text(f"é {hidden} end")
+    assert "assign" in {KINDS[k] for _, k, _ in spans} - {KINDS[k] for _, k, _ in readable}
+    assert all(2 <= a < b <= 2 + len(hidden) for a, _, b in spans)
+
+
+def test_the_same_encoded_secret_is_found_in_each_place():
+    hidden = base64.b64encode(SECRET.encode()).decode()
+    _, spans, _ = scan_text(f"{hidden} and {hidden}")
+    assert len(spans) == 2
+
 @pytest.mark.parametrize("around", ["/files/{}", "key_{}", "{}/next", "a/{}/b", "ab-{}", "{}\nThen it went on"])
 @pytest.mark.parametrize("pack", [bytes, gzip.compress, bz2.compress])
 def test_base64_is_found_beside_characters_of_its_alphabet(around, pack):
@@ -141,3 +166,28 @@ def test_best_fit_takes_the_fullest_row_that_fits():
     rows = best_fit(lengths, 100)
     assert sorted(i for r in rows for i in r) == list(range(3000))
     assert all(sum(lengths[i] for i in r) <= 100 for r in rows) and len(rows) <= 1.03 * sum(lengths) / 100
+
+
+PROSE = "A long sentence about something that happened in the town yesterday evening, told in full. "
+
+
+def test_an_article_inside_a_form_is_kept():
+    body = f"<h1>Title</h1><p>{PROSE * 5}</p>"
+    page = f"<body><form action='/'><div class='content'>{body}</div></form><form><p>Search the site</p><input></form></body>"
+    assert extract_text(page) == "Title\n\n" + (PROSE * 5).strip()
+
+
+def test_pages_of_another_layout_are_whole(spark):
+    usual = [(i, "http://h.com/", f"<div class='a'><div class='text'><p>{i} {PROSE * 4}</p></div></div>") for i in range(5)]
+    other = f"<div class='a'><div class='text'><p>Only a teaser</p></div></div><section><h2>News</h2><p>{PROSE * 40}</p></section>"
+    pages = spark.createDataFrame([*usual, (9, "http://h.com/", other)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_pages(pages).collect()}
+    assert (PROSE * 40).strip() in got[9] and got[3] == f"3 {PROSE * 4}".strip()
+
+
+def test_deeply_nested_pages_take_little_memory():
+    page = "<div class='column main'>" * 50_000 + f"<p>{PROSE * 3}</p>"
+    tracemalloc.start()
+    assert extract_text(page) == (PROSE * 3).strip()
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
