@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before kept and returns those that go
 on. Its result is written to the cluster's shared folder and read again, so a stage
 can be repeated alone and no later stage repeats the work of an earlier one.
+
+Documents without an id are judged like all others. Empty and NULL texts have no
+quality and go at the first stage. Rows that share an id share its fate: they stay or
+go together. Columns besides ``doc_id`` and ``text`` pass through all stages.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.decontamination import without_benchmark
+from emporium.llm.decontamination import benchmark_matches
 from emporium.llm.jobs import LANGUAGE_TARGETS, SHARDS, languages_of_labelled, read_table
 from emporium.llm.mixing import mix_documents
 from emporium.llm.near_duplicates import near_duplicates
@@ -23,8 +27,18 @@ from emporium.llm.staging import Staging, small_side
 BATCH_DOCUMENTS = "1000"
 
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def _limit_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+    """For the rest of the session, as a stage's result is computed only after it has returned."""
+    spark.conf.set(_BATCH_SETTING, BATCH_DOCUMENTS)
+
+
+def _all_keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``: the id, or a very large number made from the text where there is none."""
+    from_text = F.abs(F.xxhash64("text") % (1 << 61)) + (1 << 62)
+    return docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), from_text))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +51,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
     _limit_batches(spark)
-    dropped = Staging(spark).table(near_duplicates(docs).where("NOT kept").select("doc_id"), "near-duplicates")
-    return docs.join(small_side(dropped), "doc_id", "left_anti").select(docs.columns)
+    keyed = _all_keyed(docs)
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    dropped = Staging(spark).table(groups.where("NOT kept").select(F.col("doc_id").alias("_key")), "near-duplicates")
+    return keyed.join(small_side(dropped), "_key", "left_anti").select(docs.columns)
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     _limit_batches(spark)
-    return without_benchmark(docs, read_table(spark, sf_dir, "benchmark"))
+    keyed = _all_keyed(docs)
+    texts = keyed.select(F.col("_key").alias("doc_id"), "text")
+    held = benchmark_matches(texts, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(small_side(Staging(spark).table(held, "contaminated")), "_key", "left_anti").select(docs.columns)
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +87,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents of ``sf_dir`` after all stages."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = Staging(spark).table(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    docs, before = read_table(spark, sf_dir, "documents"), spark.conf.get(_BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            docs = Staging(spark).table(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
     return docs
