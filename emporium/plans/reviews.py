@@ -85,7 +85,8 @@ def review_order_components(reviews: DataFrame) -> DataFrame:
 
 
 def review_response_time_job(spark: SparkSession, folder: str) -> DataFrame:
-    return review_response_time(LoadedTables(spark, folder)["reviews"])
+    needed = ["review_score", "review_creation_date", "review_answer_timestamp"]
+    return review_response_time(LoadedTables(spark, folder).columns("reviews", needed))
 
 
 def review_text_stats_job(spark: SparkSession, folder: str) -> DataFrame:
