@@ -3,13 +3,15 @@
 Both take a batch of raw rows carrying their arrival order (``_src_file``,
 ``_src_row``), apply the table's load rules to it, and write the outcome
 into a ``BatchStore`` under the batch id. Rerunning a batch id replaces its
-own output, so every merge is idempotent.
+own output, so every merge is idempotent. Stored rows are split by their key's
+hash, so a batch compares itself only with the parts that its keys fall in.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emporium.operators.dedup import keep_first, keep_last
 from emporium.sources import raw as raw_io
@@ -18,6 +20,11 @@ from emporium.sources.loads import REJECT_DUPLICATE_KEY, reject_rows, load_dataf
 from emporium.streaming.store import BATCH_COL, BatchStore
 
 
+def _rows_of(spark: SparkSession, table_path: str, spec: TableSpec) -> BatchStore:
+    order = [T.StructField(raw_io.FILE_COL, T.StringType()), T.StructField(raw_io.ROW_COL, T.LongType())]
+    return BatchStore(spark, f"{table_path}/rows", spec.key, T.StructType([*spec.schema().fields, *order]))
+
+
 def insert_new(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_path: str, batch_id: int) -> None:
     """Stores the first arrival of each key, whichever batch brings it.
 
@@ -26,11 +33,11 @@ def insert_new(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_pat
     with a NULL required column and all later arrivals are quarantined with
     their reason; a row that is stored already changes nothing.
     """
-    table = BatchStore(spark, f"{table_path}/rows")
+    table = _rows_of(spark, table_path, spec)
     rejects = BatchStore(spark, f"{table_path}/rejects")
     result = load_dataframe(batch, spec)
     kept = result.kept_with_order
-    earlier = table.read(before=batch_id)
+    earlier = table.read(before=batch_id, near=kept)
     reject_frames = [result.rejects]
     if earlier is not None:
         touched = earlier.drop(BATCH_COL).join(kept.select(*spec.key), list(spec.key), "left_semi").select(kept.columns)
@@ -50,7 +57,7 @@ def insert_new(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_pat
 
 def stored_rows(spark: SparkSession, table_path: str, spec: TableSpec) -> DataFrame | None:
     """The stored table of an insert-only store, in the table's own columns."""
-    rows = BatchStore(spark, f"{table_path}/rows").read()
+    rows = _rows_of(spark, table_path, spec).read()
     return None if rows is None else keep_first(rows, spec.key, raw_io.arrival_order()).select(spec.column_names)
 
 
@@ -66,7 +73,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_
     None), so callers can turn the change into deltas. Every column, NULLs
     included, comes from the latest row.
     """
-    table = BatchStore(spark, f"{table_path}/rows")
+    table = _rows_of(spark, table_path, spec)
     rejects = BatchStore(spark, f"{table_path}/rejects")
     has_null = F.lit(False)
     for c in spec.required_columns:
@@ -80,7 +87,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_
     )
     table.write(latest, batch_id)
     written = table.read(upto=batch_id).where(F.col(BATCH_COL) == batch_id)
-    earlier = table.read(before=batch_id)
+    earlier = table.read(before=batch_id, near=written)
     previous = None
     if earlier is not None:
         touched = earlier.join(written.select(*spec.key), list(spec.key), "left_semi")
@@ -95,7 +102,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_
 
 def current_rows(spark: SparkSession, table_path: str, spec: TableSpec) -> DataFrame | None:
     """The stored table of an upsert store: the latest arrival per key."""
-    rows = BatchStore(spark, f"{table_path}/rows").read()
+    rows = _rows_of(spark, table_path, spec).read()
     if rows is None:
         return None
     return latest_arrival(rows, list(spec.key)).select(spec.column_names)

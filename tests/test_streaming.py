@@ -9,6 +9,7 @@ import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from compare import assert_same
 from emporium.operators.dedup import keep_last
@@ -17,6 +18,7 @@ from emporium.sources import raw as raw_io
 from emporium.sources.catalog import PURCHASE_ORDERS
 from emporium.sources.loads import LoadedTables
 from emporium.streaming import append_lines, current_orders, jobs, upsert_orders
+from emporium.streaming.store import PARTS, BatchStore
 
 
 def split_table(spark, src_folder, name, dst_folder, pieces, offset=0, step=10):
@@ -191,3 +193,18 @@ def test_stream_daily_counts_equal_reference_sql(spark, data_root, folder, tmp_p
     path = f"{data_root}/{folder}"
     got = jobs.daily_counts_stream(spark, path, str(tmp_path / "daily"))
     assert_same(got, path, jobs.STREAM_DAILY_ORDER_COUNTS_SQL)
+
+
+def test_a_batch_reads_only_the_parts_of_its_keys(spark, tmp_path):
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("v", T.IntegerType())])
+    store = BatchStore(spark, str(tmp_path / "store"), ["id"], schema)
+    store.write(spark.createDataFrame([], schema), 0)
+    assert store.read().count() == 0
+    stored = [(f"key{i}", i) for i in range(2000)]
+    store.write(spark.createDataFrame(stored, schema), 1)
+    few = spark.createDataFrame([("key7", 1), ("new", 2)], schema)
+    near = store.read(before=2, near=few)
+    assert sorted(map(tuple, store.read().drop("batch").collect())) == sorted(stored)
+    assert near.where("id = 'key7'").count() == 1 and near.count() < 2000 * 5 / PARTS
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "part#" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
