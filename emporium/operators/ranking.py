@@ -1,7 +1,12 @@
 """Exact global ranks without a single-partition window.
 
-``F.ntile(5).over(Window.orderBy(...))`` has no partition key, so Spark moves
-every row into one task. Here the rows are range-partitioned on the sort key
+A window such as ``Window.orderBy(...)`` has no partition key, so Spark moves every
+row into one task. Two ways avoid that:
+
+``exact_ntiles`` selects the few rows at which buckets end, by counting, and compares
+all rows with them.
+
+``global_positions`` numbers all rows. They are range-partitioned on the sort key
 (ties split by the caller's tie-breaker, so even a value shared by most rows
 spreads over all partitions), sorted inside each partition and tagged with
 ``monotonically_increasing_id``, which encodes (partition, row in partition).
@@ -13,17 +18,19 @@ row counts (one row per partition) give offsets, broadcast back.
 
 from __future__ import annotations
 
-import bisect
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.session import checkpoint_root, remove_folder, scratch_folder
+from emporium.session import checkpoint_root
 
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
+#: Tied rows are counted by this many more characters of their text at a time.
+_CELL_CHARACTERS = 3
+#: Cells of at most this many rows are put in order.
+_SMALL_CELL = 200
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "_pos", total_col: str | None = None) -> DataFrame:
@@ -55,44 +62,6 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "_po
     return out.drop("_pid", "_mono", "_offset", "_total")
 
 
-def ntile_from_position(pos: Column, total: Column, buckets: int) -> Column:
-    """The ``NTILE(buckets)`` value of the row at zero-based ``pos`` of ``total`` rows.
-
-    Buckets hold ``total div buckets`` rows and the first ``total mod buckets``
-    hold one more, as SQL's ``NTILE`` does.
-    """
-    q = F.floor(total / buckets).cast("long")
-    r = (total % buckets).cast("long")
-    big = r * (q + 1)
-    first = F.floor(pos / (q + 1)) + 1
-    rest = r + F.floor((pos - big) / F.greatest(q, F.lit(1))) + 1
-    return F.when(pos < big, first).otherwise(rest).cast("int")
-
-
-def exact_ntile(df: DataFrame, buckets: int, order: Sequence[Column], out_col: str, group: Sequence[str] = ()) -> DataFrame:
-    """Adds ``out_col`` = ``NTILE(buckets) OVER ([PARTITION BY group] ORDER BY order)``.
-
-    With ``group`` the rows are ranked in (group, order) in one pass; each
-    group's first position and size (one row per group) turn global positions
-    into positions inside the group, so a large group still spreads over
-    many tasks.
-    """
-    full = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    ranked = global_positions(df, full, "_ntile_pos", "_ntile_total")
-    if group:
-        stats = ranked.groupBy(*group).agg(
-            F.min("_ntile_pos").alias("_ntile_start"), F.count(F.lit(1)).alias("_ntile_n")
-        )
-        ranked = ranked.join(stats, list(group)).select(
-            *[F.col(c) for c in df.columns],
-            (F.col("_ntile_pos") - F.col("_ntile_start")).alias("_ntile_pos"),
-            F.col("_ntile_n").alias("_ntile_total"),
-        )
-    return ranked.withColumn(
-        out_col, ntile_from_position(F.col("_ntile_pos"), F.col("_ntile_total"), buckets)
-    ).drop("_ntile_pos", "_ntile_total")
-
-
 def ascending(value: str) -> Column:
     """A number's place in a rising order with NULLs first, for ``exact_ntiles``."""
     return _place(F.col(value).isNotNull(), F.col(value))
@@ -107,44 +76,104 @@ def _place(late: Column, number: Column) -> Column:
     return F.struct(late.cast("int").alias("late"), F.coalesce(number.cast("decimal(30,4)"), F.lit(0)).cast("decimal(30,4)").alias("number"))
 
 
-def exact_ntiles(df: DataFrame, buckets: int, orders: Mapping[str, Column], unique: str) -> DataFrame:
-    """Adds a column per entry of ``orders``: its ``NTILE(buckets)``, ties in order of ``unique``.
+def exact_ntiles(df: DataFrame, buckets: int, orders: Mapping[str, Column], unique: str, group: str | None = None) -> DataFrame:
+    """Adds a column per entry of ``orders``: its ``NTILE(buckets)``, ties in order of the text ``unique``.
 
-    All orders are ranked in one sort of narrow rows (order, place, ``unique``). Only
-    the last row of each bucket is taken from it, and every row of ``df`` finds its
-    buckets by comparing itself with those. ``df`` is read three times, so give a
-    stored table.
+    No row is sorted or shuffled. Only the last row of each bucket is looked for, and
+    every row finds its buckets by comparing itself with those. With ``group`` each of
+    its values is ranked on its own; the bounds of all groups are broadcast, so it must
+    have few values, such as months. ``df`` is read several times, so give a stored table.
+    """
+    spark = df.sparkSession
+    text = _tie_text(unique)
+    found = _bucket_bounds(df, buckets, orders, text, group)
+    key = "struct<place:struct<late:int,number:decimal(30,4)>,text:string>"
+    names = {(i, b): f"_bound_{i}_{b}" for i in range(len(orders)) for b in range(1, buckets)}
+    if group:
+        of_group = {}
+        for (value, *bound), last in found.items():
+            of_group.setdefault(value, {})[tuple(bound)] = last
+        kind = df.schema[group].dataType.simpleString()
+        schema = ", ".join([f"_group {kind}", *(f"{c} {key}" for c in names.values())])
+        bounds = spark.createDataFrame([(value, *(last[n] for n in names)) for value, last in of_group.items()], schema)
+        rows = df.join(F.broadcast(bounds), F.col(group).eqNullSafe(F.col("_group")), "left")
+        lasts = {n: F.col(c) for n, c in names.items()}
+    else:
+        rows = df
+        lasts = {
+            (i, b): F.struct(
+                F.struct(F.lit(place.late).alias("late"), F.lit(place.number).cast("decimal(30,4)").alias("number")).alias("place"),
+                F.lit(last).alias("text"),
+            )
+            for (_, i, b), (place, last) in found.items()
+        }
+    tiles = {
+        name: sum(((F.struct(place.alias("place"), text.alias("text")) > last).cast("int") for (i, _), last in lasts.items() if i == at), F.lit(1))
+        for at, (name, place) in enumerate(orders.items())
+    }
+    return rows.select(*[F.col(c) for c in df.columns], *[tile.alias(name) for name, tile in tiles.items()])
+
+
+def _tie_text(unique: str) -> Column:
+    """The tie-breaker as a text that is never NULL; NULL comes first."""
+    return F.when(F.col(unique).isNull(), "0").otherwise(F.concat(F.lit("1"), F.col(unique)))
+
+
+def _bucket_bounds(df: DataFrame, buckets: int, orders: Mapping[str, Column], text: Column, group: str | None) -> dict:
+    """``(place, text)`` of the last row of every bucket but the highest, by (group, order, bucket).
+
+    Counts per distinct place tell in which place each bucket ends, and how many of its
+    tied rows still belong to the bucket. Those rows are then counted by the next few
+    characters of their text, in ever smaller cells, until a cell is small enough to
+    be put in order.
     """
     spark = df.sparkSession
-    n = df.count()
-    keys = [F.struct(place.alias("place"), F.col(unique).alias("id")) for place in orders.values()]
-    rows = df.select(F.posexplode(F.array(*keys)).alias("order", "key"))
-    sorted_rows = scratch_folder(spark, "ranks")
-    try:
-        rows.repartitionByRange("order", "key").sortWithinPartitions("order", "key").select(
-            F.monotonically_increasing_id().alias("at"), "order", "key"
-        ).write.parquet(sorted_rows)
-        ranked = spark.read.parquet(sorted_rows)
-        # One row per sorted partition, and one per bucket.
-        sizes = sorted(ranked.groupBy(F.shiftright("at", _ROW_BITS).alias("part")).agg(F.count(F.lit(1)).alias("n")).collect())
-        starts = list(accumulate((s.n for s in sizes), initial=0))
-        lasts = [b * (n // buckets) + min(b, n % buckets) - 1 for b in range(1, buckets)] if n else []
-        wanted = []
-        for position in sorted({i * n + last for i in range(len(orders)) for last in lasts if last >= 0}):
-            at = bisect.bisect_right(starts, position) - 1
-            wanted.append((sizes[at].part << _ROW_BITS) + position - starts[at])
-        bounds = ranked.where(F.col("at").isin(wanted)).select("order", "key.place.late", "key.place.number", "key.id").collect()
-    finally:
-        remove_folder(spark, sorted_rows)
-    tiles = {}
-    for i, (name, key) in enumerate(zip(orders, keys)):
-        tile = F.lit(1)
-        for b in bounds:
-            if b.order == i:
-                place = F.struct(F.lit(b.late).alias("late"), F.lit(b.number).cast("decimal(30,4)").alias("number"))
-                tile = tile + (key > F.struct(place.alias("place"), F.lit(b.id).alias("id"))).cast("int")
-        tiles[name] = tile
-    return df.withColumns(tiles)
+    rows = df.select(
+        (F.col(group) if group else F.lit(0)).alias("group"), text.alias("text"), F.posexplode(F.array(*orders.values())).alias("order", "place")
+    )
+    one_order = Window.partitionBy("group", "order")
+    total = F.sum("n").over(one_order)
+    size, larger = F.floor(total / buckets), total % buckets
+    ends = F.array(*[size * b + F.least(F.lit(b), larger) for b in range(1, buckets)])
+    places = (
+        rows.groupBy("group", "order", "place").agg(F.count(F.lit(1)).alias("n"))
+        .select("*", F.sum("n").over(one_order.orderBy("place")).alias("upto"), ends.alias("ends"))
+        .select("*", F.posexplode("ends").alias("bucket", "end")).where("end > upto - n AND end <= upto")
+        .select("group", "order", "place", (F.col("bucket") + 1).alias("bucket"), (F.col("end") - F.col("upto") + F.col("n")).alias("rank"), "n")
+    )
+    found, cells = {}, {}
+    for r in places.collect():
+        cells.setdefault((r.group, r.order, r.place, "", r.n), []).append((r.bucket, r.rank))
+    kind = rows.schema["group"].dataType.simpleString()
+    schema = f"""group {kind}, order int, place struct<late:int,number:decimal(30,4)>, prefix string, n long,
+        wanted array<struct<bucket:int,rank:long>>"""
+    while cells:
+        small = {c: wanted for c, wanted in cells.items() if c[-1] <= _SMALL_CELL}
+        large = {c: wanted for c, wanted in cells.items() if c[-1] > _SMALL_CELL}
+        cells = {}
+
+        def inside(some: dict) -> DataFrame:
+            these = spark.createDataFrame([(*c, wanted) for c, wanted in some.items()], schema).alias("c")
+            same = F.col("r.group").eqNullSafe(F.col("c.group")) & (F.col("r.order") == F.col("c.order")) & (F.col("r.place") == F.col("c.place"))
+            return rows.alias("r").join(F.broadcast(these), same & F.col("text").startswith(F.col("prefix"))).select("c.*", "text")
+
+        if small:
+            texts = inside(small).groupBy("group", "order", "place", "prefix", "wanted").agg(F.sort_array(F.collect_list("text")).alias("texts"))
+            lasts = texts.select("group", "order", "place", "texts", F.inline("wanted"))
+            for r in lasts.select("*", F.get("texts", F.col("rank").cast("int") - 1).alias("last")).drop("texts").collect():
+                found[r.group, r.order, r.bucket] = (r.place, r.last)
+        if large:
+            longer = F.col("text").substr(F.lit(1), F.length("prefix") + _CELL_CHARACTERS)
+            cell = ["group", "order", "place", "prefix", "wanted"]
+            counts = inside(large).groupBy(*cell, longer.alias("longer")).agg(F.count(F.lit(1)).alias("n"))
+            upto = F.sum("n").over(Window.partitionBy(*cell).orderBy("longer"))
+            ending = counts.select("*", upto.alias("upto")).select("*", F.inline("wanted")).where("rank > upto - n AND rank <= upto")
+            for r in ending.collect():
+                if r.longer == r.prefix:  # rows that repeat one text whole
+                    found[r.group, r.order, r.bucket] = (r.place, r.longer)
+                else:
+                    cells.setdefault((r.group, r.order, r.place, r.longer, r.n), []).append((r.bucket, r.rank - r.upto + r.n))
+    return found
 
 
 def previous_in_order(df: DataFrame, group: str, order: Sequence[Column], carry: Sequence[str], prefix: str = "previous_") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.expressions import parse_datetime_text, round_half_up_ratio
 from emporium.operators.components import connected_components
-from emporium.operators.ranking import ascending, descending, exact_ntile, exact_ntiles, previous_in_order
+from emporium.operators.ranking import ascending, descending, exact_ntiles, previous_in_order
 from emporium.operators.sampling import bernoulli_sample
 from emporium.operators.topk import top_k_per_group
 from emporium.plans.audits import normalize_customer_locations
@@ -44,13 +44,13 @@ def test_exact_ntile_equals_sql_ntile(spark, n):
     rows = [(f"id{i:05d}", rng.choice([1, 1, 1, 1, 2, 3, None])) for i in range(n)]
     df = spark.createDataFrame(rows, "id string, v int").repartition(5)
     order = [F.col("v").asc_nulls_first(), F.col("id").asc()]
-    got = {r.id: r.b for r in exact_ntile(df, 5, order, "b").collect()}
+    got = {r.id: r.b for r in exact_ntiles(df, 5, {"b": ascending("v")}, "id").collect()}
     want = {r.id: r.b for r in df.select("id", F.ntile(5).over(Window.orderBy(*order)).alias("b")).collect()}
     assert got == want
 
 
 @pytest.mark.parametrize("n", [0, 1, 3, 7, 1003])
-def test_ntiles_of_one_sort_equal_sql_ntile(spark, n):
+def test_ntiles_of_several_orders_equal_sql_ntile(spark, n):
     rng = random.Random(n)
     rows = [(f"id{i:05d}", rng.choice([1, 1, 1, 1, 2, 3, None]), rng.choice([None, Decimal("-2.50"), Decimal("7.25")])) for i in range(n)]
     df = spark.createDataFrame(rows, "id string, v int, w decimal(20,2)").repartition(5)
@@ -65,12 +65,26 @@ def test_grouped_ntile_equals_partitioned_ntile(spark):
     rows = [(f"id{i:04d}", rng.choice(["a", "b", "b", "b", "c"]), rng.randint(0, 4)) for i in range(700)]
     df = spark.createDataFrame(rows, "id string, g string, v int")
     order = [F.col("v").desc(), F.col("id").asc()]
-    got = {r.id: r.b for r in exact_ntile(df, 5, order, "b", group=["g"]).collect()}
+    got = {r.id: r.b for r in exact_ntiles(df, 5, {"b": descending("v")}, "id", group="g").collect()}
     w = Window.partitionBy("g").orderBy(*order)
     want = {r.id: r.b for r in df.select("id", F.ntile(5).over(w).alias("b")).collect()}
     assert got == want
 
 
+def test_ntiles_neither_sort_nor_shuffle_rows(spark):
+    # Ids with a long common start, an id that many rows repeat, one that is NULL, and a group that is NULL.
+    rows = [(f"buyer-é{i:05d}" if i % 3 else "buyer", "ab"[i % 2] if i % 7 else None, i % 4) for i in range(3000)] + [(None, "a", 1)]
+    df = spark.createDataFrame(rows, "id string, g string, v int")
+    got = exact_ntiles(df, 5, {"b": ascending("v")}, "id", group="g")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan and "hashpartitioning" not in plan and "Sort" not in plan
+    # Equal rows all take the lowest of the buckets that they would be dealt into.
+    tile = F.ntile(5).over(Window.partitionBy("g").orderBy("v", "id"))
+    lowest = F.min("b").over(Window.partitionBy("g", "v", "id"))
+    want = df.select("*", tile.alias("b")).select("id", "g", "v", lowest.alias("b"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
 def test_previous_in_order_equals_lag(spark):
     rng = random.Random(4)
     # One hot group holds most rows.
