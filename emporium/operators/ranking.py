@@ -123,9 +123,10 @@ def _bucket_bounds(df: DataFrame, buckets: int, orders: Mapping[str, Column], te
     """``(place, text)`` of the last row of every bucket but the highest, by (group, order, bucket).
 
     Counts per distinct place tell in which place each bucket ends, and how many of its
-    tied rows still belong to the bucket. Those rows are then counted by the next few
-    characters of their text, in ever smaller cells, until a cell is small enough to
-    be put in order.
+    tied rows still belong to the bucket. They are added up by ranges of places first,
+    so that no task puts all distinct places in order. The tied rows are then counted by
+    the next few characters of their text, in ever smaller cells, until a cell is small
+    enough to be put in order.
     """
     spark = df.sparkSession
     rows = df.select(
@@ -135,11 +136,22 @@ def _bucket_bounds(df: DataFrame, buckets: int, orders: Mapping[str, Column], te
     total = F.sum("n").over(one_order)
     size, larger = F.floor(total / buckets), total % buckets
     ends = F.array(*[size * b + F.least(F.lit(b), larger) for b in range(1, buckets)])
-    places = (
-        rows.groupBy("group", "order", "place").agg(F.count(F.lit(1)).alias("n"))
-        .select("*", F.sum("n").over(one_order.orderBy("place")).alias("upto"), ends.alias("ends"))
+    number = F.col("place.number")
+    # A coarse scale that never falls while the number rises.
+    scale = (F.signum(number) * F.floor(32 * F.log1p(F.abs(number).cast("double")))).cast("long")
+    counts = rows.groupBy("group", "order", "place").agg(F.count(F.lit(1)).alias("n")).withColumn("range", F.struct("place.late", scale.alias("scale")))
+    ranges = (
+        counts.groupBy("group", "order", "range").agg(F.sum("n").alias("n"))
+        .select("*", F.sum("n").over(one_order.orderBy("range")).alias("upto"), ends.alias("ends"))
         .select("*", F.posexplode("ends").alias("bucket", "end")).where("end > upto - n AND end <= upto")
-        .select("group", "order", "place", (F.col("bucket") + 1).alias("bucket"), (F.col("end") - F.col("upto") + F.col("n")).alias("rank"), "n")
+        .groupBy("group", "order", "range").agg(F.collect_list(F.struct(F.col("bucket") + 1, F.expr("end - upto + n"))).alias("wanted"))
+    )
+    same = F.col("p.group").eqNullSafe(F.col("e.group")) & (F.col("p.order") == F.col("e.order")) & (F.col("p.range") == F.col("e.range"))
+    upto = F.sum("n").over(Window.partitionBy("group", "order", "range").orderBy("place"))
+    places = (
+        counts.alias("p").join(F.broadcast(ranges.alias("e")), same).select("p.*", "wanted").withColumn("upto", upto)
+        .select("*", F.inline("wanted").alias("bucket", "end")).where("end > upto - n AND end <= upto")
+        .select("group", "order", "place", "bucket", F.expr("end - upto + n").alias("rank"), "n")
     )
     found, cells = {}, {}
     for r in places.collect():

@@ -71,6 +71,15 @@ def test_grouped_ntile_equals_partitioned_ntile(spark):
     assert got == want
 
 
+def test_ntiles_of_numbers_of_all_sizes(spark):
+    rng = random.Random(2)
+    rows = [(f"id{i:04d}", Decimal(rng.choice([-1, 1]) * rng.randint(0, 10 ** rng.randint(1, 19))) / 100) for i in range(1500)]
+    df = spark.createDataFrame(rows, "id string, w decimal(20,2)")
+    got = exact_ntiles(df, 7, {"a": ascending("w"), "b": descending("w")}, "id")
+    want = df.select("*", F.ntile(7).over(Window.orderBy("w", "id")), F.ntile(7).over(Window.orderBy(F.desc("w"), "id")))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_ntiles_neither_sort_nor_shuffle_rows(spark):
     # Ids with a long common start, an id that many rows repeat, one that is NULL, and a group that is NULL.
     rows = [(f"buyer-é{i:05d}" if i % 3 else "buyer", "ab"[i % 2] if i % 7 else None, i % 4) for i in range(3000)] + [(None, "a", 1)]
