@@ -6,7 +6,8 @@ scorecard, into additive deltas). Progress lives in the query's checkpoint folde
 only ever replaces its own output folder, so a stop and restart resumes
 without losing or doubling rows. Rows count by their place in the source
 files, so the order in which batches bring them does not matter. A batch takes
-``files_per_batch`` files; raise it to catch up with many small ones.
+new files up to ``BYTES_PER_BATCH``, so many small files need few batches, each
+of a bounded size. With ``files_per_batch`` it takes that many files instead.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ from emporium.streaming.merge import current_rows, insert_new, stored_rows, upse
 from emporium.streaming.store import BatchStore
 
 
+#: A batch has a fixed cost of several jobs and a look at the stored keys, which so much input outweighs.
+BYTES_PER_BATCH = 256 << 20
+
+
 def stream_source_path(spark: SparkSession, folder: str, name: str) -> str:
     """A path a file stream accepts for raw table ``name``: its folder, or a glob on its file."""
     path = raw_io.table_path(folder, name)
@@ -38,12 +43,13 @@ def stream_source_path(spark: SparkSession, folder: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw table ``name`` as a stream of files, with arrival-order columns."""
     schema = spark.read.parquet(raw_io.table_path(folder, name)).schema
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .parquet(stream_source_path(spark, folder, name))
         .select(
             "*",
@@ -73,7 +79,7 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 # Orders loaded continuously: first arrival wins.
 
 
-def load_orders_stream(spark: SparkSession, source: str, target: str, files_per_batch: int = 1) -> DataFrame:
+def load_orders_stream(spark: SparkSession, source: str, target: str, files_per_batch: int | None = None) -> DataFrame:
     """Streams raw orders from ``source`` into the store at ``target``; returns the stored table."""
     table = f"{target}/purchase_orders"
 
@@ -93,7 +99,7 @@ def stream_load_orders_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logistics_stream(
-    spark: SparkSession, source: str, target: str, shoppers: DataFrame, min_orders: int = 100, files_per_batch: int = 1
+    spark: SparkSession, source: str, target: str, shoppers: DataFrame, min_orders: int = 100, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keeps per-state scorecard totals as deltas: each changed order retracts
     its previous version's contribution and adds its new one. After every
@@ -156,7 +162,7 @@ def _from_events(df: DataFrame, spec) -> DataFrame:
     return df.select(*spec.column_names, raw_io.FILE_COL, raw_io.ROW_COL)
 
 
-def daily_counts_stream(spark: SparkSession, source: str, target: str, files_per_batch: int = 1) -> DataFrame:
+def daily_counts_stream(spark: SparkSession, source: str, target: str, files_per_batch: int | None = None) -> DataFrame:
     """Orders and payments as one union stream: each batch is merged into the two
     stored tables, and the counts are a query over them, so every pair counts once
     however the two tables interleave and a replaced row leaves no trace."""
@@ -187,7 +193,7 @@ def stream_daily_order_counts_job(spark: SparkSession, folder: str) -> DataFrame
 # Running seller sales from a stream of order lines.
 
 
-def seller_sales_stream(spark: SparkSession, source: str, target: str, files_per_batch: int = 1) -> DataFrame:
+def seller_sales_stream(spark: SparkSession, source: str, target: str, files_per_batch: int | None = None) -> DataFrame:
     """Merges each batch of lines into the stored table; sales are a query over it."""
     lines_path = f"{target}/purchase_lines"
 

@@ -67,12 +67,24 @@ def _hide_last_file(folder, name):
 def test_stream_load_orders_survives_restart(spark, split_folder, tmp_path):
     target = str(tmp_path / "orders")
     restore = _hide_last_file(split_folder, "purchase_orders")
-    jobs.load_orders_stream(spark, split_folder, target)
+    jobs.load_orders_stream(spark, split_folder, target, files_per_batch=1)
     restore()
-    again = jobs.load_orders_stream(spark, split_folder, target)
+    again = jobs.load_orders_stream(spark, split_folder, target, files_per_batch=1)
     assert rows(again) == rows(LoadedTables(spark, split_folder)["purchase_orders"])
 
 
+@pytest.mark.parametrize("size,batches", [(jobs.BYTES_PER_BATCH, 1), (1, 4)])
+def test_small_files_share_a_batch_of_bounded_size(spark, split_folder, tmp_path, monkeypatch, size, batches):
+    monkeypatch.setattr(jobs, "BYTES_PER_BATCH", size)
+    target = str(tmp_path / "orders")
+    got = jobs.load_orders_stream(spark, split_folder, target)
+    assert len(BatchStore(spark, f"{target}/purchase_orders/rows").batches()) == batches
+    assert rows(got) == rows(LoadedTables(spark, split_folder)["purchase_orders"])
+    # Every row is either in the table or quarantined once.
+    rejected = spark.read.option("basePath", f"{target}/purchase_orders/rejects").parquet(f"{target}/purchase_orders/rejects/batch=*")
+    assert got.count() + rejected.count() == spark.read.parquet(f"{split_folder}/purchase_orders.parquet").count()
+
+
 def _scorecard(spark, source, target, files_per_batch=1):
     shoppers = LoadedTables(spark, source)["shoppers"]
     return jobs.logistics_stream(spark, source, target, shoppers, min_orders=0, files_per_batch=files_per_batch)
@@ -94,7 +106,7 @@ def test_restarted_streams_end_like_uninterrupted_ones(spark, split_folder, tmp_
 
 def test_stream_logistics_matches_latest_orders(spark, split_folder, tmp_path):
     shoppers = LoadedTables(spark, split_folder)["shoppers"]
-    got = jobs.logistics_stream(spark, split_folder, str(tmp_path / "log"), shoppers, min_orders=0)
+    got = jobs.logistics_stream(spark, split_folder, str(tmp_path / "log"), shoppers, min_orders=0, files_per_batch=1)
     raw = raw_io.read_raw(spark, split_folder, "purchase_orders").where(
         F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
     )
@@ -114,7 +126,7 @@ def test_stream_logistics_equals_reference_sql(spark, data_root):
 
 
 def test_stream_daily_counts_match_batch(spark, split_folder, tmp_path):
-    got = jobs.daily_counts_stream(spark, split_folder, str(tmp_path / "daily"))
+    got = jobs.daily_counts_stream(spark, split_folder, str(tmp_path / "daily"), files_per_batch=1)
     t = LoadedTables(spark, split_folder)
     paid = t["payments"].groupBy("order_id").agg(F.sum("payment_value").alias("p"))
     want = (
@@ -130,7 +142,7 @@ def test_stream_daily_counts_match_batch(spark, split_folder, tmp_path):
 
 
 def test_stream_seller_sales_match_batch(spark, split_folder, tmp_path):
-    got = jobs.seller_sales_stream(spark, split_folder, str(tmp_path / "sellers"))
+    got = jobs.seller_sales_stream(spark, split_folder, str(tmp_path / "sellers"), files_per_batch=1)
     lines = LoadedTables(spark, split_folder)["purchase_lines"]
     want = lines.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("n_orders"),
