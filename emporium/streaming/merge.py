@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.operators.dedup import keep_first, keep_last
+from emporium.operators.quality import union_all
 from emporium.sources import raw as raw_io
 from emporium.sources.catalog import TableSpec
-from emporium.sources.loads import REJECT_DUPLICATE_KEY, reject_rows, load_dataframe
+from emporium.sources.loads import REJECT_DUPLICATE_KEY, REJECT_NULL_REQUIRED, by_required_columns, load_dataframe, reject_rows
 from emporium.streaming.store import BATCH_COL, BatchStore
 
 
@@ -25,6 +26,16 @@ def _rows_of(spark: SparkSession, table_path: str, spec: TableSpec) -> BatchStor
     return BatchStore(spark, f"{table_path}/rows", spec.key, T.StructType([*spec.schema().fields, *order]))
 
 
+#: Most keys that are sent to every task, so that the stored rows are not shuffled.
+BROADCAST_KEYS = 500_000
+
+
+def _stored_before(earlier: DataFrame, written: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of ``earlier`` whose key is in ``written`` too. They are usually few, so their keys are found first."""
+    again = written.select(key).join(earlier.select(key), key, "left_semi")
+    return earlier.join(F.broadcast(again) if again.count() <= BROADCAST_KEYS else again, key, "left_semi")
+
+
 def insert_new(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_path: str, batch_id: int) -> None:
     """Stores the first arrival of each key, whichever batch brings it.
 
@@ -32,27 +43,27 @@ def insert_new(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_pat
     arrived before the stored one of its key replaces it on the next read. Rows
     with a NULL required column and all later arrivals are quarantined with
     their reason; a row that is stored already changes nothing.
+
+    Earlier batches are compared by key and place alone; whole rows are looked up only for keys that come again.
     """
     table = _rows_of(spark, table_path, spec)
-    rejects = BatchStore(spark, f"{table_path}/rejects")
-    result = load_dataframe(batch, spec)
-    kept = result.kept_with_order
-    earlier = table.read(before=batch_id, near=kept)
-    reject_frames = [result.rejects]
+    key, place = list(spec.key), [raw_io.FILE_COL, raw_io.ROW_COL]
+    complete, incomplete = by_required_columns(batch, spec)
+    kept = load_dataframe(batch, spec).kept_with_order
+    earlier = table.read(before=batch_id, near=complete)
     if earlier is not None:
-        touched = earlier.drop(BATCH_COL).join(kept.select(*spec.key), list(spec.key), "left_semi").select(kept.columns)
-        stored = keep_first(touched, spec.key, raw_io.arrival_order())
-        compared = kept.join(stored.select(*spec.key, raw_io.arrival_order().alias("_stored")), list(spec.key), "left")
+        stored = earlier.groupBy(*key).agg(F.min(raw_io.arrival_order()).alias("_stored"))
         new = F.col("_stored").isNull() | (raw_io.arrival_order() < F.col("_stored"))
-        stale = compared.where(raw_io.arrival_order() > F.col("_stored")).select(kept.columns)
-        kept = compared.where(new).select(kept.columns)
-        replaced = stored.join(kept.select(*spec.key), list(spec.key), "left_semi").select(kept.columns)
-        reject_frames.append(reject_rows(stale.unionByName(replaced), spec, REJECT_DUPLICATE_KEY))
+        kept = kept.join(stored, key, "left").where(new).select(kept.columns)
     table.write(kept, batch_id)
-    all_rejects = reject_frames[0]
-    for r in reject_frames[1:]:
-        all_rejects = all_rejects.unionByName(r)
-    rejects.write(all_rejects, batch_id)
+
+    # What is not stored by now came too late.
+    late = complete.join(table.read(upto=batch_id, near=complete).select(place), place, "left_anti")
+    rejects = [reject_rows(incomplete, spec, REJECT_NULL_REQUIRED), reject_rows(late.select(batch.columns), spec, REJECT_DUPLICATE_KEY)]
+    if earlier is not None:
+        replaced = _stored_before(earlier, table.read_batch(batch_id), key)
+        rejects.append(reject_rows(keep_first(replaced.select(kept.columns), key, raw_io.arrival_order()), spec, REJECT_DUPLICATE_KEY))
+    BatchStore(spark, f"{table_path}/rejects").write(union_all(rejects), batch_id)
 
 
 def stored_rows(spark: SparkSession, table_path: str, spec: TableSpec) -> DataFrame | None:
@@ -86,12 +97,11 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_
         cleaned.where(~has_null), list(spec.key), F.struct(F.col(raw_io.FILE_COL), F.col(raw_io.ROW_COL))
     )
     table.write(latest, batch_id)
-    written = table.read(upto=batch_id).where(F.col(BATCH_COL) == batch_id)
+    written = table.read_batch(batch_id)
     earlier = table.read(before=batch_id, near=written)
     previous = None
     if earlier is not None:
-        touched = earlier.join(written.select(*spec.key), list(spec.key), "left_semi")
-        previous = latest_arrival(touched, list(spec.key))
+        previous = latest_arrival(_stored_before(earlier, written, list(spec.key)), list(spec.key))
         order = previous.select(*spec.key, raw_io.arrival_order().alias("_stored"))
         written = written.join(order, list(spec.key), "left").where(
             F.col("_stored").isNull() | (raw_io.arrival_order() > F.col("_stored"))

@@ -53,6 +53,10 @@ class BatchStore:
         else:
             df.write.mode("overwrite").parquet(path)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, with their ``batch`` column."""
+        return self._rows([batch_id]).drop(PART_COL)
+
     def read(self, before: int | None = None, upto: int | None = None, near: DataFrame | None = None) -> DataFrame | None:
         """All stored rows with their ``batch`` column; None when nothing is stored."""
         ids = self.batches()
@@ -62,13 +66,16 @@ class BatchStore:
             ids = [b for b in ids if b <= upto]
         if not ids:
             return None
+        rows = self._rows(ids)
+        if near is not None:  # at most PARTS numbers
+            parts = [r[0] for r in near.select(self._part()).distinct().collect()]
+            rows = rows.where(F.col(PART_COL).isin(parts))
+        return rows.drop(PART_COL)
+
+    def _rows(self, ids: list[int]) -> DataFrame:
         paths = [f"{self.path}/{BATCH_COL}={b}" for b in ids]
         reader = self.spark.read.option("basePath", self.path)
         if self.key:
             partitions = [T.StructField(BATCH_COL, T.LongType()), T.StructField(PART_COL, T.IntegerType())]
-            rows = reader.schema(T.StructType([*self.schema.fields, *partitions])).parquet(*paths)
-            if near is not None:  # at most PARTS numbers
-                parts = [r[0] for r in near.select(self._part()).distinct().collect()]
-                rows = rows.where(F.col(PART_COL).isin(parts))
-            return rows.drop(PART_COL)
+            return reader.schema(T.StructType([*self.schema.fields, *partitions])).parquet(*paths)
         return reader.parquet(*paths).withColumn(BATCH_COL, F.col(BATCH_COL).cast("long"))
