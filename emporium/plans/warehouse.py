@@ -84,8 +84,8 @@ def build_warehouse(spark: SparkSession, raw_folder: str, warehouse: str, report
     """
     before = find_version(spark, warehouse) or Version(warehouse.rstrip("/"))
     t = LoadedTables(spark, raw_folder)
-    # Each load's key shuffle runs once, into a staging folder this run makes;
-    # the link audit, the tables and the rejects all read the staged rows.
+    # Repeated keys are found once, into a staging folder this run makes; the link
+    # audit, the tables and the rejects then read the raw rows without a shuffle.
     staging = scratch_folder(spark, "build-staging")
     try:
         return _build_from_stage(spark, t, staging, raw_folder, before, report_only, database)

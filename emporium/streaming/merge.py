@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporium.llm.staging import small_side
 from emporium.operators.dedup import keep_first, keep_last
 from emporium.operators.quality import union_all
 from emporium.sources import raw as raw_io
@@ -26,14 +27,10 @@ def _rows_of(spark: SparkSession, table_path: str, spec: TableSpec) -> BatchStor
     return BatchStore(spark, f"{table_path}/rows", spec.key, T.StructType([*spec.schema().fields, *order]))
 
 
-#: Most keys that are sent to every task, so that the stored rows are not shuffled.
-BROADCAST_KEYS = 500_000
-
-
 def _stored_before(earlier: DataFrame, written: DataFrame, key: list[str]) -> DataFrame:
     """The rows of ``earlier`` whose key is in ``written`` too. They are usually few, so their keys are found first."""
     again = written.select(key).join(earlier.select(key), key, "left_semi")
-    return earlier.join(F.broadcast(again) if again.count() <= BROADCAST_KEYS else again, key, "left_semi")
+    return earlier.join(small_side(again), key, "left_semi")
 
 
 def insert_new(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_path: str, batch_id: int) -> None:

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from emporium.plans import delivery
 from emporium.sources.loads import LoadedTables, load_table
 
@@ -35,3 +37,14 @@ def test_review_scores_do_not_read_texts(spark, data_root):
     t = LoadedTables(spark, folder)
     narrow = t.columns("reviews", ["order_id", "review_score"]).collect()
     assert sorted(narrow, key=repr) == sorted(t["reviews"].select("order_id", "review_score").collect(), key=repr)
+
+
+@pytest.mark.parametrize("name", ["purchase_orders", "reviews"])
+def test_a_load_that_knows_the_repeated_keys_shuffles_no_rows(spark, data_root, tmp_path, name):
+    folder = f"{data_root}/odd"
+    staged, plain = LoadedTables(spark, folder), LoadedTables(spark, folder)
+    staged.stage(str(tmp_path), [name])
+    for part in ("kept", "rejects"):
+        got, want = getattr(staged.result(name), part), getattr(plain.result(name), part)
+        assert "Exchange hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+        assert got.count() == want.count() and got.exceptAll(want).isEmpty()
