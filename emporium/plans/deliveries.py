@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporium.llm.staging import small_side
 from emporium.operators import quality
 from emporium.plans.warehouse import REJECTS_TABLE, build_warehouse, write_new
 from emporium.session import remove_folder, run_concurrently, scratch_folder
@@ -27,6 +28,7 @@ from emporium.sources.loads import (
     LoadedTables,
     load_dataframe,
     reject_rows,
+    store_repeats,
 )
 from emporium.sources.versions import publish
 
@@ -54,14 +56,16 @@ def _mark_known(raw: DataFrame, spec: TableSpec, known: DataFrame) -> DataFrame:
     return marked.select(*raw.columns, (complete & F.col("_taken").isNotNull()).alias("_src_known"))
 
 
-def _new_rows(t: LoadedTables, raw_folder: str, spec: TableSpec, marked_path: str) -> tuple[DataFrame, DataFrame]:
+def _new_rows(t: LoadedTables, raw_folder: str, spec: TableSpec, scratch: str) -> tuple[DataFrame, DataFrame]:
     """(rows to add, rejected rows) of one table of a delivery to the warehouse ``t``."""
     raw = raw_io.read_raw(t.spark, raw_folder, spec.name)
     if spec.key:
-        _mark_known(raw, spec, _known_keys(t, spec)).write.parquet(marked_path)
-        marked = t.spark.read.parquet(marked_path)
-        raw = marked.drop("_src_known")
-        result = load_dataframe(marked.where("NOT _src_known").drop("_src_known"), spec)
+        # Keys alone are compared with the stored ones; the rows then only meet those taken.
+        taken = raw.select(*spec.key).join(_known_keys(t, spec), list(spec.key), "left_semi").distinct()
+        taken.write.parquet(f"{scratch}/taken")
+        marked = _mark_known(raw, spec, small_side(t.spark.read.schema(taken.schema).parquet(f"{scratch}/taken")))
+        new = marked.where("NOT _src_known").drop("_src_known")
+        result = load_dataframe(new, spec, store_repeats(new, spec, scratch))
         repeats = marked.where("_src_known").drop("_src_known")
         rejects = result.rejects.unionByName(reject_rows(repeats, spec, REJECT_DUPLICATE_KEY))
     else:
