@@ -86,3 +86,10 @@ def test_customer_clusters_cover_every_scored_person(spark, folder):
     assert clusters.select("customer_unique_id").distinct().count() == n
     sizes = [r["count"] for r in clusters.groupBy("cluster").count().collect()]
     assert len(sizes) == 5 and max(sizes) < 0.9 * n
+
+
+def test_models_train_on_stored_features(spark, data_root):
+    scored = models.low_review_classifier_job(spark, f"{data_root}/sf0.001")
+    # The tables were joined once, not again for each pass of the training.
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
