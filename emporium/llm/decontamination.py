@@ -15,6 +15,9 @@ Texts are read as overlapping passages with TF-IDF weights over hashed words
    word by word. It counts if the longest common subsequence with a stretch of about the
    item's length covers ``SURE`` of the item, or ``LIKELY`` of it and the item's answer
    is there too.
+5. Weights can miss an item whose heaviest words were changed. A stretch that holds
+   ``LIKELY`` of an item lacks few of its words, so it has some of the item's rarest ones.
+   Wherever there are enough of them, the stretch is compared too; no item is lost.
 
 Pieces are taken in groups of about ``PIECES_AT_ONCE``, each with its own latent space,
 so the size of a space is bounded however large the benchmark is. The corpus itself is
@@ -53,6 +56,11 @@ SIMILAR = 0.35
 CONTAINED = 0.4
 #: Part of a piece's weight that may lie outside its key words.
 NOT_KEY = 0.15
+#: Part of an item's words looked for beyond those that a match may lack. More of them
+#: leave fewer stretches to compare, but are more frequent words.
+RAREST = 0.15
+#: Meetings of a text's words with those of items that are counted at once, to bound memory.
+MEETINGS_AT_ONCE = 1 << 20
 SURE = 0.8
 LIKELY = 0.6
 
@@ -102,6 +110,17 @@ class Keys:
     part: np.ndarray  # of the piece's weight
 
 
+@dataclass
+class Rarest:
+    """The rarest words of items, in order of their features."""
+
+    first: np.ndarray  # for each feature, where its entries start in the next two
+    item: np.ndarray
+    times: np.ndarray  # that the item has it
+    least: np.ndarray  # of each item, how many of them are in any stretch that holds ``LIKELY`` of it
+    size: np.ndarray  # of each item, words of a stretch
+
+
 @dataclass
 class Pieces:
     """A group of pieces of benchmark items with their weights over the words they use."""
@@ -164,6 +183,23 @@ def _keys(features: list[np.ndarray], rare: np.ndarray) -> Keys:
     return Keys(len(features), first, keys[:, 1].astype(np.int64), keys[:, 2])
 
 
+def _rarest(items: list[list[int]], rare: np.ndarray) -> Rarest:
+    found, least = [], []
+    for i, words in enumerate(items):
+        word, times = np.unique(_feature(np.array(words, np.uint64)), return_counts=True)
+        order = np.argsort(-rare[word], kind="stable")
+        word, times = word[order], times[order]
+        may_lack = len(words) - int(np.ceil(LIKELY * len(words) - 1e-9))
+        wanted = min(len(words), may_lack + max(1, round(RAREST * len(words))))
+        n = int(np.searchsorted(np.cumsum(times), wanted)) + 1
+        found.append(np.column_stack([word[:n], np.full(n, i), times[:n]]))
+        least.append(times[:n].sum() - may_lack)
+    entries = np.concatenate(found)
+    entries = entries[np.argsort(entries[:, 0], kind="stable")]
+    first = np.searchsorted(entries[:, 0], np.arange(FEATURES + 1))
+    return Rarest(first, entries[:, 1], entries[:, 2], np.array(least), np.array([stretch_words(words) for words in items]))
+
+
 def _weigh(pieces: list[tuple], rare: np.ndarray) -> Pieces:
     ids, items, words, answers, features = map(list, zip(*pieces))
     used = np.unique(np.concatenate(features))
@@ -196,15 +232,46 @@ def _promising(words: Words, keys: Keys) -> tuple[np.ndarray, np.ndarray]:
     return start[inside], piece[inside]
 
 
-def _documents_for(keys: Keys, group_of: np.ndarray):
-    """The documents with a promising passage, once for each group that it may resemble a piece of."""
+def _possible(words: Words, rarest: Rarest):
+    """``(texts, items, words)``: items can only be in the two stretches of their texts that start at these words."""
+    feature = _feature(words.hashes)
+    entries = rarest.first[feature + 1] - rarest.first[feature]
+    before = np.concatenate([[0], np.cumsum(entries)])[words.first]
+    low = 0
+    while low < len(before) - 1:
+        high = max(low + 1, int(np.searchsorted(before, before[low] + MEETINGS_AT_ONCE, "right")) - 1)
+        at = np.flatnonzero(entries[words.first[low] : words.first[high]]) + words.first[low]
+        low, n = high, entries[at]
+        entry = np.arange(n.sum()) + np.repeat(rarest.first[feature[at]] - np.cumsum(n) + n, n)
+        text = np.repeat(np.searchsorted(words.first, at, "right") - 1, n)
+        item = rarest.item[entry]
+        # A word counts for the two stretches from its own stretch on and for those from the one before.
+        stretch = (np.repeat(at, n) - words.first[text]) // rarest.size[item]
+        text, item, word, times = (np.tile(c, 2) for c in (text, item, np.repeat(feature[at], n), rarest.times[entry]))
+        stretch = np.concatenate([stretch, stretch - 1])
+        order = np.lexsort((word, stretch, item, text))
+        text, item, stretch, word, times = (c[order] for c in (text, item, stretch, word, times))
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(stretch) != 0)
+        again = np.zeros(len(order), bool)
+        again[1:] = ~new[1:] & (np.diff(word) == 0)
+        held = np.bincount(np.cumsum(new) - 1, np.where(again, 0, times))
+        text, item, stretch = text[new], item[new], stretch[new]
+        enough = (held >= rarest.least[item]) & (stretch >= 0)
+        yield text[enough], item[enough], (stretch * rarest.size[item])[enough]
+
+
+def _documents_for(keys: Keys, group_of: np.ndarray, rarest: Rarest, group_of_item: np.ndarray):
+    """The documents with a promising passage or a possible item, once for each group that it may belong to."""
 
     def run(batches):
         for batch in batches:
             for part in parts(batch):
                 words = words_of(part.column("text"), lower=True)
                 start, piece = _promising(words, keys)
-                pairs = np.unique(np.column_stack([np.searchsorted(words.first, start, "right") - 1, group_of[piece]]), axis=0)
+                pairs = [np.column_stack([np.searchsorted(words.first, start, "right") - 1, group_of[piece]])]
+                pairs += [np.column_stack([text, group_of_item[item]]) for text, item, _ in _possible(words, rarest)]
+                pairs = np.unique(np.concatenate(pairs), axis=0)
                 for at in range(0, len(pairs), 256):
                     text, group = pairs[at : at + 256].T
                     yield pa.RecordBatch.from_arrays(
@@ -215,11 +282,15 @@ def _documents_for(keys: Keys, group_of: np.ndarray):
     return run
 
 
-def _passages(words: Words, pieces: Pieces):
-    """First words of passages that may resemble a piece, their weights over the pieces' words, and the lengths of their whole vectors."""
-    promising = np.unique(_promising(words, pieces.keys)[0])
-    for at in range(0, len(promising), 1024):
-        start = promising[at : at + 1024]
+def _passages(words: Words, pieces: Pieces, starts: np.ndarray | None = None):
+    """First words of passages, their weights over the pieces' words, and the lengths of their whole vectors.
+
+    Without ``starts``, these are the passages that may resemble a piece.
+    """
+    if starts is None:
+        starts = np.unique(_promising(words, pieces.keys)[0])
+    for at in range(0, len(starts), 1024):
+        start = starts[at : at + 1024]
         end = np.minimum(start + PASSAGE_WORDS, words.first[np.searchsorted(words.first, start, "right")])
         weights = np.zeros((len(start), pieces.weights.shape[1]), np.float32)
         length = np.ones((len(start), 1), np.float32)
@@ -263,25 +334,53 @@ def common_subsequence(item: list[int], text: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
-def overlap(item: list[int], answer: set[int], text: list[int]) -> tuple[float, bool]:
-    """Best share of the item found in a stretch of about its length, and whether the answer is there."""
-    size = len(item) + len(item) // 4
-    best = (0.0, False)
+def stretch_words(item: list[int]) -> int:
+    return len(item) + len(item) // 4
+
+
+def overlap(item: list[int], answer: set[int], text: list[int]) -> float:
+    """Largest share of the item found in a stretch of about its length that counts as holding it; 0 if none does."""
+    size, best = stretch_words(item), 0.0
     for at in range(0, max(1, len(text) - size + 1 + len(item) // 4), max(1, len(item) // 4)):
         part = text[at : at + size]
         share = common_subsequence(item, part) / len(item)
-        if share > best[0]:
-            best = (share, 2 * len(answer.intersection(part)) >= len(answer))
+        if share > best and (share >= SURE or share >= LIKELY and 2 * len(answer.intersection(part)) >= len(answer)):
+            best = share
     return best
 
 
 def _matches(pieces: Pieces, basis: np.ndarray):
     known = pieces.weights @ basis
     length = np.maximum(np.linalg.norm(known, axis=1), 1e-9)
+    first_piece = np.unique(pieces.items, return_index=True)[1]
+    rarest = _rarest([pieces.words[j] for j in first_piece], pieces.rare)
+
+    def missed(words: Words, seen: set[tuple[int, int]]):
+        """As ``found``, for the items that are in a text but not among ``seen``."""
+        for texts, items, lows in _possible(words, rarest):
+            for text, j, low in zip(texts.tolist(), first_piece[items].tolist(), lows.tolist()):
+                item = pieces.words[j]
+                if (text, pieces.items[j]) in seen:
+                    continue
+                # Stretches start at the same words as if the whole text were compared.
+                start = low + -low % max(1, len(item) // 4)
+                first, last = words.first[text], words.first[text + 1]
+                around = words.hashes[first + start : min(first + low + 2 * stretch_words(item), last)].tolist()
+                present = set(around)
+                if sum(w in present for w in item) / len(item) < LIKELY:
+                    continue
+                share = overlap(item, pieces.answers[j], around)
+                if share:
+                    starts = np.arange(first + start, first + start + len(around), STEP_WORDS)
+                    own = np.flatnonzero(np.array(pieces.items) == pieces.items[j])
+                    near = [(x @ basis @ known[own].T / whole / length[own]).max(axis=1) for _, x, whole in _passages(words, pieces, starts)]
+                    near = np.concatenate(near)
+                    best = int(np.argmax(near))
+                    yield text, pieces.ids[j], float(near[best]), share, int(starts[best] - first)
 
     def found(words: Words):
         """``(text, item, cosine, overlap, word)`` of each passage that is part of an item."""
-        compared = {}
+        compared, seen = {}, set()
         for start, x, own in _passages(words, pieces):
             product = x @ basis @ known.T
             cosine = product / own / length
@@ -299,9 +398,11 @@ def _matches(pieces: Pieces, basis: np.ndarray):
                     high = low + stretch - STEP_WORDS + PASSAGE_WORDS + n
                     around = words.hashes[first + max(0, low - n) : min(first + high, last)]
                     compared[key] = overlap(item, pieces.answers[j], around.tolist())
-                share, answered = compared[key]
-                if share >= SURE or share >= LIKELY and answered:
+                share = compared[key]
+                if share:
+                    seen.add((int(text[i]), pieces.items[j]))
                     yield text[i], pieces.ids[j], float(cosine[i, j]), share, word
+        yield from missed(words, seen)
 
     def run(batches):
         for batch in batches:
@@ -347,7 +448,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             continue
         groups = max(1, round(len(pieces) / PIECES_AT_ONCE))
         group_of = np.arange(len(pieces)) * groups // len(pieces)
-        near = stage.table(docs.mapInArrow(_documents_for(_keys([f for *_, f in pieces], rare), group_of), "group int, doc_id long, text string"), "near-benchmark")
+        first_piece = np.unique([item for _, item, *_ in pieces], return_index=True)[1]
+        rarest = _rarest([pieces[j][2] for j in first_piece], rare)
+        pick = _documents_for(_keys([f for *_, f in pieces], rare), group_of, rarest, group_of[first_piece])
+        near = stage.table(docs.mapInArrow(pick, "group int, doc_id long, text string"), "near-benchmark")
         matches = []
         for g in range(groups):
             own, weighed = near.where(F.col("group") == g), _weigh([pieces[i] for i in np.flatnonzero(group_of == g)], rare)

@@ -56,6 +56,26 @@ def test_long_benchmark_items_are_found_word_for_word_and_edited(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, benchmark).collect()} == want
 
 
+def test_items_whose_rarest_words_were_changed_are_found(spark):
+    rng = random.Random(15)
+    common, rare = [f"word{i}" for i in range(60)], [f"term{i}" for i in range(4000)]
+    rows, items, want = [], [], set()
+    for i, n in enumerate([5, 11, 24, 40, 40, 60, 130, 300]):
+        item = [rng.choice(common) for _ in range(n)]
+        for at in range(0, n, 6):  # a sixth of the words carries nearly all of the weight
+            item[at] = rare.pop()
+        items.append((i, " ".join(item), " ".join(item[1:3])))
+        edited = [f"new{i}-{at}" if at % 6 == 0 else w for at, w in enumerate(item)]
+        rows.append((i, " ".join([rng.choice(rare) for _ in range(37)] + edited + [rng.choice(rare) for _ in range(90)])))
+        want.add((i, i))
+    rows += [(i, " ".join(rng.choice(common if rng.random() < 0.5 else rare) for _ in range(200))) for i in range(100, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    got = benchmark_matches(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got if r.doc_id < 100} >= want
+    assert all(0.6 <= r.overlap < 0.9 and 0 <= r.word < 600 for r in got)
+
+
 def test_texts_that_share_an_id_or_have_none_are_items_of_their_own(spark):
     rng = random.Random(12)
     texts = [" ".join(f"term{rng.randint(0, 5000)}" for _ in range(30)) for _ in range(700)]  # several groups of pieces
