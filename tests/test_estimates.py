@@ -93,3 +93,8 @@ def test_models_train_on_stored_features(spark, data_root):
     # The tables were joined once, not again for each pass of the training.
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_clusters_are_learned_from_stored_metrics(spark, data_root):
+    clusters = models.customer_clusters_job(spark, f"{data_root}/sf0.001")
+    assert clusters.inputFiles() and not any("purchase_orders" in f for f in clusters.inputFiles())
