@@ -179,22 +179,40 @@ REPORT_KEYS = {
 }
 
 
+def _numbers(report: DataFrame) -> list[str]:
+    return [f.name for f in report.schema.fields if isinstance(f.dataType, T.NumericType)]
+
+
 def _figures(name: str, report: DataFrame) -> DataFrame:
-    key = REPORT_KEYS[name]
-    numbers = [f.name for f in report.schema.fields if isinstance(f.dataType, T.NumericType)]
+    key, numbers = REPORT_KEYS[name], _numbers(report)
     long = report.select(key, *[F.col(c).cast("double").alias(c) for c in numbers]).unpivot(key, numbers, "measure", "value")
     return long.select(F.lit(name).alias("report_name"), F.col(key).alias("row_key"), "measure", "value")
 
 
+def _write_reports(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
+    """Computes the four reports and returns them as stored under ``root``."""
+
+    def write(name: str, report: DataFrame) -> DataFrame:
+        return spark.read.parquet(write_table(report, root, name))
+
+    def write_segments() -> None:
+        # Persons are scored once; their distribution is counted from the stored report.
+        segments = write("rfm_segments", REPORTS["rfm_segments"](spark, folder))
+        write("rfm_segment_distribution", rfm.rfm_segment_distribution(segments))
+
+    others = [n for n in REPORTS if not n.startswith("rfm_")]
+    run_concurrently([write_segments, *[lambda n=n: write(n, REPORTS[n](spark, folder)) for n in others]])
+    return {n: spark.read.parquet(f"{root}/{n}") for n in REPORTS}
+
+
 def store_reports(spark: SparkSession, warehouse: str) -> DataFrame:
     """Computes the four reports from a built warehouse and stores them beside its tables.
 
     A rerun replaces them. Returns their figures in long form: report, row key,
     name of the numeric column and its value.
     """
-    root = f"{warehouse.rstrip('/')}/{REPORTS_FOLDER}"
-    run_concurrently([lambda n=n, j=j: _write(j(spark, warehouse), f"{root}/{n}") for n, j in REPORTS.items()])
-    return quality.union_all([_figures(n, spark.read.parquet(f"{root}/{n}")) for n in REPORTS])
+    stored = _write_reports(spark, warehouse, f"{warehouse.rstrip('/')}/{REPORTS_FOLDER}")
+    return quality.union_all([_figures(n, report) for n, report in stored.items()])
 
 
 def report_changes(spark: SparkSession, before: str, after: str) -> DataFrame:
@@ -204,20 +222,16 @@ def report_changes(spark: SparkSession, before: str, after: str) -> DataFrame:
     reports can be run on. A figure that one of them lacks is NULL there; a NULL row key
     only meets a NULL one.
     """
+    old, new = [_write_reports(spark, folder, scratch_folder(spark, "reports")) for folder in (before, after)]
     changes = []
-    for name, job in REPORTS.items():
-        old = _figures(name, job(spark, before)).withColumnRenamed("value", "value_before")
-        new = _figures(name, job(spark, after)).withColumnRenamed("value", "value_after")
-        same = F.lit(True)
-        for c in ("row_key", "measure"):
-            same = same & F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
-        both = old.alias("old").join(new.alias("new"), same, "full_outer")
-        changes.append(
-            both.where(~F.col("value_before").eqNullSafe(F.col("value_after"))).select(
-                F.lit(name).alias("report_name"), F.coalesce("old.row_key", "new.row_key").alias("row_key"),
-                F.coalesce("old.measure", "new.measure").alias("measure"), "value_before", "value_after",
-            )
-        )
+    for name, key in REPORT_KEYS.items():
+        # Whole report rows meet, each once, and are then taken apart into figures.
+        both = old[name].alias("old").join(new[name].alias("new"), F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")), "full_outer")
+        value = lambda side, c: F.col(f"{side}.{c}").cast("double").alias(f"value_{'before' if side == 'old' else 'after'}")
+        figures = F.array(*[F.struct(F.lit(c).alias("measure"), value("old", c), value("new", c)) for c in _numbers(old[name])])
+        changed = F.filter(figures, lambda f: ~f["value_before"].eqNullSafe(f["value_after"]))
+        row_key = F.coalesce(f"old.{key}", f"new.{key}").alias("row_key")
+        changes.append(both.select(F.lit(name).alias("report_name"), row_key, F.inline(changed)))
     return quality.union_all(changes)
 
 

@@ -79,3 +79,11 @@ def test_reports_from_a_warehouse_equal_those_from_raw_data(spark, data_root, tm
         assert sorted(map(tuple, stored), key=repr) == sorted(map(tuple, job(spark, folder).collect()), key=repr), name
         assert any(f[0] == name for f in figures) == bool(stored)
     assert sorted(map(tuple, warehouse.store_reports(spark, built).collect()), key=repr) == figures
+
+
+def test_reports_score_persons_once_a_version(spark, data_root, monkeypatch):
+    scored, score = [], warehouse.rfm.rfm_scores_job
+    monkeypatch.setattr(warehouse.rfm, "rfm_scores_job", lambda *a: scored.append(a) or score(*a))
+    folder = f"{data_root}/sf0.001"
+    assert warehouse.report_changes(spark, folder, folder).collect() == []
+    assert len(scored) == 2
