@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emporium.llm.staging import Staging
 from emporium.operators.quality import dimension_backfill
 from emporium.plans import rfm
 from emporium.plans.delivery import DELIVERY_METRICS_SELECT, delivery_metrics
 from emporium.plans.sales import DELIVERED, lines_with_category
+from emporium.session import scratch_folder
 from emporium.sources.load_sql import with_loaded
 from emporium.sources.loads import LoadedTables
 
@@ -95,12 +97,15 @@ def second_order_curve_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def at_risk_buyers_job(spark: SparkSession, folder: str) -> DataFrame:
     t = LoadedTables(spark, folder)
-    paid = rfm.paid_delivered_orders(t["purchase_orders"], t["shoppers"], t["payments"])
+    if not t.is_warehouse:
+        t.stage(scratch_folder(spark, "repeats"), ["purchase_orders", "shoppers", "payments", "purchase_lines", "reviews"])
+    # Stored once: the segments, the last orders and the favourite categories all come from them.
+    paid = Staging(spark).table(rfm.paid_delivered_orders(t["purchase_orders"], t["shoppers"], t["payments"]), "paid-orders")
     segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_base(paid), t["purchase_orders"]))
     lookup = dimension_backfill(t["products"], t["category_translation"])
     return at_risk_buyers(
         segments, paid, delivery_metrics(t["purchase_orders"], t["shoppers"]),
-        lines_with_category(t["purchase_lines"], t["products"], lookup), t.columns("reviews", ["order_id", "review_score"]),
+        lines_with_category(t.columns("purchase_lines", ["order_id", "product_id", "price"]), t["products"], lookup), t.columns("reviews", ["order_id", "review_score"]),
     )
 
 

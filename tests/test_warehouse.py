@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from emporium.plans import audits, warehouse
+from emporium.plans import audits, warehouse, winback
 from emporium.sources.catalog import TABLES
 from emporium.sources.loads import LoadedTables
 
@@ -87,3 +87,8 @@ def test_reports_score_persons_once_a_version(spark, data_root, monkeypatch):
     folder = f"{data_root}/sf0.001"
     assert warehouse.report_changes(spark, folder, folder).collect() == []
     assert len(scored) == 2
+
+
+def test_at_risk_buyers_read_payments_once(spark, data_root):
+    buyers = winback.at_risk_buyers_job(spark, f"{data_root}/sf0.001")
+    assert buyers.inputFiles() and not any("payments.parquet" in f for f in buyers.inputFiles())
