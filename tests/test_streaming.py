@@ -220,3 +220,9 @@ def test_a_batch_reads_only_the_parts_of_its_keys(spark, tmp_path):
     assert near.where("id = 'key7'").count() == 1 and near.count() < 2000 * 5 / PARTS
     plan = near._jdf.queryExecution().executedPlan().toString()
     assert "part#" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+def test_arrival_positions_do_not_shuffle_rows(spark, data_root):
+    raw = raw_io.with_positions(raw_io.read_raw(spark, f"{data_root}/odd", "purchase_lines"))
+    plan = raw._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
