@@ -129,7 +129,9 @@ def logistics_stream(
 def stream_logistics_performance_job(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "stream-logistics")
     # Loaded once: every batch looks up buyers.
-    LoadedTables(spark, folder).columns("shoppers", ["customer_id", "customer_state"]).write.parquet(f"{target}/shoppers")
+    loaded = LoadedTables(spark, folder)
+    loaded.stage(f"{target}/repeats", ["shoppers"])
+    loaded.columns("shoppers", ["customer_id", "customer_state"]).write.parquet(f"{target}/shoppers")
     return logistics_stream(spark, folder, target, spark.read.parquet(f"{target}/shoppers"))
 
 

@@ -13,12 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.llm.staging import small_side
+from emporium.llm.staging import Staging, small_side
 from emporium.operators.dedup import keep_first, keep_last
 from emporium.operators.quality import union_all
+from emporium.session import scratch_folder
 from emporium.sources import raw as raw_io
 from emporium.sources.catalog import TableSpec
-from emporium.sources.loads import REJECT_DUPLICATE_KEY, REJECT_NULL_REQUIRED, by_required_columns, load_dataframe, reject_rows
+from emporium.sources.loads import (
+    REJECT_DUPLICATE_KEY,
+    REJECT_NULL_REQUIRED,
+    by_required_columns,
+    load_dataframe,
+    reject_rows,
+    split_arrivals,
+    store_repeats,
+)
 from emporium.streaming.store import BATCH_COL, BatchStore
 
 
@@ -27,10 +36,28 @@ def _rows_of(spark: SparkSession, table_path: str, spec: TableSpec) -> BatchStor
     return BatchStore(spark, f"{table_path}/rows", spec.key, T.StructType([*spec.schema().fields, *order]))
 
 
-def _stored_before(earlier: DataFrame, written: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of ``earlier`` whose key is in ``written`` too. They are usually few, so their keys are found first."""
-    again = written.select(key).join(earlier.select(key), key, "left_semi")
-    return earlier.join(small_side(again), key, "left_semi")
+def _repeats(batch: DataFrame, earlier: DataFrame | None, key: list[str], store: BatchStore, batch_id: int, pick) -> DataFrame:
+    """Keys that several rows of ``batch`` share or that are in ``earlier`` too.
+
+    Each comes with the place that ``pick`` (``F.min`` or ``F.max``) takes of its rows in the batch
+    (``_in_batch``) and in ``earlier`` (``_stored``, NULL if it is not there).
+
+    All rows meet by a hash of their key alone, which is much shorter than a row. What repeats is usually
+    little; it is kept in ``store``, so that the batch's rows need no shuffle to find it.
+    """
+    place = raw_io.arrival_order()
+    nowhere = F.lit(None).cast(T.StructType([T.StructField(raw_io.FILE_COL, T.StringType()), T.StructField(raw_io.ROW_COL, T.LongType())]))
+    rows = batch.select(*key, place.alias("_in_batch"), nowhere.alias("_stored"))
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select(*key, nowhere.alias("_in_batch"), place.alias("_stored")))
+    rows = rows.withColumn("_hash", F.xxhash64(*key))
+    counts = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows"), F.count("_in_batch").alias("_new"))
+    stage = Staging(store.spark)
+    hashes = stage.table(counts.where("_rows > 1 AND _new > 0").select("_hash"), "repeated-keys")
+    places = rows.join(small_side(hashes), "_hash", "left_semi").groupBy(*key)
+    store.write(places.agg(*[pick(c).alias(c) for c in ("_in_batch", "_stored")]).where("_in_batch IS NOT NULL"), batch_id)
+    stage.drop(hashes)
+    return small_side(store.read_batch(batch_id).drop(BATCH_COL))
 
 
 def insert_new(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_path: str, batch_id: int) -> None:
@@ -41,32 +68,42 @@ def insert_new(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_pat
     with a NULL required column and all later arrivals are quarantined with
     their reason; a row that is stored already changes nothing.
 
-    Earlier batches are compared by key and place alone; whole rows are looked up only for keys that come again.
+    Batches are compared by key alone; whole rows are looked up only for keys that come again.
     """
     table = _rows_of(spark, table_path, spec)
-    key, place = list(spec.key), [raw_io.FILE_COL, raw_io.ROW_COL]
+    key, place, here = list(spec.key), [raw_io.FILE_COL, raw_io.ROW_COL], raw_io.arrival_order()
     complete, incomplete = by_required_columns(batch, spec)
-    kept = load_dataframe(batch, spec).kept_with_order
     earlier = table.read(before=batch_id, near=complete)
+    repeats = _repeats(complete, earlier, key, BatchStore(spark, f"{table_path}/repeats"), batch_id, F.min)
+    before_stored = F.col("_stored").isNull() | (here < F.col("_stored"))
+    kept = load_dataframe(batch, spec, repeats.withColumnRenamed("_in_batch", "_first")).kept_with_order
     if earlier is not None:
-        stored = earlier.groupBy(*key).agg(F.min(raw_io.arrival_order()).alias("_stored"))
-        new = F.col("_stored").isNull() | (raw_io.arrival_order() < F.col("_stored"))
-        kept = kept.join(stored, key, "left").where(new).select(kept.columns)
+        kept = kept.join(repeats, key, "left").where(before_stored).select(kept.columns)
     table.write(kept, batch_id)
 
     # What is not stored by now came too late.
-    late = complete.join(table.read(upto=batch_id, near=complete).select(place), place, "left_anti")
-    rejects = [reject_rows(incomplete, spec, REJECT_NULL_REQUIRED), reject_rows(late.select(batch.columns), spec, REJECT_DUPLICATE_KEY)]
+    late = complete.join(repeats, key).where((here != F.col("_in_batch")) | ~before_stored).select(batch.columns)
+    rejects = [reject_rows(incomplete, spec, REJECT_NULL_REQUIRED)]
     if earlier is not None:
-        replaced = _stored_before(earlier, table.read_batch(batch_id), key)
-        rejects.append(reject_rows(keep_first(replaced.select(kept.columns), key, raw_io.arrival_order()), spec, REJECT_DUPLICATE_KEY))
+        again = earlier.join(repeats, key)
+        # Not an anti join: Spark would run that before the join above, on all rows of the batch.
+        known = again.select(*place, F.lit(True).alias("_known"))
+        late = late.join(known, place, "left").where("_known IS NULL").select(batch.columns)
+        replaced = again.where((here == F.col("_stored")) & (F.col("_in_batch") < F.col("_stored")))
+        rejects.append(reject_rows(keep_first(replaced.select(kept.columns), key, here), spec, REJECT_DUPLICATE_KEY))
+    rejects.append(reject_rows(late, spec, REJECT_DUPLICATE_KEY))
     BatchStore(spark, f"{table_path}/rejects").write(union_all(rejects), batch_id)
 
 
 def stored_rows(spark: SparkSession, table_path: str, spec: TableSpec) -> DataFrame | None:
     """The stored table of an insert-only store, in the table's own columns."""
-    rows = _rows_of(spark, table_path, spec).read()
-    return None if rows is None else keep_first(rows, spec.key, raw_io.arrival_order()).select(spec.column_names)
+    table = _rows_of(spark, table_path, spec)
+    rows = table.read()
+    if rows is not None and len(table.batches()) > 1:  # one batch has each key once
+        order = F.struct(raw_io.FILE_COL, raw_io.ROW_COL, BATCH_COL)
+        repeats = store_repeats(rows, spec, scratch_folder(spark, "stored-keys"), order)
+        rows = split_arrivals(rows, spec.key, repeats, order)[0]
+    return None if rows is None else rows.select(spec.column_names)
 
 
 def latest_arrival(df: DataFrame, key: list[str]) -> DataFrame:
@@ -90,21 +127,18 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_
     rejects.write(
         reject_rows(batch.where(has_null), spec, "null_required"), batch_id
     )
-    latest = keep_last(
-        cleaned.where(~has_null), list(spec.key), F.struct(F.col(raw_io.FILE_COL), F.col(raw_io.ROW_COL))
-    )
-    table.write(latest, batch_id)
+    complete, key, here = cleaned.where(~has_null), list(spec.key), raw_io.arrival_order()
+    earlier = table.read(before=batch_id, near=complete)
+    repeats = _repeats(complete, earlier, key, BatchStore(spark, f"{table_path}/repeats"), batch_id, F.max)
+    latest = complete.join(repeats, key, "left").where(F.col("_in_batch").isNull() | (here == F.col("_in_batch")))
+    table.write(latest.select(complete.columns), batch_id)
     written = table.read_batch(batch_id)
-    earlier = table.read(before=batch_id, near=written)
-    previous = None
-    if earlier is not None:
-        previous = latest_arrival(_stored_before(earlier, written, list(spec.key)), list(spec.key))
-        order = previous.select(*spec.key, raw_io.arrival_order().alias("_stored"))
-        written = written.join(order, list(spec.key), "left").where(
-            F.col("_stored").isNull() | (raw_io.arrival_order() > F.col("_stored"))
-        ).drop("_stored")
-        previous = previous.join(written.select(*spec.key), list(spec.key), "left_semi")
-    return written, previous
+    if earlier is None:
+        return written, None
+    current = written.join(repeats, key, "left").where(F.col("_stored").isNull() | (here > F.col("_stored")))
+    replaced = earlier.join(repeats, key).where((here == F.col("_stored")) & (F.col("_in_batch") > F.col("_stored")))
+    # A batch that came twice is stored twice.
+    return current.select(written.columns), latest_arrival(replaced.select(earlier.columns), key)
 
 
 def current_rows(spark: SparkSession, table_path: str, spec: TableSpec) -> DataFrame | None:

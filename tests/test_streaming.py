@@ -15,7 +15,7 @@ from compare import assert_same
 from emporium.operators.dedup import keep_last
 from emporium.plans import delivery
 from emporium.sources import raw as raw_io
-from emporium.sources.catalog import PURCHASE_ORDERS
+from emporium.sources.catalog import PURCHASE_LINES, PURCHASE_ORDERS
 from emporium.sources.loads import LoadedTables
 from emporium.streaming import append_lines, current_orders, jobs, upsert_orders
 from emporium.streaming.store import PARTS, BatchStore
@@ -222,6 +222,26 @@ def test_a_batch_reads_only_the_parts_of_its_keys(spark, tmp_path):
     assert "part#" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
 
 
+def test_merging_a_batch_shuffles_keys_not_rows(spark, tmp_path, monkeypatch):
+    # Made-up lines: one key comes again in its own batch and one in the next, before the stored row's place.
+    schema = T.StructType([*PURCHASE_LINES.schema().fields, T.StructField(raw_io.FILE_COL, T.StringType()), T.StructField(raw_io.ROW_COL, T.LongType())])
+    line = lambda order, product, file, row: (order, 1, product, "s", None, None, None, file, row)
+    batches = [
+        [line("a", "kept", "f2", 0), line("a", "late", "f2", 1), line("b", "replaced", "f2", 2), line("c", "kept", "f2", 3)],
+        [line("b", "kept", "f1", 0), line("d", "kept", "f1", 1), line("c", "late", "f3", 0), line("c", "kept", "f2", 3)],
+    ]
+    written = []
+    plain = BatchStore.write
+    monkeypatch.setattr(BatchStore, "write", lambda store, df, batch_id: (written.append((store.path, df)), plain(store, df, batch_id))[1])
+    for i, batch in enumerate(batches):
+        got = append_lines(spark, spark.createDataFrame(batch, schema), str(tmp_path), i)
+    assert sorted((r.order_id, r.product_id) for r in got.collect()) == [(o, "kept") for o in "abcd"]
+    rejected = [r.key_value for path, df in written if path.endswith("/rejects") for r in df.collect()]
+    assert sorted(rejected) == ["a|1", "b|1", "c|1"]
+    stored = [df._jdf.queryExecution().executedPlan().toString() for path, df in written if path.endswith("/rows")]
+    assert len(stored) == 2 and not any("Exchange hashpartitioning" in plan for plan in stored)
+
+
 def test_arrival_positions_do_not_shuffle_rows(spark, data_root):
     raw = raw_io.with_positions(raw_io.read_raw(spark, f"{data_root}/odd", "purchase_lines"))
     plan = raw._jdf.queryExecution().executedPlan().toString()
