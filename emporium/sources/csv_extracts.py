@@ -7,10 +7,9 @@ that file is read in multi-line mode (such a file is not split across tasks,
 every other file is; ask for a large review extract as many files). ``\\N`` marks NULL, as in bulk-load files.
 
 The loads read Parquet: column pruning and filter pushdown only pay off on a
-columnar copy, and Parquet records each row's place in its file. The
-conversion therefore sorts rows by (file, split start, row within split),
-a distributed range sort, so the Parquet part files hold the rows in the
-order they arrived and the loads' "first arrival wins" rule still holds.
+columnar copy. The copy stores each row's place in the CSV files beside the row
+(see ``emporium.sources.raw``), so the loads' "first arrival wins" rule still holds
+although rows are written where they are read, neither sorted nor shuffled.
 """
 
 from __future__ import annotations
@@ -20,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.session import run_concurrently
+from emporium.sources import raw as raw_io
 from emporium.sources.catalog import REVIEWS, TABLES, TableSpec
 
 NULL_MARKER = "\\N"
-_ORDER = ("_csv_file", "_csv_block", "_csv_row")
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -31,7 +30,7 @@ def csv_path(folder: str, name: str) -> str:
 
 
 def read_csv_extract(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """One CSV extract as a DataFrame of the table's raw types, with order columns.
+    """One CSV extract as a DataFrame of the table's raw types, with arrival-order columns.
 
     Fields are read as text and converted with ``try_cast``: a value that does
     not convert becomes NULL instead of failing the read, and the load's
@@ -56,11 +55,12 @@ def read_csv_extract(spark: SparkSession, path: str, spec: TableSpec) -> DataFra
         else:
             c = c.try_cast(field.dataType)
         typed.append(c.alias(field.name))
+    # A large file is read in blocks, each by one task. A path holds no plain blank, so longer names still sort later.
+    block = F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")
     return df.select(
         *typed,
-        F.col("_metadata.file_path").alias(_ORDER[0]),
-        F.col("_metadata.file_block_start").alias(_ORDER[1]),
-        F.monotonically_increasing_id().alias(_ORDER[2]),
+        F.concat_ws(" ", "_metadata.file_path", block).alias(raw_io.FILE_COL),
+        F.monotonically_increasing_id().alias(raw_io.ROW_COL),
     )
 
 
@@ -74,7 +74,7 @@ def convert_csv_extracts(spark: SparkSession, csv_folder: str, parquet_folder: s
 
     def convert(name: str) -> None:
         df = read_csv_extract(spark, csv_path(csv_folder, name), TABLES[name])
-        df.orderBy(*_ORDER).drop(*_ORDER).write.mode("overwrite").parquet(written[name])
+        df.write.mode("overwrite").option("compression", raw_io.COMPRESSION).parquet(written[name])
 
     run_concurrently([lambda n=n: convert(n) for n in written])
     return written

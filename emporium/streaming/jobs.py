@@ -47,16 +47,8 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     """Raw table ``name`` as a stream of files, with arrival-order columns."""
     schema = spark.read.parquet(raw_io.table_path(folder, name)).schema
     limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return (
-        spark.readStream.schema(schema)
-        .option(*limit)
-        .parquet(stream_source_path(spark, folder, name))
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias(raw_io.FILE_COL),
-            F.col("_metadata.row_index").alias(raw_io.ROW_COL),
-        )
-    )
+    files = spark.readStream.schema(schema).option(*limit).parquet(stream_source_path(spark, folder, name))
+    return raw_io.with_order_columns(files)
 
 
 def _stored_or_empty(spark: SparkSession, table_path: str, spec: TableSpec) -> DataFrame:

@@ -3,6 +3,7 @@
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from emporium.sources import raw as raw_io
@@ -67,6 +68,33 @@ def test_loads_agree_after_conversion(spark, converted):
         assert sorted(map(tuple, a[name].collect()), key=repr) == sorted(map(tuple, b[name].collect()), key=repr), name
 
 
+@pytest.mark.parametrize("largest_block", [1 << 27, 40])
+def test_conversion_keeps_order_without_a_shuffle(spark, tmp_path, monkeypatch, largest_block):
+    # Made-up lines in three files, read all by one task or each in several blocks.
+    folder = tmp_path / "csv" / "payments.csv"
+    folder.mkdir(parents=True)
+    orders = [f"o{i:02d}" for i in (5, 3, 9, 1, 7, 2, 8, 0, 6)]
+    for i in range(3):
+        lines = [f'"{o}",1,"boleto",1,10.00' for o in orders[3 * i : 3 * i + 3]]
+        (folder / f"part-{i}.csv").write_text("\n".join(["order_id,payment_sequential,payment_type,payment_installments,payment_value", *lines, ""]))
+    for key, value in {"maxPartitionBytes": largest_block, "openCostInBytes": 0, "minPartitionNum": 1}.items():
+        spark.conf.set(f"spark.sql.files.{key}", value)
+    plans = []
+    plain = DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda w, *a, **k: (plans.append(w._df._jdf.queryExecution().executedPlan().toString()), plain(w, *a, **k))[1]
+    )
+    try:
+        convert_csv_extracts(spark, str(tmp_path / "csv"), str(tmp_path / "out"), names=["payments"])
+    finally:
+        for key in ("maxPartitionBytes", "openCostInBytes", "minPartitionNum"):
+            spark.conf.unset(f"spark.sql.files.{key}")
+    got = raw_io.with_positions(raw_io.read_raw(spark, str(tmp_path / "out"), "payments")).orderBy(raw_io.POS_COL).collect()
+    assert [(r[raw_io.POS_COL], r.order_id) for r in got] == list(enumerate(orders))
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert raw_io.read_raw(spark, str(tmp_path / "out"), "payments", with_order=False).columns == TABLES["payments"].column_names
+
+
 def test_unconvertible_values_become_null(spark, tmp_path):
     # Made-up lines: a bad number, a bad timestamp, an unquoted empty field and the NULL marker.
     (tmp_path / "x").mkdir()
