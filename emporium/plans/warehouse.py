@@ -19,7 +19,7 @@ from emporium.session import remove_folder, run_concurrently, scratch_folder
 from emporium.sources.catalog import TABLES
 from emporium.sources.load_sql import with_loaded
 from emporium.sources.loads import ORPHANS_TABLE, LoadedTables, rejects_with_positions
-from emporium.sources.raw import read_raw
+from emporium.sources.raw import COMPRESSION, read_raw
 from emporium.sources.versions import Version, find_version, new_folder, publish
 
 REJECTS_TABLE = "_rejects"
@@ -36,7 +36,7 @@ class LinkCheckFailed(RuntimeError):
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
 
 
 def write_table(df: DataFrame, warehouse: str, name: str) -> str:

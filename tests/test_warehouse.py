@@ -92,3 +92,11 @@ def test_reports_score_persons_once_a_version(spark, data_root, monkeypatch):
 def test_at_risk_buyers_read_payments_once(spark, data_root):
     buyers = winback.at_risk_buyers_job(spark, f"{data_root}/sf0.001")
     assert buyers.inputFiles() and not any("payments.parquet" in f for f in buyers.inputFiles())
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    # Made-up ids: hexadecimal text, half of whose bits carry nothing.
+    ids = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("order_id"))
+    size = lambda path: sum(f.stat().st_size for f in path.glob("*.parquet"))
+    warehouse.write_table(ids, str(tmp_path), "ids")
+    assert size(tmp_path / "ids") < 0.7 * 32 * 20_000
